@@ -1,0 +1,26 @@
+"""Joining per-key side tables back onto large bar tables.
+
+A side table such as "latest full batch per ticker" has one row per key. It is
+broadcast only after a count proves it small; otherwise the join shuffles on the
+key and adaptive execution splits any skewed partition (one ticker may hold a
+large share of the bars).
+"""
+
+from __future__ import annotations
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from barcast.session import broadcast_max_rows
+
+
+def join_per_key(big: DataFrame, per_key: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join ``big`` to ``per_key`` (at most one row per key) without shuffling ``big``
+    when the side table is proven small."""
+    spark = big.sparkSession
+    side = per_key.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = side.count()
+    if rows <= broadcast_max_rows(spark):
+        side = F.broadcast(side)
+    return big.join(side, on, how)
