@@ -26,7 +26,7 @@ def strict_iso_date(text) -> Column:
     """``yyyy-MM-dd`` text of a real calendar date as a date, else null."""
     t = _col(text)
     shaped = (F.length(t) == 10) & t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
-    return F.when(shaped, F.try_to_date(t, F.lit("yyyy-MM-dd")))
+    return F.when(shaped, F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def lenient_quote_date(text) -> Column:

@@ -5,7 +5,7 @@ Spark plan with it over the same tables. Shared steps are common table
 expressions composed below.
 """
 
-from barcast.plans.defaults import AS_OF_BATCH, HISTORY_DAYS
+from barcast.plans.defaults import AS_OF_BATCH, AS_OF_SQL, HISTORY_DAYS, RUN_ID, RUN_TIMESTAMP_SQL
 
 
 def _unnan(col: str) -> str:
@@ -122,3 +122,295 @@ SELECT ticker, last_date,
     AS forecast_date
 FROM last
 """
+
+_NEXT_WEEKDAY = (
+    "CAST({d} + INTERVAL (CASE isodow({d}) WHEN 5 THEN 3 WHEN 6 THEN 2 ELSE 1 END) DAY AS DATE)"
+)
+
+BAR_CORRECTIONS_SQL = f"""
+WITH {SILVER_CTES},
+per_key AS (
+  SELECT ticker, date,
+    count(DISTINCT struct_pack(open := open, high := high, low := low, close := close,
+                               adj_close := adj_close, volume := volume)) AS versions,
+    count(DISTINCT batch_id) AS batches, min(close) AS min_close, max(close) AS max_close
+  FROM unnan GROUP BY ticker, date)
+SELECT p.ticker, p.date, p.versions, p.batches, s.kept_batch_id, s.close AS kept_close,
+  p.min_close, p.max_close
+FROM per_key p JOIN silver s ON p.ticker = s.ticker AND p.date = s.date
+WHERE p.versions > 1
+"""
+
+REPEATED_BATCH_ROWS_SQL = """
+WITH d AS (
+  SELECT ticker, batch_id, count(*) AS copies FROM bronze_bars
+  GROUP BY date, open, high, low, close, adj_close, volume, ticker, load_mode, batch_id),
+g AS (SELECT ticker, batch_id, sum(copies) AS rows, count(*) AS distinct_rows FROM d GROUP BY ticker, batch_id)
+SELECT ticker, batch_id, CAST(rows AS BIGINT) AS rows, distinct_rows,
+  CAST(rows - distinct_rows AS BIGINT) AS repeated
+FROM g WHERE rows > distinct_rows
+"""
+
+BATCH_PROFILE_SQL = """
+SELECT batch_id, count(*) AS rows, count(DISTINCT ticker) AS tickers_approx,
+  count(DISTINCT (ticker, date)) AS keys_approx, min(date) AS first_date, max(date) AS last_date
+FROM bronze_bars GROUP BY batch_id
+"""
+
+UNIVERSE_COVERAGE_SQL = """
+WITH all_t AS (
+  SELECT ticker FROM symbols UNION SELECT ticker FROM load_marks
+  UNION SELECT ticker FROM landed_quotes UNION SELECT ticker FROM bronze_bars)
+SELECT a.ticker,
+  a.ticker IN (SELECT ticker FROM symbols) AS in_symbols,
+  a.ticker IN (SELECT ticker FROM load_marks) AS in_marks,
+  a.ticker IN (SELECT ticker FROM landed_quotes) AS in_landed,
+  a.ticker IN (SELECT ticker FROM bronze_bars) AS in_bronze,
+  (SELECT any_value(s.active) FROM symbols s WHERE s.ticker = a.ticker) AS active
+FROM all_t a
+"""
+
+PREVIEW_BARS_SQL = f"""
+WITH {SILVER_CTES},
+h AS (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY date) AS r FROM silver),
+t AS (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY date DESC) AS r FROM silver)
+SELECT ticker, 'head' AS side, CAST(r AS INTEGER) AS rank, date, open, high, low, close, adj_close, volume
+FROM h WHERE r <= 5
+UNION ALL
+SELECT ticker, 'tail', CAST(r AS INTEGER), date, open, high, low, close, adj_close, volume FROM t WHERE r <= 5
+"""
+
+STAGE_ROW_COUNTS_SQL = f"""
+WITH {HISTORY_CTES},
+b AS (SELECT ticker, count(*) AS n FROM bronze_bars GROUP BY ticker),
+e AS (SELECT ticker, count(*) AS n FROM honoured GROUP BY ticker),
+s AS (SELECT ticker, count(*) AS n FROM silver GROUP BY ticker),
+h AS (SELECT ticker, count(*) AS n FROM history GROUP BY ticker),
+f AS (SELECT ticker, count(*) AS n FROM features GROUP BY ticker)
+SELECT b.ticker, b.n AS bronze_rows, coalesce(e.n, 0) AS effective_rows, coalesce(s.n, 0) AS silver_rows,
+  coalesce(h.n, 0) AS base_rows, coalesce(f.n, 0) AS feature_rows
+FROM b LEFT JOIN e USING (ticker) LEFT JOIN s USING (ticker) LEFT JOIN h USING (ticker)
+  LEFT JOIN f USING (ticker)
+"""
+
+WATERMARK_CONSISTENCY_SQL = """
+WITH m AS (
+  SELECT ticker, CASE WHEN last_loaded_date IS NULL OR last_loaded_date = '' THEN NULL
+    ELSE CAST(last_loaded_date AS DATE) END AS watermark FROM load_marks),
+lb AS (SELECT ticker, max(batch_id) AS last_batch_id FROM bronze_bars GROUP BY ticker),
+ld AS (
+  SELECT b.ticker, lb.last_batch_id, max(b.date) AS last_batch_date
+  FROM bronze_bars b JOIN lb ON b.ticker = lb.ticker AND b.batch_id = lb.last_batch_id
+  GROUP BY b.ticker, lb.last_batch_id)
+SELECT coalesce(m.ticker, ld.ticker) AS ticker, m.watermark, ld.last_batch_id, ld.last_batch_date,
+  CASE WHEN ld.last_batch_id IS NULL THEN 'no_bronze'
+       WHEN m.watermark IS NULL THEN 'no_watermark'
+       WHEN m.watermark < ld.last_batch_date THEN 'behind'
+       WHEN m.watermark = ld.last_batch_date THEN 'match'
+       ELSE 'ahead' END AS status
+FROM m FULL OUTER JOIN ld ON m.ticker = ld.ticker
+"""
+
+READ_WATERMARKS_SQL = """
+SELECT ticker, CASE WHEN last_loaded_date IS NULL OR last_loaded_date = '' THEN NULL
+  ELSE CAST(last_loaded_date AS DATE) END AS last_loaded_date, run_id
+FROM load_marks
+"""
+
+BRONZE_PRESENCE_SQL = """
+WITH c AS (SELECT ticker, count(*) AS n FROM bronze_bars GROUP BY ticker)
+SELECT s.ticker, coalesce(c.n, 0) > 0 AS has_bronze, coalesce(c.n, 0) AS bronze_rows
+FROM symbols s LEFT JOIN c ON s.ticker = c.ticker
+"""
+
+
+def _plan_cte(as_of: str, days: int = HISTORY_DAYS, ignore_batch: int | None = None) -> str:
+    skip = "" if ignore_batch is None else f"WHERE batch_id <> {ignore_batch}"
+    return f"""
+pres AS (
+  SELECT s.ticker, coalesce(c.n, 0) > 0 AS has_bronze FROM symbols s
+  LEFT JOIN (SELECT ticker, count(*) AS n FROM bronze_bars {skip} GROUP BY ticker) c
+    ON s.ticker = c.ticker),
+wm AS (
+  SELECT p.ticker, p.has_bronze,
+    CASE WHEN p.has_bronze AND m.last_loaded_date <> '' THEN CAST(m.last_loaded_date AS DATE) END
+      AS watermark
+  FROM pres p LEFT JOIN load_marks m ON p.ticker = m.ticker),
+plan AS (
+  SELECT ticker, has_bronze, watermark,
+    CASE WHEN watermark IS NULL THEN 'full' ELSE 'incremental' END AS load_mode,
+    CASE WHEN watermark IS NULL THEN CAST({as_of} - INTERVAL {days} DAY AS DATE)
+         ELSE CAST(watermark + INTERVAL 1 DAY AS DATE) END AS start_date,
+    CAST({as_of} + INTERVAL 1 DAY AS DATE) AS end_date
+  FROM wm)"""
+
+
+_QUOTE_DATE = """
+CASE WHEN (length(date) = 10 OR substr(date, 11, 1) IN (' ', 'T'))
+      AND regexp_full_match(substr(date, 1, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+     THEN try_strptime(substr(date, 1, 10), '%Y-%m-%d')::DATE END"""
+
+
+def _scan_cte(as_of: str, days: int = HISTORY_DAYS, ignore_batch: int | None = None) -> str:
+    return _plan_cte(as_of, days, ignore_batch) + f""",
+parsed AS (SELECT *, {_QUOTE_DATE} AS bar_date FROM landed_quotes),
+scanned AS (
+  SELECT q.ticker, q.bar_date AS date, q.open, q.high, q.low, q.close, q.adj_close, q.volume,
+    q.fetched_at, p.load_mode
+  FROM parsed q JOIN plan p ON q.ticker = p.ticker
+  WHERE q.bar_date IS NOT NULL AND q.bar_date >= p.start_date AND q.bar_date < p.end_date)"""
+
+PLAN_LOADS_SQL = f"""
+WITH {_plan_cte(AS_OF_SQL)}
+SELECT * FROM plan
+"""
+
+SCAN_QUOTES_SQL = f"""
+WITH {_scan_cte(AS_OF_SQL)}
+SELECT ticker, date, open, high, low, close, adj_close, volume, fetched_at FROM scanned
+"""
+
+NEXT_WATERMARKS_SQL = f"""
+WITH {_scan_cte(AS_OF_SQL, ignore_batch=RUN_ID)},
+loaded AS (SELECT ticker, max(date) AS d FROM scanned GROUP BY ticker)
+SELECT p.ticker, coalesce(l.d, p.watermark) AS last_loaded_date
+FROM plan p LEFT JOIN loaded l ON p.ticker = l.ticker
+"""
+
+LATEST_FORECASTS_SQL = """
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY ticker, forecast_date ORDER BY run_id DESC,
+    run_timestamp DESC, prophet_forecast DESC NULLS LAST, lstm_forecast DESC NULLS LAST,
+    latest_close_fallback DESC NULLS LAST, model_used DESC NULLS LAST) AS rn
+  FROM forecast_history)
+SELECT forecast_date, ticker, prophet_forecast, lstm_forecast, latest_close_fallback, model_used,
+  run_timestamp, run_id
+FROM r WHERE rn = 1
+"""
+
+_LAST_WRITE_CTE = """
+last_write AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY ticker, run_id ORDER BY run_timestamp DESC,
+      forecast_date DESC, prophet_forecast DESC NULLS LAST, lstm_forecast DESC NULLS LAST,
+      latest_close_fallback DESC NULLS LAST, model_used DESC NULLS LAST) AS rn
+    FROM forecast_history) WHERE rn = 1)"""
+
+MODEL_USAGE_BY_RUN_SQL = f"""
+WITH {_LAST_WRITE_CTE},
+c AS (SELECT run_id, model_used, count(DISTINCT ticker) AS tickers FROM last_write GROUP BY 1, 2),
+t AS (SELECT run_id, count(DISTINCT ticker) AS n FROM last_write GROUP BY 1)
+SELECT c.run_id, c.model_used, c.tickers, c.tickers / t.n AS share FROM c JOIN t USING (run_id)
+"""
+
+FORECAST_ACCURACY_SQL = f"""
+WITH {SILVER_CTES}, {_LAST_WRITE_CTE},
+valid AS (SELECT * FROM silver WHERE close IS NOT NULL),
+j AS (SELECT f.*, v.close AS actual FROM last_write f JOIN valid v
+      ON f.ticker = v.ticker AND f.forecast_date = v.date),
+long AS (
+  SELECT ticker, 'prophet' AS model, prophet_forecast AS value, actual FROM j
+  UNION ALL SELECT ticker, 'lstm', lstm_forecast, actual FROM j
+  UNION ALL SELECT ticker, 'fallback', latest_close_fallback, actual FROM j)
+SELECT ticker, model, count(*) AS forecasts, avg(abs(value - actual)) AS mae,
+  avg(CASE WHEN actual <> 0 THEN abs(value - actual) / abs(actual) END) AS mape,
+  avg(value - actual) AS bias
+FROM long WHERE value IS NOT NULL GROUP BY ticker, model
+"""
+
+MODEL_ELIGIBILITY_SQL = f"""
+WITH {HISTORY_CTES},
+b AS (SELECT ticker, count(*) AS base_rows FROM history GROUP BY ticker),
+f AS (SELECT ticker, count(*) AS n FROM features GROUP BY ticker)
+SELECT b.ticker, b.base_rows, coalesce(f.n, 0) AS feature_rows, b.base_rows >= 20 AS additive_ok,
+  coalesce(f.n, 0) > 10 AS lstm_ok,
+  CASE WHEN b.base_rows >= 20 THEN '' ELSE 'Prophet needs >= 20 rows, found ' || b.base_rows END
+    AS additive_error,
+  CASE WHEN coalesce(f.n, 0) > 10 THEN '' ELSE 'LSTM needs > 10 feature rows, found ' || coalesce(f.n, 0) END
+    AS lstm_error
+FROM b LEFT JOIN f USING (ticker)
+"""
+
+FALLBACK_FORECASTS_SQL = f"""
+WITH {HISTORY_CTES},
+last AS (SELECT ticker, max(date) AS d, arg_max(close, date) AS c FROM history GROUP BY ticker)
+SELECT {_NEXT_WEEKDAY.format(d="d")} AS forecast_date, ticker, c AS prophet_forecast, c AS lstm_forecast,
+  c AS latest_close_fallback, 'fallback_latest_close' AS model_used, {RUN_TIMESTAMP_SQL} AS run_timestamp
+FROM last
+"""
+
+FUTURE_DATES_SQL = f"""
+WITH {HISTORY_CTES}
+SELECT ticker, CAST(1 AS INTEGER) AS step, CAST(max(date) + INTERVAL 1 DAY AS DATE) AS ds
+FROM history GROUP BY ticker
+"""
+
+_SCALED_CTES = """,
+ranges AS (SELECT ticker, min(close) AS lo, max(close) AS hi, count(*) AS feature_rows
+           FROM features GROUP BY ticker),
+scaled AS (
+  SELECT f.ticker, f.date, f.close,
+    (f.close - r.lo) / (CASE WHEN r.hi = r.lo THEN 1 ELSE r.hi - r.lo END) AS scaled
+  FROM features f JOIN ranges r ON f.ticker = r.ticker)"""
+
+MINMAX_RANGES_SQL = f"""
+WITH {HISTORY_CTES}{_SCALED_CTES}
+SELECT ticker, lo AS train_min, hi AS train_max, feature_rows FROM ranges
+"""
+
+SCALED_CLOSES_SQL = f"""
+WITH {HISTORY_CTES}{_SCALED_CTES}
+SELECT ticker, date, close, scaled FROM scaled
+"""
+
+TRAINING_SEQUENCES_SQL = f"""
+WITH {HISTORY_CTES}{_SCALED_CTES},
+w AS (
+  SELECT ticker, date, scaled AS y,
+    list(scaled) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING) AS x
+  FROM scaled)
+SELECT ticker, date, x, y FROM w WHERE len(x) = 10
+"""
+
+LAST_SEQUENCES_SQL = f"""
+WITH {HISTORY_CTES}{_SCALED_CTES},
+r AS (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY date DESC) AS pos FROM scaled)
+SELECT ticker, max(date) AS last_date, list(scaled ORDER BY date) AS x
+FROM r WHERE pos <= 10 GROUP BY ticker HAVING count(*) = 10
+"""
+
+_STORED_CTE = """
+stored AS (
+  SELECT * FROM (
+    SELECT ticker, run_id, trained_through, train_min, train_max,
+      coalesce(weights IS NOT NULL AND len(weights) = 10451
+        AND len(list_filter(weights, lambda w: w IS NULL OR isnan(w) OR isinf(w))) = 0
+        AND seq_len = 10 AND units = 50, false) AS usable,
+      row_number() OVER (PARTITION BY ticker ORDER BY run_id DESC, trained_through DESC,
+        train_min DESC, train_max DESC) AS rn
+    FROM lstm_models) WHERE rn = 1)"""
+
+LATEST_STORED_MODELS_SQL = f"""
+WITH {_STORED_CTE}
+SELECT ticker, run_id, trained_through, train_min, train_max, usable FROM stored
+"""
+
+MODEL_REUSE_PLAN_SQL = f"""
+WITH {HISTORY_CTES}, {_STORED_CTE},
+n AS (SELECT ticker, count(*) AS n FROM features GROUP BY ticker)
+SELECT n.ticker, CASE WHEN s.usable THEN 'reuse' ELSE 'train' END AS action,
+  CASE WHEN s.usable THEN s.run_id END AS model_run_id
+FROM n LEFT JOIN stored s ON n.ticker = s.ticker
+WHERE n.n > 10
+"""
+
+MODEL_RANGE_DRIFT_SQL = f"""
+WITH {HISTORY_CTES}{_SCALED_CTES}, {_STORED_CTE},
+last AS (SELECT ticker, max(date) AS d FROM features GROUP BY ticker)
+SELECT s.ticker, s.run_id AS model_run_id, s.train_min AS stored_min, s.train_max AS stored_max,
+  r.lo AS current_min, r.hi AS current_max,
+  CASE WHEN s.train_max - s.train_min <> 0 THEN (r.hi - r.lo) / (s.train_max - s.train_min) END AS span_ratio,
+  CAST(l.d - s.trained_through AS INTEGER) AS days_since_training
+FROM stored s JOIN ranges r ON s.ticker = r.ticker JOIN last l ON s.ticker = l.ticker
+WHERE s.usable
+"""
