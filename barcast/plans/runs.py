@@ -106,7 +106,7 @@ def update_features(stored: DataFrame, bronze: DataFrame, last_batch: int,
     kept = stored.join(touched, "ticker", "left_anti")
     redo = bronze.join(touched, "ticker", "left_semi")
     fresh = features.feature_rows(bars.trailing_history(bars.valid_bars(bars.silver(redo)), days))
-    return kept.unionByName(fresh)
+    return kept.unionByName(fresh).select(schemas.FEATURE_COLS)
 
 
 # --- forecasting -----------------------------------------------------------------------------

@@ -5,7 +5,14 @@ Spark plan with it over the same tables. Shared steps are common table
 expressions composed below.
 """
 
-from barcast.plans.defaults import AS_OF_BATCH, AS_OF_SQL, HISTORY_DAYS, RUN_ID, RUN_TIMESTAMP_SQL
+from barcast.plans.defaults import (
+    AS_OF_BATCH,
+    AS_OF_SQL,
+    HISTORY_DAYS,
+    RELOAD_TICKERS,
+    RUN_ID,
+    RUN_TIMESTAMP_SQL,
+)
 
 
 def _unnan(col: str) -> str:
@@ -414,3 +421,52 @@ SELECT s.ticker, s.run_id AS model_run_id, s.train_min AS stored_min, s.train_ma
 FROM stored s JOIN ranges r ON s.ticker = r.ticker JOIN last l ON s.ticker = l.ticker
 WHERE s.usable
 """
+
+_BATCH_FROM_SCAN = f"""
+SELECT date, open, high, low, close, adj_close, volume, ticker, load_mode, CAST({RUN_ID} AS BIGINT) AS batch_id
+FROM scanned"""
+
+INGEST_BRONZE_SQL = f"""
+WITH {_scan_cte(AS_OF_SQL, ignore_batch=RUN_ID)}
+SELECT date, open, high, low, close, adj_close, volume, ticker, load_mode, batch_id
+FROM bronze_bars WHERE batch_id <> {RUN_ID}
+UNION ALL {_BATCH_FROM_SCAN}
+"""
+
+RELOAD_TICKERS_SQL_LIST = ", ".join(f"'{t}'" for t in RELOAD_TICKERS)
+
+FULL_RELOAD_TICKERS_SQL = f"""
+WITH plan AS (
+  SELECT ticker, 'full' AS load_mode, CAST({AS_OF_SQL} - INTERVAL {HISTORY_DAYS} DAY AS DATE) AS start_date,
+    CAST({AS_OF_SQL} + INTERVAL 1 DAY AS DATE) AS end_date
+  FROM symbols WHERE ticker IN ({RELOAD_TICKERS_SQL_LIST})),
+parsed AS (SELECT *, {_QUOTE_DATE} AS bar_date FROM landed_quotes),
+scanned AS (
+  SELECT q.bar_date AS date, q.open, q.high, q.low, q.close, q.adj_close, q.volume, q.ticker, p.load_mode
+  FROM parsed q JOIN plan p ON q.ticker = p.ticker
+  WHERE q.bar_date IS NOT NULL AND q.bar_date >= p.start_date AND q.bar_date < p.end_date)
+SELECT date, open, high, low, close, adj_close, volume, ticker, load_mode, batch_id FROM bronze_bars
+UNION ALL {_BATCH_FROM_SCAN}
+"""
+
+APPEND_FORECASTS_SQL = f"""
+WITH {HISTORY_CTES},
+last AS (SELECT ticker, max(date) AS d, arg_max(close, date) AS c FROM history GROUP BY ticker)
+SELECT forecast_date, ticker, prophet_forecast, lstm_forecast, latest_close_fallback, model_used,
+  run_timestamp, run_id
+FROM forecast_history WHERE run_id <> {RUN_ID}
+UNION ALL
+SELECT {_NEXT_WEEKDAY.format(d="d")}, ticker, c, c, c, 'fallback_latest_close', {RUN_TIMESTAMP_SQL},
+  CAST({RUN_ID} AS BIGINT)
+FROM last
+"""
+
+COMMIT_WATERMARK_SQL = f"""
+WITH {_scan_cte(AS_OF_SQL, ignore_batch=RUN_ID)},
+loaded AS (SELECT ticker, max(date) AS d FROM scanned GROUP BY ticker)
+SELECT p.ticker, coalesce(strftime(coalesce(l.d, p.watermark), '%Y-%m-%d'), '') AS last_loaded_date,
+  CAST({RUN_ID} AS BIGINT) AS run_id
+FROM plan p LEFT JOIN loaded l ON p.ticker = l.ticker
+UNION ALL
+SELECT ticker, last_loaded_date, run_id FROM load_marks WHERE ticker NOT IN (SELECT ticker FROM symbols)
+"""

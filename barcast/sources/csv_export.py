@@ -10,7 +10,7 @@ from barcast.sources import files
 _PART = "_ticker_file"
 
 
-def export_csv(df: DataFrame, dest: str, order=("date",)) -> list[str]:
+def export_csv(df: DataFrame, dest: str, order=None) -> list[str]:
     """Write ``df`` under ``dest`` as ``<ticker>.csv`` files, replacing a previous export.
 
     Rows are shuffled by ticker and sorted within each task, so each ticker's file
@@ -20,6 +20,8 @@ def export_csv(df: DataFrame, dest: str, order=("date",)) -> list[str]:
     gives one file holding only the header. Returns the written file names.
     """
     spark = df.sparkSession
+    if order is None:
+        order = [c for c in ("date", "forecast_date") if c in df.columns][:1]
     keyed = df.withColumn(_PART, F.col("ticker"))
     (
         keyed.repartition(_PART)

@@ -47,6 +47,10 @@ class Tables:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 
+    def stream_pattern(self, name: str) -> str:
+        """Glob a file stream watches for the table: its file and later drops beside it."""
+        return f"{self.root}/{name}*.parquet"
+
     def bronze_bars(self) -> DataFrame:
         return read_parquet(self.spark, self.path("bronze_bars"), schemas.BRONZE, "bronze_bars")
 
