@@ -9,7 +9,7 @@ partition by ticker alone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barcast.operators.keyed import join_per_key
@@ -86,11 +86,15 @@ def last_valid_dates(valid: DataFrame) -> DataFrame:
 def trailing_history(valid: DataFrame, days: int = 3650) -> DataFrame:
     """Valid bars from each ticker's last valid date back ``days`` calendar days, inclusive.
 
-    Anchored on the data, not on today. The result holds at most ``days + 1`` rows
-    per ticker, which bounds every per-ticker window and model group downstream.
+    Anchored on the data, not on today. Input is deduplicated per ticker and day,
+    so a ticker partition holds at most one row per calendar day of the data; the
+    anchor is therefore a window over ``ticker``, which shares its exchange with
+    the date-ordered feature windows downstream instead of recomputing silver for
+    a separate per-ticker aggregate. The result holds at most ``days + 1`` rows
+    per ticker.
     """
-    anchors = last_valid_dates(valid)
-    kept = join_per_key(valid, anchors, "ticker").filter(
+    anchor = F.max("date").over(Window.partitionBy("ticker"))
+    kept = valid.withColumn("anchor_date", anchor).filter(
         F.col("date") >= F.date_sub(F.col("anchor_date"), days)
     )
     return kept.select(valid.columns)
