@@ -232,3 +232,10 @@ def model_range_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     ranges = sequences.minmax_ranges(feats)
     last = feats.groupBy("ticker").agg(F.max("date").alias("last_feature_date"))
     return store.model_range_drift(store.latest_stored_models(t.lstm_models()), ranges, last)
+
+
+def replay_fallback_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every past load batch, the fallback forecast each ticker had right after it."""
+    from barcast.operators import replay
+
+    return replay.replay_fallback_forecasts(Tables(spark, tables_dir).bronze_bars())

@@ -245,3 +245,11 @@ def stored_model_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inputs.select("ticker", "model_run_id").join(preds, "ticker").join(last, "ticker").select(
         "ticker", "forecast_date", "model_run_id", "lstm_forecast"
     )
+
+
+def walk_forward_backtest(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
+    """Both models re-run at each ticker's monthly cut-offs, scored against the next close."""
+    from barcast.operators.backtest import walk_forward_backtest as backtest
+
+    history, feats = _history_and_features(Tables(spark, tables_dir))
+    return backtest(history, feats, seed)

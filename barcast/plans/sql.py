@@ -470,3 +470,29 @@ FROM plan p LEFT JOIN loaded l ON p.ticker = l.ticker
 UNION ALL
 SELECT ticker, last_loaded_date, run_id FROM load_marks WHERE ticker NOT IN (SELECT ticker FROM symbols)
 """
+
+REPLAY_FALLBACK_FORECASTS_SQL = """
+WITH tb AS (SELECT DISTINCT ticker, batch_id AS b FROM bronze_bars),
+rows_upto AS (
+  SELECT tb.ticker, tb.b, r.* EXCLUDE (ticker)
+  FROM tb JOIN bronze_bars r ON r.ticker = tb.ticker AND r.batch_id <= tb.b),
+fulls AS (SELECT ticker, b, max(CASE WHEN load_mode = 'full' THEN batch_id END) AS f FROM rows_upto GROUP BY 1, 2),
+kept AS (SELECT u.* FROM rows_upto u JOIN fulls f ON u.ticker = f.ticker AND u.b = f.b
+         WHERE f.f IS NULL OR u.batch_id >= f.f),
+ranked AS (
+  SELECT ticker, b, date, CASE WHEN CAST(close AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE close END AS c,
+    row_number() OVER (PARTITION BY ticker, b, date ORDER BY batch_id DESC,
+      CASE WHEN CAST(close AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE close END DESC NULLS LAST,
+      CASE WHEN CAST(adj_close AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE adj_close END DESC NULLS LAST,
+      CASE WHEN CAST(open AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE open END DESC NULLS LAST,
+      CASE WHEN CAST(high AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE high END DESC NULLS LAST,
+      CASE WHEN CAST(low AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE low END DESC NULLS LAST,
+      volume DESC NULLS LAST) AS rn
+  FROM kept),
+valid AS (SELECT ticker, b, date, c FROM ranked WHERE rn = 1 AND c IS NOT NULL),
+last AS (SELECT ticker, b, max(date) AS d, arg_max(c, date) AS c FROM valid GROUP BY 1, 2)
+SELECT ticker, b AS batch_id, d AS last_date,
+  CAST(d + INTERVAL (CASE isodow(d) WHEN 5 THEN 3 WHEN 6 THEN 2 ELSE 1 END) DAY AS DATE) AS forecast_date,
+  c AS latest_close_fallback
+FROM last
+"""

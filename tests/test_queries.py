@@ -50,3 +50,9 @@ def test_batch_profile_within_error_bound(spark):
         assert g["rows"] == rows and g["first_date"] == first and g["last_date"] == last
         assert abs(g["tickers_approx"] - tickers) <= 0.05 * tickers
         assert abs(g["keys_approx"] - keys) <= 0.05 * keys
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_replay_matches_brute_force_sql(spark, scale):
+    tables = sf_dir(scale)
+    assert_matches_sql(queries.replay_fallback_forecasts(spark, tables), tables, sql.REPLAY_FALLBACK_FORECASTS_SQL)
