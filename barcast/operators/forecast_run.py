@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barcast import messages as msg
 from barcast.functions.dates import next_trading_day
 from barcast.models.additive import fit_additive, predict_additive
 from barcast.models.lstm import predict_lstm, train_lstm
@@ -120,17 +121,19 @@ def forecast_run(
     lstm_gate = F.col("feature_rows") > LSTM_MIN_FEATURE_ROWS
     add_ok = add_gate & _finite(F.col("yhat"))
     lstm_ok = lstm_gate & _finite(F.col("lstm_forecast"))
-    add_status = F.when(~add_gate, "insufficient_rows").when(add_ok, "success").otherwise("fallback")
+    add_status = (
+        F.when(~add_gate, msg.STATUS_TOO_FEW_ROWS).when(add_ok, msg.STATUS_ADDITIVE_OK).otherwise(msg.STATUS_FALLBACK)
+    )
     lstm_status = (
-        F.when(~lstm_gate, "insufficient_rows").when(lstm_ok, "success_incremental").otherwise("fallback")
+        F.when(~lstm_gate, msg.STATUS_TOO_FEW_ROWS).when(lstm_ok, msg.STATUS_LSTM_OK).otherwise(msg.STATUS_FALLBACK)
     )
     add_error = (
-        F.when(~add_gate, F.format_string("Prophet needs >= 20 rows, found %d", F.col("base_rows")))
+        F.when(~add_gate, F.format_string(msg.ADDITIVE_GATE, F.col("base_rows")))
         .when(add_ok, F.lit(""))
         .otherwise(F.coalesce(F.nullif(F.col("fit_error"), F.lit("")), F.lit("additive prediction is not finite")))
     )
     lstm_error = (
-        F.when(~lstm_gate, F.format_string("LSTM needs > 10 feature rows, found %d", F.col("feature_rows")))
+        F.when(~lstm_gate, F.format_string(msg.LSTM_GATE, F.col("feature_rows")))
         .when(lstm_ok, F.lit(""))
         .otherwise(F.coalesce(F.nullif(F.col("lstm_fail"), F.lit("")), F.lit("LSTM prediction is not finite")))
     )
@@ -163,11 +166,11 @@ def forecast_run(
         F.col("last_date").alias("max_date"),
         F.coalesce("base_rows", F.lit(0)).cast("long").alias("base_rows"),
         F.coalesce("feature_rows", F.lit(0)).cast("long").alias("feature_rows"),
-        F.coalesce("prophet_status", F.lit("insufficient_rows")).alias("prophet_status"),
-        F.coalesce("prophet_error", F.lit("Prophet needs >= 20 rows, found 0")).alias("prophet_error"),
-        F.coalesce("lstm_status", F.lit("insufficient_rows")).alias("lstm_status"),
-        F.coalesce("lstm_error", F.lit("LSTM needs > 10 feature rows, found 0")).alias("lstm_error"),
-        F.coalesce("model_used", F.lit("fallback_latest_close")).alias("model_used"),
+        F.coalesce("prophet_status", F.lit(msg.STATUS_TOO_FEW_ROWS)).alias("prophet_status"),
+        F.coalesce("prophet_error", F.lit(msg.ADDITIVE_GATE % 0)).alias("prophet_error"),
+        F.coalesce("lstm_status", F.lit(msg.STATUS_TOO_FEW_ROWS)).alias("lstm_status"),
+        F.coalesce("lstm_error", F.lit(msg.LSTM_GATE % 0)).alias("lstm_error"),
+        F.coalesce("model_used", F.lit(msg.MODEL_FALLBACK)).alias("model_used"),
         F.lit(run_id).cast("long").alias("run_id"),
     ).select(names(METRICS))
     return RunOutput(forecasts, metrics, new_models)

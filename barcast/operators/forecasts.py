@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barcast import messages as msg
 from barcast.functions.dates import next_trading_day
 
 ADDITIVE_MIN_ROWS = 20
@@ -31,10 +32,10 @@ def model_eligibility(history: DataFrame, features: DataFrame) -> DataFrame:
         additive_ok.alias("additive_ok"),
         lstm_ok.alias("lstm_ok"),
         F.when(additive_ok, F.lit("")).otherwise(
-            F.format_string("Prophet needs >= 20 rows, found %d", F.col("base_rows"))
+            F.format_string(msg.ADDITIVE_GATE, F.col("base_rows"))
         ).alias("additive_error"),
         F.when(lstm_ok, F.lit("")).otherwise(
-            F.format_string("LSTM needs > 10 feature rows, found %d", F.col("feature_rows"))
+            F.format_string(msg.LSTM_GATE, F.col("feature_rows"))
         ).alias("lstm_error"),
     )
 
@@ -50,20 +51,20 @@ def fallback_forecasts(history: DataFrame, run_timestamp) -> DataFrame:
         F.col("latest_close").alias("prophet_forecast"),
         F.col("latest_close").alias("lstm_forecast"),
         F.col("latest_close").alias("latest_close_fallback"),
-        F.lit("fallback_latest_close").alias("model_used"),
+        F.lit(msg.MODEL_FALLBACK).alias("model_used"),
         F.lit(run_timestamp).cast("timestamp").alias("run_timestamp"),
     )
 
 
 def model_used(additive_status: F.Column, lstm_status: F.Column) -> F.Column:
     """Which models succeeded; the two forecasts are never blended."""
-    a = additive_status == "success"
-    lstm = lstm_status == "success_incremental"
+    a = additive_status == msg.STATUS_ADDITIVE_OK
+    lstm = lstm_status == msg.STATUS_LSTM_OK
     return (
-        F.when(a & lstm, "prophet_lstm")
-        .when(a, "prophet")
-        .when(lstm, "lstm_incremental")
-        .otherwise("fallback_latest_close")
+        F.when(a & lstm, msg.MODEL_BOTH)
+        .when(a, msg.MODEL_ADDITIVE)
+        .when(lstm, msg.MODEL_LSTM)
+        .otherwise(msg.MODEL_FALLBACK)
     )
 
 

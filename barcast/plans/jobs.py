@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barcast import messages
 from barcast.operators import bars, features, loads
 from barcast.operators.forecast_run import RunOutput, forecast_run
 from barcast.schemas import FEATURES, SILVER, names
@@ -74,10 +75,10 @@ def build_features(lake: Lake, days: int = 3650) -> DataFrame:
     """
     silver = lake.silver()
     if silver.isEmpty():
-        raise EmptyLayerError("Silver layer is empty")
+        raise EmptyLayerError(messages.SILVER_EMPTY)
     valid = bars.valid_bars(silver)
     if valid.isEmpty():
-        raise EmptyLayerError("Silver layer has no valid Date/Close rows after cleaning")
+        raise EmptyLayerError(messages.SILVER_NO_VALID)
     feats = features.feature_rows(bars.trailing_history(valid, days)).select(names(FEATURES))
     lake.write_snapshot(feats, lake.features_path)
     written = lake.features()

@@ -253,3 +253,10 @@ def walk_forward_backtest(spark: SparkSession, tables_dir: str, seed: int = 0) -
 
     history, feats = _history_and_features(Tables(spark, tables_dir))
     return backtest(history, feats, seed)
+
+
+def backtest_scores(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
+    """Per ticker and model, the walk-forward backtest's error against the next close."""
+    from barcast.operators.backtest import backtest_scores as scores
+
+    return scores(walk_forward_backtest(spark, tables_dir, seed))
