@@ -183,12 +183,27 @@ def normalize_columns(df: DataFrame) -> DataFrame:
         if canon in mapped:
             raise ValueError(f"Columns {mapped[canon]!r} and {name!r} both map to {canon!r}")
         mapped[canon] = name
-    if "adj_close" not in mapped and "close" in mapped:
-        mapped["adj_close"] = mapped["close"]
-    missing = [c for c in CANONICAL_QUOTE_COLS if c not in mapped]
+    renamed = df.select([F.col(f"`{src}`").alias(canon) for canon, src in mapped.items()])
+    return project_bars(default_adj_close(renamed))
+
+
+def default_adj_close(df: DataFrame) -> DataFrame:
+    """Copy close into adj_close when the column is absent; nulls in an existing one stay."""
+    if "adj_close" in df.columns or "close" not in df.columns:
+        return df
+    return df.withColumn("adj_close", F.col("close"))
+
+
+def project_bars(df: DataFrame, ticker: str | None = None) -> DataFrame:
+    """The canonical quote columns in fixed order, typed; date stays text.
+
+    Without a ticker column, ``ticker`` supplies it as a constant; a missing
+    required column fails, naming it.
+    """
+    if "ticker" not in df.columns and ticker is not None:
+        df = df.withColumn("ticker", F.lit(ticker))
+    missing = [c for c in CANONICAL_QUOTE_COLS if c not in df.columns]
     if missing:
         raise MissingColumnsError(f"Missing required columns in quotes: {missing}")
     types = {"date": "string", "volume": "bigint", "ticker": "string"}
-    return df.select(
-        [F.col(f"`{mapped[c]}`").cast(types.get(c, "double")).alias(c) for c in CANONICAL_QUOTE_COLS]
-    )
+    return df.select([F.col(c).cast(types.get(c, "double")).alias(c) for c in CANONICAL_QUOTE_COLS])

@@ -149,3 +149,31 @@ def test_build_features_fails_on_empty_silver(spark):
     lake.write_snapshot(nulls, lake.silver_path)
     with pytest.raises(jobs.EmptyLayerError, match="no valid Date/Close"):
         jobs.build_features(lake)
+
+
+def test_project_bars_adds_constant_ticker_and_default_adj_close(spark):
+    from barcast.operators.loads import default_adj_close, project_bars
+
+    # A made-up provider frame without ticker or adj close columns.
+    df = spark.createDataFrame([("2024-01-02", 1.0, 2.0, 0.5, 1.5, 10)], "date string, open double, high double, low double, close double, volume long")
+    out = project_bars(default_adj_close(df), ticker="X.XN").first()
+    assert out["ticker"] == "X.XN" and out["adj_close"] == 1.5
+    with_null = df.withColumn("adj_close", F.lit(None).cast("double"))
+    assert project_bars(default_adj_close(with_null), ticker="X").first()["adj_close"] is None
+    with pytest.raises(ValueError, match="volume"):
+        project_bars(df.drop("volume"), ticker="X")
+
+
+def test_failed_model_save_does_not_stop_the_forecast(spark):
+    lake, t = _lake(spark, sf_dir("sf0.001"), "save-fails")
+    jobs.build_silver(lake)
+    jobs.build_features(lake)
+    # A plain file where the model store folder should be makes the save fail.
+    local = lake.models_path.replace("file:", "")
+    os.makedirs(os.path.dirname(local), exist_ok=True)
+    with open(local, "w") as fh:
+        fh.write("not a folder")
+    run = jobs.forecast_next_close(lake, defaults.RUN_ID, defaults.RUN_TIMESTAMP)
+    assert run.forecasts.count() > 0
+    errors = [r["lstm_error"] for r in run.metrics.collect() if r["lstm_status"] == "success_incremental"]
+    assert errors and all(e.startswith("ERROR saving LSTM models") for e in errors)
