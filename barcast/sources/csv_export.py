@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,41 +12,52 @@ from barcast.sources import files
 _PART = "_ticker_file"
 
 
-def export_csv(df: DataFrame, dest: str, order=None) -> list[str]:
+def export_csv(df: DataFrame, dest: str, order=None, threads: int = 16) -> list[str]:
     """Write ``df`` under ``dest`` as ``<ticker>.csv`` files, replacing a previous export.
 
-    Rows are shuffled by ticker and sorted within each task, so each ticker's file
-    is written by one task in date order; the layer must be deduplicated per
-    ticker and day (silver, features, forecasts), which bounds every file. Spark's
-    partition folders are then flattened into plain file names. An empty layer
+    Rows are shuffled by ticker into an explicit number of partitions (so adaptive
+    execution cannot fold them into one task) and sorted within each task, so each
+    ticker's file is written by one task in date order; the layer must be
+    deduplicated per ticker and day (silver, features, forecasts), which bounds
+    every file. Spark's partition folders are then flattened into plain file
+    names: one listing call, then renames on a small thread pool. An empty layer
     gives one file holding only the header. Returns the written file names.
     """
     spark = df.sparkSession
     if order is None:
         order = [c for c in ("date", "forecast_date") if c in df.columns][:1]
-    keyed = df.withColumn(_PART, F.col("ticker"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
-        keyed.repartition(_PART)
+        df.withColumn(_PART, F.col("ticker"))
+        .repartition(parts, _PART)
         .sortWithinPartitions(_PART, *order)
         .write.mode("overwrite")
         .option("header", True)
         .partitionBy(_PART)
         .csv(dest)
     )
-    written = []
-    for value in files.partition_values(spark, dest, _PART):
-        folder = f"{dest}/{_PART}={value}"
-        parts = [n for n in files.list_names(spark, folder) if n.endswith(".csv")]
-        if len(parts) != 1:
-            raise RuntimeError(f"expected one CSV part for ticker {value}, found {len(parts)}")
+    found = files.glob_paths(spark, f"{dest}/{_PART}=*/*.csv")
+    by_folder: dict[str, list[str]] = {}
+    for path in found:
+        folder, _, _ = path.rpartition("/")
+        by_folder.setdefault(folder, []).append(path)
+
+    def flatten(folder: str) -> str:
+        paths = by_folder[folder]
+        value = folder.rpartition("/")[2][len(_PART) + 1 :]
+        if len(paths) != 1:
+            raise RuntimeError(f"expected one CSV part for ticker {value}, found {len(paths)}")
         target = f"{value}.csv"
-        files.rename(spark, f"{folder}/{parts[0]}", f"{dest}/{target}")
+        files.rename(spark, paths[0], f"{dest}/{target}")
         files.delete_own(spark, folder)
-        written.append(target)
+        return target
+
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        written = list(pool.map(flatten, sorted(by_folder)))
     if not written:
         df.coalesce(1).write.mode("overwrite").option("header", True).csv(dest)
-        parts = [n for n in files.list_names(spark, dest) if n.endswith(".csv")]
-        for i, name in enumerate(parts):
+        csvs = [n for n in files.list_names(spark, dest) if n.endswith(".csv")]
+        for i, name in enumerate(csvs):
             target = "empty.csv" if i == 0 else f"empty-{i}.csv"
             files.rename(spark, f"{dest}/{name}", f"{dest}/{target}")
             written.append(target)

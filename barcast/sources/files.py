@@ -45,3 +45,10 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     """Values of a ``column=value`` partition layout under ``path``."""
     prefix = f"{column}="
     return [n[len(prefix):] for n in list_names(spark, path) if n.startswith(prefix)]
+
+
+def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Full paths matching a glob, from one listing call."""
+    fs, p = _fs(spark, pattern)
+    found = fs.globStatus(p)
+    return [] if found is None else [s.getPath().toString() for s in found]
