@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
 
+from barcast.session import group_partitions
 from barcast.functions.dates import next_trading_day
 from barcast.operators import bars
 from barcast.operators.keyed import join_per_key
@@ -78,7 +79,7 @@ def replay_fallback_forecasts(bronze: DataFrame) -> DataFrame:
     events = join_per_key(best, segs, ["ticker", "batch_id"]).select(
         "ticker", "segment", "batch_id", "date", F.col("v.close").alias("close")
     )
-    n = max(bronze.sparkSession.sparkContext.defaultParallelism * 2, 1)
+    n = group_partitions(bronze.sparkSession)
     swept = events.repartition(n, "ticker", "segment").groupBy("ticker", "segment").applyInPandas(
         _sweep, REPLAYED
     )

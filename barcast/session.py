@@ -42,3 +42,13 @@ def work_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never-before-used folder under the work folder."""
     return f"{work_dir(spark)}/barcast/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def group_partitions(spark: SparkSession) -> int:
+    """Partitions for per-ticker Python groups (model fits, sweeps).
+
+    Their cost follows each ticker's rows, not bytes, so they get an explicit,
+    generous count: adaptive execution leaves it alone and hash placement of
+    uneven groups evens out across many small tasks.
+    """
+    return max(spark.sparkContext.defaultParallelism * 8, 1)
