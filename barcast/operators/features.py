@@ -21,16 +21,18 @@ def by_date():
     return Window.partitionBy("ticker").orderBy("date")
 
 
-def add_lags(history: DataFrame, lags=LAGS, col: str = "close") -> DataFrame:
+def add_lags(history: DataFrame, lags=LAGS, col: str = "close", window=None) -> DataFrame:
     """``lag_n``: the close ``n`` rows earlier; null at the start of the series."""
-    return history.withColumns({f"lag_{n}": F.lag(col, n).over(by_date()) for n in lags})
+    w = by_date() if window is None else window
+    return history.withColumns({f"lag_{n}": F.lag(col, n).over(w) for n in lags})
 
 
-def add_moving_averages(history: DataFrame, sizes=MOVING_AVERAGES, col: str = "close") -> DataFrame:
+def add_moving_averages(history: DataFrame, sizes=MOVING_AVERAGES, col: str = "close", window=None) -> DataFrame:
     """``ma_n``: mean of the current and previous ``n - 1`` closes; null until ``n`` exist."""
+    w = by_date() if window is None else window
     out = {}
     for n in sizes:
-        frame = by_date().rowsBetween(1 - n, 0)
+        frame = w.rowsBetween(1 - n, 0)
         out[f"ma_{n}"] = F.when(F.count(col).over(frame) == n, F.avg(col).over(frame))
     return history.withColumns(out)
 
@@ -40,6 +42,14 @@ def history_features(history: DataFrame) -> DataFrame:
     return history.transform(add_lags).transform(add_moving_averages)
 
 
+def complete_flag() -> F.Column:
+    """True when none of the 13 feature-table columns is null."""
+    flag = F.lit(True)
+    for c in FEATURE_COLS:
+        flag = flag & F.col(c).isNotNull()
+    return flag
+
+
 def complete_rows(df: DataFrame) -> DataFrame:
     """Rows where none of the 13 feature-table columns is null."""
     return df.dropna(how="any", subset=FEATURE_COLS)

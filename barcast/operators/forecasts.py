@@ -12,17 +12,28 @@ ADDITIVE_MIN_ROWS = 20
 LSTM_MIN_FEATURE_ROWS = 10  # strictly more than this many feature rows
 
 
-def model_eligibility(history: DataFrame, features: DataFrame) -> DataFrame:
+def gate_counts(history: DataFrame) -> DataFrame:
+    """Per ticker with history: its history rows and how many of them are complete feature rows.
+
+    One pass: the feature windows run over the history and completeness is
+    counted in the same aggregation.
+    """
+    from barcast.operators.features import complete_flag, history_features
+
+    flagged = history_features(history).withColumn("complete", complete_flag())
+    return flagged.groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("base_rows"),
+        F.count(F.when(F.col("complete"), 1)).alias("feature_rows"),
+    )
+
+
+def model_eligibility(history: DataFrame) -> DataFrame:
     """Row-count gates per ticker with history.
 
     The additive model needs at least 20 history rows, the LSTM more than 10
-    feature rows; a closed gate carries the reference message with the count.
+    feature rows; a closed gate carries the fixed message with the count.
     """
-    base = history.groupBy("ticker").agg(F.count(F.lit(1)).alias("base_rows"))
-    feats = features.groupBy("ticker").agg(F.count(F.lit(1)).alias("feature_rows"))
-    j = base.join(feats, "ticker", "left").withColumn(
-        "feature_rows", F.coalesce(F.col("feature_rows"), F.lit(0)).cast("long")
-    )
+    j = gate_counts(history)
     additive_ok = F.col("base_rows") >= ADDITIVE_MIN_ROWS
     lstm_ok = F.col("feature_rows") > LSTM_MIN_FEATURE_ROWS
     return j.select(
@@ -31,12 +42,12 @@ def model_eligibility(history: DataFrame, features: DataFrame) -> DataFrame:
         "feature_rows",
         additive_ok.alias("additive_ok"),
         lstm_ok.alias("lstm_ok"),
-        F.when(additive_ok, F.lit("")).otherwise(
-            F.format_string(msg.ADDITIVE_GATE, F.col("base_rows"))
-        ).alias("additive_error"),
-        F.when(lstm_ok, F.lit("")).otherwise(
-            F.format_string(msg.LSTM_GATE, F.col("feature_rows"))
-        ).alias("lstm_error"),
+        F.when(additive_ok, F.lit("")).otherwise(F.format_string(msg.ADDITIVE_GATE, F.col("base_rows"))).alias(
+            "additive_error"
+        ),
+        F.when(lstm_ok, F.lit("")).otherwise(F.format_string(msg.LSTM_GATE, F.col("feature_rows"))).alias(
+            "lstm_error"
+        ),
     )
 
 

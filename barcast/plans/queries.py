@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.operators import audit, bars, features, forecasts, history, loads, sequences, store
+from barcast.operators.keyed import join_per_key
 from barcast.plans import defaults
 from barcast.sources.tables import Tables
 
@@ -54,26 +55,35 @@ def preview_bars(spark: SparkSession, tables_dir: str, n: int = defaults.PREVIEW
 def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-ticker row counts through raw bronze, honoured bronze, silver, history and features.
 
-    Each layer is counted with a per-ticker partial aggregation; the five small
-    count tables are joined on ticker.
+    Two passes: one over bronze counts raw and honoured rows together; one over
+    silver counts silver rows, then flags history rows (the trailing window) and
+    complete feature rows, with the feature windows partitioned by ticker and
+    history flag so every silver row stays in the same pipeline.
     """
+    from pyspark.sql import Window
+
     t = Tables(spark, tables_dir)
     bronze = t.bronze_bars()
+    marks = bars.latest_full_batches(bronze)
+    honoured = F.col("full_from").isNull() | (F.col("batch_id") >= F.col("full_from"))
+    raw = join_per_key(bronze.select("ticker", "batch_id"), marks, "ticker", "left").groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("bronze_rows"), F.count(F.when(honoured, 1)).alias("effective_rows")
+    )
     silver = bars.silver(bronze)
-    history = bars.trailing_history(bars.valid_bars(silver), defaults.HISTORY_DAYS)
-    feats = features.feature_rows(history)
-
-    def count(df: DataFrame, name: str) -> DataFrame:
-        return df.groupBy("ticker").agg(F.count(F.lit(1)).alias(name))
-
-    out = count(bronze, "bronze_rows")
-    for df, name in (
-        (bars.effective_bronze(bronze), "effective_rows"),
-        (silver, "silver_rows"),
-        (history, "base_rows"),
-        (feats, "feature_rows"),
-    ):
-        out = out.join(count(df, name), "ticker", "left")
+    by_ticker = Window.partitionBy("ticker")
+    anchor = F.max(F.when(F.col("close").isNotNull(), F.col("date"))).over(by_ticker)
+    flagged = silver.withColumn(
+        "in_history",
+        F.col("close").isNotNull() & (F.col("date") >= F.date_sub(anchor, defaults.HISTORY_DAYS)),
+    )
+    ordered = Window.partitionBy("ticker", "in_history").orderBy("date")
+    withf = features.add_moving_averages(features.add_lags(flagged, window=ordered), window=ordered)
+    layered = withf.groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("silver_rows"),
+        F.count(F.when(F.col("in_history"), 1)).alias("base_rows"),
+        F.count(F.when(F.col("in_history") & features.complete_flag(), 1)).alias("feature_rows"),
+    )
+    out = raw.join(layered, "ticker", "left")
     cols = ["bronze_rows", "effective_rows", "silver_rows", "base_rows", "feature_rows"]
     return out.select("ticker", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in cols])
 
@@ -173,9 +183,7 @@ def forecast_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_eligibility(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row-count gates of the two models per ticker with history."""
-    t = Tables(spark, tables_dir)
-    hist = _history(t)
-    return forecasts.model_eligibility(hist, features.feature_rows(hist))
+    return forecasts.model_eligibility(_history(Tables(spark, tables_dir)))
 
 
 def fallback_forecasts(
