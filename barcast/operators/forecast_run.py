@@ -96,9 +96,9 @@ def forecast_run(
     next weekday); ``'calendar'`` at the next calendar day, labelled with the
     forecast date all the same.
     """
-    valid = bars.valid_bars(silver)
-    history = bars.trailing_history(valid, days)
-    feats = features.feature_rows(history) if feats is None else feats
+    # History feeds the gates, the additive fit and the fallback; cut its lineage once.
+    history = bars.trailing_history(bars.valid_bars(silver), days).checkpoint()
+    feats = features.feature_rows(history).checkpoint() if feats is None else feats
     base = history.groupBy("ticker").agg(
         F.count(F.lit(1)).alias("base_rows"),
         F.max("date").alias("last_date"),

@@ -175,8 +175,14 @@ def resume_daily_refresh(spark: SparkSession, tables_dir: str, as_of=defaults.AS
 
 
 def _history_and_features(t: Tables):
+    """Trailing history and feature rows, each checkpointed once to the shared work folder.
+
+    Model queries derive ranges, sequences, counts and dates from both; the
+    checkpoints cut the lineage so silver and the windows run once.
+    """
     history = bars.trailing_history(bars.valid_bars(bars.silver(t.bronze_bars())), defaults.HISTORY_DAYS)
-    return history, features.feature_rows(history)
+    history = history.checkpoint()
+    return history, features.feature_rows(history).checkpoint()
 
 
 def fit_additive(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -239,7 +245,7 @@ def stored_model_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
         .join(ranges.select("ticker", F.col("train_min").alias("lo"), F.col("train_max").alias("hi")), "ticker")
     )
     preds = predict_lstm(inputs)
-    last = bars.latest_bars(bars.valid_bars(bars.silver(t.bronze_bars()))).select(
+    last = history.groupBy("ticker").agg(F.max("date").alias("max_date")).select(
         "ticker", next_trading_day("max_date").alias("forecast_date")
     )
     return inputs.select("ticker", "model_run_id").join(preds, "ticker").join(last, "ticker").select(
