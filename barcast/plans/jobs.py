@@ -60,7 +60,9 @@ def ingest_bronze(lake: Lake, symbols: DataFrame, landed: DataFrame, as_of, batc
 
 def build_silver(lake: Lake) -> DataFrame:
     """Rebuild silver from all of bronze and replace the snapshot; returns it read back."""
-    silver = bars.silver(lake.bronze()).select(names(SILVER))
+    # The ordered write samples its input before writing it; the checkpoint keeps
+    # both passes from re-reading and re-deduplicating all of bronze.
+    silver = bars.silver(lake.bronze()).select(names(SILVER)).checkpoint()
     lake.write_snapshot(silver, lake.silver_path)
     written = lake.silver()
     lake.export(written, "silver")
