@@ -79,3 +79,27 @@ def forecast_accuracy(history: DataFrame, valid: DataFrame) -> DataFrame:
         F.avg(F.when(F.col("actual") != 0, F.abs(err) / F.abs(F.col("actual")))).alias("mape"),
         F.avg(err).alias("bias"),
     )
+
+
+def forecast_revisions(history: DataFrame) -> DataFrame:
+    """Per (ticker, forecast_date) forecast by more than one run: first and last run's values.
+
+    Retried copies collapse to each run's last write first. Revisions are the last
+    run's value minus the first run's, per model.
+    """
+    per_run = last_write_per_run(history)
+    vals = F.struct("run_id", "prophet_forecast", "lstm_forecast")
+    g = per_run.groupBy("ticker", "forecast_date").agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.min_by(vals, "run_id").alias("first"),
+        F.max_by(vals, "run_id").alias("last"),
+    ).filter(F.col("runs") > 1)
+    return g.select(
+        "ticker",
+        "forecast_date",
+        "runs",
+        F.col("first.run_id").alias("first_run_id"),
+        F.col("last.run_id").alias("last_run_id"),
+        (F.col("last.prophet_forecast") - F.col("first.prophet_forecast")).alias("prophet_revision"),
+        (F.col("last.lstm_forecast") - F.col("first.lstm_forecast")).alias("lstm_revision"),
+    )

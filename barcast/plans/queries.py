@@ -247,3 +247,8 @@ def replay_fallback_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame
     from barcast.operators import replay
 
     return replay.replay_fallback_forecasts(Tables(spark, tables_dir).bronze_bars())
+
+
+def forecast_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each target date's forecast moved between the first and last run that made it."""
+    return history.forecast_revisions(Tables(spark, tables_dir).forecast_history())

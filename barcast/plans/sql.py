@@ -496,3 +496,16 @@ SELECT ticker, b AS batch_id, d AS last_date,
   c AS latest_close_fallback
 FROM last
 """
+
+FORECAST_REVISIONS_SQL = f"""
+WITH {_LAST_WRITE_CTE},
+g AS (
+  SELECT ticker, forecast_date, count(*) AS runs, min(run_id) AS first_run_id, max(run_id) AS last_run_id
+  FROM last_write GROUP BY ticker, forecast_date HAVING count(*) > 1)
+SELECT g.ticker, g.forecast_date, g.runs, g.first_run_id, g.last_run_id,
+  l.prophet_forecast - f.prophet_forecast AS prophet_revision,
+  l.lstm_forecast - f.lstm_forecast AS lstm_revision
+FROM g
+JOIN last_write f ON f.ticker = g.ticker AND f.forecast_date = g.forecast_date AND f.run_id = g.first_run_id
+JOIN last_write l ON l.ticker = g.ticker AND l.forecast_date = g.forecast_date AND l.run_id = g.last_run_id
+"""
