@@ -1,4 +1,4 @@
-"""Reference SQL, in DuckDB's dialect, for what the bar-layer queries return.
+"""SQL statements, in DuckDB's dialect, of what the bar, load, forecast and job queries return.
 
 Each query's SQL is a constant named for what it computes; tests compare the
 Spark plan with it over the same tables. Shared steps are common table

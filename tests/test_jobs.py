@@ -22,17 +22,17 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("job,reference", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_output_matches_reference_sql(spark, job, reference):
+@pytest.mark.parametrize("job,expected_sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_output_matches_expected_sql(spark, job, expected_sql):
     tables = sf_dir("sf0.01")
-    assert_matches_sql(job(spark, tables), tables, reference)
+    assert_matches_sql(job(spark, tables), tables, expected_sql)
 
 
 @pytest.mark.parametrize("job", [runs.ingest_bronze, runs.build_silver, runs.incremental_features])
 def test_job_on_odd_tables(spark, job):
     tables = sf_dir("odd")
-    reference = dict((c[0], c[1]) for c in CASES)[job]
-    assert_matches_sql(job(spark, tables), tables, reference)
+    expected_sql = dict((c[0], c[1]) for c in CASES)[job]
+    assert_matches_sql(job(spark, tables), tables, expected_sql)
 
 
 def visible(folder):

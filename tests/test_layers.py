@@ -17,8 +17,8 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("query,reference", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("query,expected_sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_layer_query_matches_reference_sql(spark, query, reference, scale):
+def test_layer_query_matches_expected_sql(spark, query, expected_sql, scale):
     tables = sf_dir(scale)
-    assert_matches_sql(query(spark, tables), tables, reference)
+    assert_matches_sql(query(spark, tables), tables, expected_sql)
