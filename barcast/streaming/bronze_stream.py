@@ -70,3 +70,19 @@ def stream_ingest_bronze(spark: SparkSession, tables_dir: str, as_of=defaults.AS
         query = start_ingest(spark, source, f"{root}/bronze", f"{root}/_checkpoint", as_of)
         query.awaitTermination()
     return read_sink(spark, f"{root}/bronze")
+
+
+# Expected rows of the streamed ingest for the default as-of day, in DuckDB's
+# dialect: accepted quotes as incremental bars, batch id from the fetch time (UTC).
+STREAM_INGEST_BRONZE_SQL = f"""
+WITH parsed AS (
+  SELECT *, CASE WHEN (length(date) = 10 OR substr(date, 11, 1) IN (' ', 'T'))
+      AND regexp_full_match(substr(date, 1, 10), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+     THEN try_strptime(substr(date, 1, 10), '%Y-%m-%d')::DATE END AS bar_date
+  FROM landed_quotes)
+SELECT bar_date AS date, open, high, low, close, adj_close, volume, ticker, 'incremental' AS load_mode,
+  CAST(strftime(fetched_at AT TIME ZONE 'UTC', '%Y%m%d') AS BIGINT) * 10000
+    + hour(fetched_at AT TIME ZONE 'UTC') * 100 + minute(fetched_at AT TIME ZONE 'UTC') AS batch_id
+FROM parsed
+WHERE bar_date IS NOT NULL AND bar_date <= DATE '{defaults.AS_OF.isoformat()}'
+"""

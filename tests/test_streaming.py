@@ -63,3 +63,8 @@ def test_stream_ingest_query_matches_batch_filter(spark):
     got = bronze_stream.stream_ingest_bronze(spark, tables)
     want = bronze_stream.accepted_bars(spark.read.parquet(os.path.join(tables, "landed_quotes.parquet")), defaults.AS_OF)
     assert rows_of_spark(got) == rows_of_spark(want)
+
+
+def test_stream_ingest_matches_expected_sql(spark):
+    tables = sf_dir("sf0.01")
+    assert_matches_sql(bronze_stream.stream_ingest_bronze(spark, tables), tables, bronze_stream.STREAM_INGEST_BRONZE_SQL)
