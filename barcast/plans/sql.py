@@ -509,3 +509,25 @@ FROM g
 JOIN last_write f ON f.ticker = g.ticker AND f.forecast_date = g.forecast_date AND f.run_id = g.first_run_id
 JOIN last_write l ON l.ticker = g.ticker AND l.forecast_date = g.forecast_date AND l.run_id = g.last_run_id
 """
+
+# Metrics of a run where every model that passes its gate returns a finite value.
+RUN_METRICS_SQL = f"""
+WITH {HISTORY_CTES},
+t AS (SELECT DISTINCT ticker FROM silver),
+b AS (SELECT ticker, count(*) AS base_rows, max(date) AS max_date FROM history GROUP BY ticker),
+f AS (SELECT ticker, count(*) AS n FROM features GROUP BY ticker),
+m AS (
+  SELECT t.ticker, b.max_date, coalesce(b.base_rows, 0) AS base_rows, coalesce(f.n, 0) AS feature_rows
+  FROM t LEFT JOIN b USING (ticker) LEFT JOIN f USING (ticker))
+SELECT ticker, max_date, base_rows, feature_rows,
+  CASE WHEN base_rows >= 20 THEN 'success' ELSE 'insufficient_rows' END AS prophet_status,
+  CASE WHEN base_rows >= 20 THEN '' ELSE 'Prophet needs >= 20 rows, found ' || base_rows END AS prophet_error,
+  CASE WHEN feature_rows > 10 THEN 'success_incremental' ELSE 'insufficient_rows' END AS lstm_status,
+  CASE WHEN feature_rows > 10 THEN '' ELSE 'LSTM needs > 10 feature rows, found ' || feature_rows END AS lstm_error,
+  CASE WHEN base_rows >= 20 AND feature_rows > 10 THEN 'prophet_lstm'
+       WHEN base_rows >= 20 THEN 'prophet'
+       WHEN feature_rows > 10 THEN 'lstm_incremental'
+       ELSE 'fallback_latest_close' END AS model_used,
+  CAST({RUN_ID} AS BIGINT) AS run_id
+FROM m
+"""

@@ -177,3 +177,8 @@ def test_failed_model_save_does_not_stop_the_forecast(spark):
     assert run.forecasts.count() > 0
     errors = [r["lstm_error"] for r in run.metrics.collect() if r["lstm_status"] == "success_incremental"]
     assert errors and all(e.startswith("ERROR saving LSTM models") for e in errors)
+
+
+def test_run_metrics_match_gates_when_models_succeed(spark):
+    tables = sf_dir("sf0.01")
+    assert_matches_sql(runs.run_metrics(spark, tables), tables, sql.RUN_METRICS_SQL)
