@@ -56,3 +56,20 @@ def test_unscale_inverts_scale(spark, values):
     for r in back:
         assert abs(r["b"] - r["c"]) <= 1e-9 * max(1.0, abs(r["c"]))
         assert -1e-12 <= r["z"] <= 1 + 1e-12
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(seed=st.integers(0, 10_000), parts=st.integers(1, 9))
+def test_silver_ignores_row_order_partitions_and_other_tickers(spark, seed, parts):
+    from barcast.sources.tables import Tables
+    from tests.conftest import sf_dir
+
+    from tests.conftest import rows_of_spark
+
+    bronze = Tables(spark, sf_dir("odd")).bronze_bars()
+    base = rows_of_spark(bars.silver(bronze))
+    shuffled = bronze.orderBy(F.rand(seed)).repartition(parts)
+    assert rows_of_spark(bars.silver(shuffled)) == base
+    one = bronze.select("ticker").distinct().orderBy(F.rand(seed)).first()["ticker"]
+    alone = rows_of_spark(bars.silver(bronze.filter(F.col("ticker") == one)))
+    assert alone == [r for r in base if r[-1] == one]
