@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barcast.operators import bars
-from barcast.schemas import BAR_VALUE_COLS, PRICE_COLS, names, BRONZE
+from barcast.schemas import BAR_VALUE_COLS, BRONZE, PRICE_COLS, names
 
 
 def bar_corrections(bronze: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def bar_corrections(bronze: DataFrame) -> DataFrame:
     """
     honoured = bars.nan_to_null(bars.effective_bronze(bronze))
     tuple_ = F.struct(*[F.col(c) for c in BAR_VALUE_COLS])
-    won = bars._winner()
+    won = bars.version_winner()
     per_key = honoured.groupBy("ticker", "date").agg(
         F.count_distinct(tuple_).alias("versions"),
         F.count_distinct("batch_id").alias("batches"),
@@ -109,8 +109,6 @@ def preview_bars(silver_df: DataFrame, n: int = 5) -> DataFrame:
     Ranked with row_number; Spark turns ``rank <= n`` into a per-partition group
     limit before the shuffle, so only ``2n`` rows per ticker move.
     """
-    from pyspark.sql import Window
-
     value_cols = ["date", *PRICE_COLS, "volume"]
     out = None
     for side, order in (("head", F.col("date").asc()), ("tail", F.col("date").desc())):

@@ -44,7 +44,7 @@ def effective_bronze(bronze: DataFrame) -> DataFrame:
     return kept.select(bronze.columns)
 
 
-def _winner(cols=("batch_id", *VERSION_ORDER)):
+def version_winner(cols=("batch_id", *VERSION_ORDER)):
     # Struct comparison is field by field with null lowest, so max() is exactly
     # "newest batch, then greatest close, adj_close, open, high, low, volume".
     return F.max(F.struct(*[F.col(c) for c in cols]))
@@ -56,7 +56,7 @@ def dedupe_bars(honoured: DataFrame, keep_batch: bool = False) -> DataFrame:
     Runs as a partial (map-side) aggregation on ``(ticker, date)``.
     """
     clean = nan_to_null(honoured)
-    won = clean.groupBy("ticker", "date").agg(_winner().alias("w"))
+    won = clean.groupBy("ticker", "date").agg(version_winner().alias("w"))
     cols = [F.col("date")] + [F.col(f"w.{c}").alias(c) for c in ("open", "high", "low", "close", "adj_close", "volume")]
     cols.append(F.col("ticker"))
     if keep_batch:

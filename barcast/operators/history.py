@@ -40,8 +40,6 @@ def last_write_per_run(history: DataFrame) -> DataFrame:
 
 def model_usage_by_run(history: DataFrame) -> DataFrame:
     """Per run and model label: how many tickers used it and their share of the run."""
-    from pyspark.sql import Window
-
     per_run = last_write_per_run(history)
     counts = per_run.groupBy("run_id", "model_used").agg(
         F.count_distinct("ticker").alias("tickers")

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from barcast import schemas
 from barcast.functions.dates import next_trading_day
 from barcast.models.additive import fit_additive as fit_additive_params
-from barcast.models.additive import predict_additive
 from barcast.models.lstm import predict_lstm
 from barcast.operators import bars, features, forecasts, sequences, store
 from barcast.operators.forecast_run import additive_predictions, lstm_predictions
