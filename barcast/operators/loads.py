@@ -56,11 +56,15 @@ def plan_loads(
     as_of,
     days: int = FULL_LOAD_DAYS,
     ignore_batch: int | None = None,
+    overlap_days: int = 0,
 ) -> DataFrame:
     """Each universe ticker's next load: full ten-year reload or incremental after its mark.
 
     ``end_date`` is exclusive (the day after ``as_of``); a start on or after it
-    means nothing to load. Nothing depends on the current clock.
+    means nothing to load. ``overlap_days`` starts incremental loads that many
+    days before the day after the mark, so a provider's late corrections of
+    recent bars are loaded again and win as the newest batch. Nothing depends on
+    the current clock.
     """
     presence = bronze_presence(symbols, bronze, ignore_batch)
     stored = marks.select("ticker", F.col("last_loaded_date").alias("mark_text"))
@@ -74,7 +78,9 @@ def plan_loads(
         "has_bronze",
         "watermark",
         F.when(full, F.lit("full")).otherwise(F.lit("incremental")).alias("load_mode"),
-        F.when(full, F.date_sub(as_of_col, days)).otherwise(F.date_add("watermark", 1)).alias("start_date"),
+        F.when(full, F.date_sub(as_of_col, days))
+        .otherwise(F.date_add("watermark", 1 - overlap_days))
+        .alias("start_date"),
         F.date_add(as_of_col, 1).alias("end_date"),
     )
 

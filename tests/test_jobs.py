@@ -182,3 +182,30 @@ def test_failed_model_save_does_not_stop_the_forecast(spark):
 def test_run_metrics_match_gates_when_models_succeed(spark):
     tables = sf_dir("sf0.01")
     assert_matches_sql(runs.run_metrics(spark, tables), tables, sql.RUN_METRICS_SQL)
+
+
+def test_plan_loads_fixed_cases(spark):
+    from datetime import date
+
+    from barcast.operators.loads import plan_loads
+
+    as_of = date(2024, 1, 10)
+    symbols = spark.createDataFrame([(t, "X", "n", "C", None, True) for t in "ABCDEF"], schemas.SYMBOLS)
+    # Made-up marks: a normal mark, one at as_of, empty text, and one for a ticker without bronze.
+    marks = spark.createDataFrame(
+        [("A", "2024-01-05", 1), ("B", "2024-01-10", 1), ("C", "", 1), ("F", "2024-01-05", 1)], schemas.LOAD_MARKS
+    )
+    bronze_rows = [(date(2024, 1, 2), 1.0, 1.0, 1.0, 1.0, 1.0, 1, t, "full", 1) for t in "ABCD"]
+    bronze = spark.createDataFrame(bronze_rows, schemas.BRONZE)
+    plan = {r["ticker"]: r for r in plan_loads(symbols, marks, bronze, as_of).collect()}
+    assert (plan["A"]["load_mode"], plan["A"]["start_date"]) == ("incremental", date(2024, 1, 6))
+    assert (plan["B"]["load_mode"], plan["B"]["start_date"]) == ("incremental", date(2024, 1, 11))
+    for t in "CDEF":
+        assert (plan[t]["load_mode"], plan[t]["start_date"]) == ("full", date(2014, 1, 12))
+    assert {r["end_date"] for r in plan.values()} == {date(2024, 1, 11)}
+    assert plan["F"]["watermark"] is None and not plan["E"]["has_bronze"]
+    overlapped = {r["ticker"]: r for r in plan_loads(symbols, marks, bronze, as_of, overlap_days=3).collect()}
+    assert overlapped["A"]["start_date"] == date(2024, 1, 3)
+    bad = spark.createDataFrame([("A", "05/01/2024", 1)], schemas.LOAD_MARKS)
+    with pytest.raises(Exception, match="Malformed watermark for ticker A"):
+        plan_loads(symbols, bad, bronze, as_of).collect()
