@@ -47,3 +47,13 @@ def is_malformed_mark(text) -> Column:
     """True for stored watermark text that is neither empty/null nor a real yyyy-MM-dd date."""
     t = _col(text)
     return t.isNotNull() & (t != "") & strict_iso_date(t).isNull()
+
+
+def weekdays_through(date) -> Column:
+    """Number of Monday-to-Friday dates from Monday 1970-01-05 through ``date``.
+
+    Differences of this count give weekdays between two dates without expanding
+    the range.
+    """
+    x = F.datediff(_col(date), F.lit("1970-01-05").cast("date"))
+    return F.floor(x / 7) * 5 + F.least(F.pmod(x, F.lit(7)) + 1, F.lit(5))

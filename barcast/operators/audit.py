@@ -120,3 +120,26 @@ def preview_bars(silver_df: DataFrame, n: int = 5) -> DataFrame:
         )
         out = ranked if out is None else out.unionByName(ranked)
     return out
+
+
+def bar_gaps(silver_df: DataFrame) -> DataFrame:
+    """Per ticker: weekdays without a bar between its first and last bar, and the longest run.
+
+    Gaps (holidays, suspensions) are never filled, so this shows where lags and
+    averages span more than one trading day. A lag over each ticker's dates
+    (at most one row per calendar day) finds consecutive bars; weekday counts come
+    from arithmetic, not from expanding the dates.
+    """
+    from barcast.functions.dates import weekdays_through
+
+    w = Window.partitionBy("ticker").orderBy("date")
+    prev = F.lag("date").over(w)
+    gap = weekdays_through(F.date_sub(F.col("date"), 1)) - weekdays_through(prev)
+    steps = silver_df.select("ticker", "date", F.when(prev.isNotNull(), gap).alias("gap"))
+    return steps.groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("bars"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.coalesce(F.sum("gap"), F.lit(0)).cast("long").alias("missing_weekdays"),
+        F.coalesce(F.max("gap"), F.lit(0)).cast("long").alias("longest_gap"),
+    )

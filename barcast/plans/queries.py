@@ -252,3 +252,8 @@ def replay_fallback_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame
 def forecast_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How each target date's forecast moved between the first and last run that made it."""
     return history.forecast_revisions(Tables(spark, tables_dir).forecast_history())
+
+
+def bar_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekdays each ticker's silver bars skip (holidays, suspensions), in total and at most."""
+    return audit.bar_gaps(bars.silver(Tables(spark, tables_dir).bronze_bars()))

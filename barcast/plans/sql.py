@@ -531,3 +531,22 @@ SELECT ticker, max_date, base_rows, feature_rows,
   CAST({RUN_ID} AS BIGINT) AS run_id
 FROM m
 """
+
+_WEEKDAYS_THROUGH = (
+    "(floor(({d} - DATE '1970-01-05') / 7) * 5 + least(((({d} - DATE '1970-01-05') % 7) + 7) % 7 + 1, 5))"
+)
+
+BAR_GAPS_SQL = f"""
+WITH {SILVER_CTES},
+steps AS (
+  SELECT ticker, date, lag(date) OVER (PARTITION BY ticker ORDER BY date) AS prev FROM silver),
+gaps AS (
+  SELECT ticker, date,
+    CASE WHEN prev IS NOT NULL THEN
+      {_WEEKDAYS_THROUGH.format(d="CAST(date - INTERVAL 1 DAY AS DATE)")} - {_WEEKDAYS_THROUGH.format(d="prev")}
+    END AS gap
+  FROM steps)
+SELECT ticker, count(*) AS bars, min(date) AS first_date, max(date) AS last_date,
+  CAST(coalesce(sum(gap), 0) AS BIGINT) AS missing_weekdays, CAST(coalesce(max(gap), 0) AS BIGINT) AS longest_gap
+FROM gaps GROUP BY ticker
+"""

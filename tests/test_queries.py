@@ -5,6 +5,7 @@ from tests.conftest import assert_matches_sql, sf_dir
 
 CASES = [
     (queries.bar_corrections, sql.BAR_CORRECTIONS_SQL),
+    (queries.bar_gaps, sql.BAR_GAPS_SQL),
     (queries.repeated_batch_rows, sql.REPEATED_BATCH_ROWS_SQL),
     (queries.universe_coverage, sql.UNIVERSE_COVERAGE_SQL),
     (queries.preview_bars, sql.PREVIEW_BARS_SQL),
@@ -57,3 +58,19 @@ def test_batch_profile_within_error_bound(spark):
 def test_replay_matches_brute_force_sql(spark, scale):
     tables = sf_dir(scale)
     assert_matches_sql(queries.replay_fallback_forecasts(spark, tables), tables, sql.REPLAY_FALLBACK_FORECASTS_SQL)
+
+
+def test_weekday_gap_arithmetic(spark):
+    from datetime import date, timedelta
+
+    from pyspark.sql import functions as F
+
+    from barcast.functions.dates import weekdays_through
+
+    pairs = [(date(2024, 1, 5), date(2024, 1, 8)), (date(2024, 1, 1), date(2024, 1, 31)),
+             (date(1969, 12, 26), date(1970, 1, 6)), (date(2024, 1, 6), date(2024, 1, 7))]
+    df = spark.createDataFrame(pairs, "a date, b date")
+    got = df.select((weekdays_through(F.date_sub("b", 1)) - weekdays_through("a")).alias("n")).collect()
+    for (a, b), r in zip(pairs, got):
+        brute = sum(1 for k in range(1, (b - a).days) if (a + timedelta(days=k)).weekday() < 5)
+        assert r["n"] == brute
