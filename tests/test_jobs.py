@@ -209,3 +209,26 @@ def test_plan_loads_fixed_cases(spark):
     bad = spark.createDataFrame([("A", "05/01/2024", 1)], schemas.LOAD_MARKS)
     with pytest.raises(Exception, match="Malformed watermark for ticker A"):
         plan_loads(symbols, bad, bronze, as_of).collect()
+
+
+def test_flatten_wide_quotes_keeps_every_date_and_ticker(spark):
+    from datetime import date
+
+    from barcast.operators.loads import flatten_wide_quotes
+
+    fields = "`A.XN`: double, `B-C.XQ`: double"
+    schema = (
+        f"date date, open struct<{fields}>, high struct<{fields}>, low struct<{fields}>, "
+        f"close struct<{fields}>, adj_close struct<{fields}>, volume struct<`A.XN`: bigint, `B-C.XQ`: bigint>"
+    )
+    # Made-up wide rows: a null field on day one, a whole null close struct on day two.
+    rows = [
+        (date(2024, 1, 2), (1.0, 2.0), (1.5, 2.5), (0.5, None), (1.2, 2.2), (1.1, 2.1), (10, 20)),
+        (date(2024, 1, 3), (3.0, 4.0), (3.5, 4.5), (2.5, 3.5), None, (3.1, 4.1), (30, None)),
+    ]
+    long = {(r["date"], r["ticker"]): r for r in flatten_wide_quotes(spark.createDataFrame(rows, schema)).collect()}
+    assert len(long) == 4
+    assert long[(date(2024, 1, 2), "B-C.XQ")]["low"] is None
+    assert long[(date(2024, 1, 3), "A.XN")]["close"] is None and long[(date(2024, 1, 3), "A.XN")]["open"] == 3.0
+    assert long[(date(2024, 1, 3), "B-C.XQ")]["volume"] is None
+    assert long[(date(2024, 1, 2), "A.XN")]["volume"] == 10
