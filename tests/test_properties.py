@@ -73,3 +73,42 @@ def test_silver_ignores_row_order_partitions_and_other_tickers(spark, seed, part
     one = bronze.select("ticker").distinct().orderBy(F.rand(seed)).first()["ticker"]
     alone = rows_of_spark(bars.silver(bronze.filter(F.col("ticker") == one)))
     assert alone == [r for r in base if r[-1] == one]
+
+
+def _python_quote_date(text):
+    """The quote-date rule written plainly: a real yyyy-MM-dd in the first ten
+    characters, then nothing or a space or 'T'."""
+    import re
+    from datetime import date as d
+
+    if text is None or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", text[:10]):
+        return None
+    if len(text) > 10 and text[10] not in (" ", "T"):
+        return None
+    try:
+        return d(int(text[:4]), int(text[5:7]), int(text[8:10]))
+    except ValueError:
+        return None
+
+
+date_texts = st.one_of(
+    st.none(),
+    st.builds(
+        lambda y, m, dd, tail: f"{y:04d}-{m:02d}-{dd:02d}{tail}",
+        st.integers(1900, 2100),
+        st.integers(0, 13),
+        st.integers(0, 32),
+        st.sampled_from(["", " 00:00:00", "T00:00:00+05:30", "x", "Z", " ", "T"]),
+    ),
+    st.text(max_size=14),
+)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(texts=st.lists(date_texts, min_size=1, max_size=60))
+def test_lenient_quote_date_matches_plain_rule(spark, texts):
+    from barcast.functions.dates import lenient_quote_date
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r["i"]: r["d"] for r in df.select("i", lenient_quote_date("t").alias("d")).collect()}
+    assert [got[i] for i in range(len(texts))] == [_python_quote_date(t) for t in texts]
