@@ -232,3 +232,22 @@ def test_flatten_wide_quotes_keeps_every_date_and_ticker(spark):
     assert long[(date(2024, 1, 3), "A.XN")]["close"] is None and long[(date(2024, 1, 3), "A.XN")]["open"] == 3.0
     assert long[(date(2024, 1, 3), "B-C.XQ")]["volume"] is None
     assert long[(date(2024, 1, 2), "A.XN")]["volume"] == 10
+
+
+def test_unparseable_batch_writes_nothing_and_keeps_marks(spark):
+    tables = sf_dir("sf0.01")
+    lake, t = _lake(spark, tables, "junk-dates")
+    # Made-up provider rows whose date text is all junk.
+    junk = t.landed_quotes().withColumn(
+        "date", F.element_at(F.array(F.lit("n/a"), F.lit("#N/A"), F.lit(""), F.lit("2023-02-30")),
+                             (F.abs(F.hash("ticker", "fetched_at")) % 4 + 1).cast("int"))
+    )
+    res = jobs.ingest_bronze(lake, t.symbols(), junk, defaults.AS_OF, defaults.RUN_ID)
+    assert res.rows_written == 0 and lake.bronze_batches() == []
+    before = rows_of_spark(lake.watermarks())
+    marks = jobs.commit_watermark(lake, res, defaults.RUN_ID)
+    kept = {r["ticker"]: r["last_loaded_date"] for r in marks.collect()}
+    plan = {r["ticker"]: r["watermark"] for r in res.plan.collect()}
+    for ticker, wm in plan.items():
+        assert kept[ticker] == ("" if wm is None else wm.isoformat())
+    assert len(before) > 0
