@@ -1,0 +1 @@
+"""Column expressions: date parsing, trading days, weekday counts and min-max scaling."""
