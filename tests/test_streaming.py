@@ -31,9 +31,11 @@ def test_silver_upsert_any_arrival_order_equals_rebuild(spark):
         part = bronze.filter(pc.is_in(bronze["batch_id"], value_set=__import__("pyarrow").array(group)))
         pq.write_table(part, os.path.join(src, f"part-{i:05d}.parquet"))
     sink = silver_stream.SilverUpsert(spark, f"{root}/state", buckets=8)
-    q = silver_stream.start_silver_upsert(spark, src, sink, f"{root}/ckpt", files_per_trigger=1)
+    latest = silver_stream.LatestBarRefresh(spark, sink, f"{root}/latest")
+    q = silver_stream.start_silver_upsert(spark, src, sink, f"{root}/ckpt", files_per_trigger=1, extra=latest)
     q.awaitTermination()
     assert_matches_sql(sink.silver(), tables, sql.SILVER_SQL)
+    assert_matches_sql(latest.current(), tables, sql.LATEST_BARS_SQL)
     assert_matches_sql(silver_stream.stream_latest_bar(spark, tables), tables, sql.LATEST_BARS_SQL)
 
 
