@@ -33,12 +33,13 @@ class IngestResult:
 
 
 def ingest_bronze(lake: Lake, symbols: DataFrame, landed: DataFrame, as_of, batch_id: int,
-                  days: int = loads.FULL_LOAD_DAYS, tickers=None) -> IngestResult:
+                  days: int = loads.FULL_LOAD_DAYS, tickers=None, overlap_days: int = 0) -> IngestResult:
     """Load landed provider bars into bronze as batch ``batch_id``, per each ticker's plan.
 
     Presence ignores the batch's own rows, so a retry plans exactly like the first
     attempt and replaces its partition. ``tickers`` forces a full reload of the
-    listed tickers only (a repair). An empty batch writes nothing. Returns the
+    listed tickers only (a repair); ``overlap_days`` re-reads that many days before
+    each incremental start so late corrections win. An empty batch writes nothing. Returns the
     plan, the (checkpointed) batch and the new per-ticker watermark.
     """
     bronze = lake.bronze()
@@ -49,7 +50,9 @@ def ingest_bronze(lake: Lake, symbols: DataFrame, landed: DataFrame, as_of, batc
     else:
         marks = lake.watermarks()
     # Without marks every listed ticker plans a full reload of the trailing window.
-    plan = loads.plan_loads(universe, marks, bronze, as_of, days, ignore_batch=batch_id).checkpoint()
+    plan = loads.plan_loads(
+        universe, marks, bronze, as_of, days, ignore_batch=batch_id, overlap_days=overlap_days
+    ).checkpoint()
     batch = loads.batch_rows(loads.scan_quotes(landed, plan), batch_id).checkpoint()
     rows = batch.count()
     if rows:

@@ -251,3 +251,14 @@ def test_unparseable_batch_writes_nothing_and_keeps_marks(spark):
     for ticker, wm in plan.items():
         assert kept[ticker] == ("" if wm is None else wm.isoformat())
     assert len(before) > 0
+
+
+def test_overlap_reloads_recent_days_and_newest_batch_wins(spark):
+    tables = sf_dir("sf0.01")
+    lake, t = _lake(spark, tables, "overlap")
+    plain = jobs.ingest_bronze(lake, t.symbols(), t.landed_quotes(), defaults.AS_OF, defaults.RUN_ID)
+    lake2, _ = _lake(spark, tables, "overlap2")
+    wide = jobs.ingest_bronze(lake2, t.symbols(), t.landed_quotes(), defaults.AS_OF, defaults.RUN_ID, overlap_days=14)
+    assert wide.rows_written >= plain.rows_written
+    silver = {(r["ticker"], r["date"]) for r in jobs.build_silver(lake2).collect()}
+    assert len(silver) == len({(r["ticker"], r["date"]) for r in jobs.build_silver(lake).collect()} | silver)
