@@ -15,12 +15,26 @@ from pyspark.sql import functions as F
 from barcast.session import broadcast_max_rows
 
 
+_held: list[DataFrame] = []
+
+
 def join_per_key(big: DataFrame, per_key: DataFrame, on, how: str = "inner") -> DataFrame:
     """Join ``big`` to ``per_key`` (at most one row per key) without shuffling ``big``
-    when the side table is proven small."""
+    when the side table is proven small.
+
+    The side table is cached so the count and the join compute it once; jobs
+    release it with :func:`release_side_tables` once their outputs are written.
+    """
     spark = big.sparkSession
     side = per_key.persist(StorageLevel.MEMORY_AND_DISK)
+    _held.append(side)
     rows = side.count()
     if rows <= broadcast_max_rows(spark):
         side = F.broadcast(side)
     return big.join(side, on, how)
+
+
+def release_side_tables() -> None:
+    """Drop the cached side tables; plans still holding them recompute them if run again."""
+    while _held:
+        _held.pop().unpersist()

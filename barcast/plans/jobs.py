@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from barcast import messages
 from barcast.operators import bars, features, loads
 from barcast.operators.forecast_run import RunOutput, forecast_run
+from barcast.operators.keyed import release_side_tables
 from barcast.schemas import FEATURES, SILVER, names
 from barcast.sources.lake import Lake
 
@@ -58,6 +59,7 @@ def ingest_bronze(lake: Lake, symbols: DataFrame, landed: DataFrame, as_of, batc
     if rows:
         lake.write_bronze_batch(batch)
         lake.export(batch, f"bronze/batch_id={batch_id}")
+    release_side_tables()
     return IngestResult(plan, batch, loads.next_watermarks(plan, batch), rows)
 
 
@@ -69,6 +71,7 @@ def build_silver(lake: Lake) -> DataFrame:
     lake.write_snapshot(silver, lake.silver_path)
     written = lake.silver()
     lake.export(written, "silver")
+    release_side_tables()
     return written
 
 
@@ -88,6 +91,7 @@ def build_features(lake: Lake, days: int = 3650) -> DataFrame:
     lake.write_snapshot(feats, lake.features_path)
     written = lake.features()
     lake.export(written, "features")
+    release_side_tables()
     return written
 
 
@@ -117,6 +121,7 @@ def forecast_next_close(lake: Lake, run_id: int, run_timestamp, days: int = 3650
     stored = lake.forecast_history().filter(F.col("run_id") == run_id)
     lake.export(stored, f"forecasts/run_id={run_id}")
     lake.export(lake.metrics().filter(F.col("run_id") == run_id), f"metrics/run_id={run_id}")
+    release_side_tables()
     return RunOutput(stored.drop("run_id"), lake.metrics().filter(F.col("run_id") == run_id), out.new_models)
 
 
