@@ -262,3 +262,11 @@ def test_overlap_reloads_recent_days_and_newest_batch_wins(spark):
     assert wide.rows_written >= plain.rows_written
     silver = {(r["ticker"], r["date"]) for r in jobs.build_silver(lake2).collect()}
     assert len(silver) == len({(r["ticker"], r["date"]) for r in jobs.build_silver(lake).collect()} | silver)
+
+
+@pytest.mark.parametrize("position", [0.0, 0.5, 1.0])
+def test_incremental_features_equal_rebuild_at_any_cut(spark, position):
+    tables = sf_dir("odd")
+    ids = sorted(r["batch_id"] for r in Tables(spark, tables).bronze_bars().select("batch_id").distinct().collect())
+    cut = ids[int(position * (len(ids) - 1))]
+    assert_matches_sql(runs.incremental_features(spark, tables, last_batch=cut), tables, sql.FEATURES_SQL)
