@@ -22,3 +22,15 @@ CASES = [
 def test_layer_query_matches_expected_sql(spark, query, expected_sql, scale):
     tables = sf_dir(scale)
     assert_matches_sql(query(spark, tables), tables, expected_sql)
+
+
+def test_as_of_the_newest_batch_equals_the_current_layers(spark):
+    from barcast.sources.tables import Tables
+    from tests.conftest import rows_of_spark
+
+    tables = sf_dir("odd")
+    newest = Tables(spark, tables).bronze_bars().agg({"batch_id": "max"}).first()[0]
+    assert rows_of_spark(layers.silver_as_of_batch(spark, tables, newest)) == rows_of_spark(layers.silver_bars(spark, tables))
+    assert rows_of_spark(layers.features_as_of_batch(spark, tables, newest)) == rows_of_spark(
+        layers.gold_features(spark, tables)
+    )
