@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from barcast.schemas import FORECAST_HISTORY, names
@@ -101,3 +102,58 @@ def forecast_revisions(history: DataFrame) -> DataFrame:
         (F.col("last.prophet_forecast") - F.col("first.prophet_forecast")).alias("prophet_revision"),
         (F.col("last.lstm_forecast") - F.col("first.lstm_forecast")).alias("lstm_revision"),
     )
+
+
+def forecast_drift_alerts(history: DataFrame, share: float = 0.05) -> DataFrame:
+    """Per ticker and model, the newest run's forecast when it moved more than ``share``
+    of the previous run's forecast.
+
+    Retried copies collapse to each run's last write first. Only each ticker's two
+    newest runs survive the ranking, and Spark applies that limit per partition before
+    the ticker exchange, so the shuffle carries at most two rows per ticker and task.
+    A model with no value (null or NaN) in either run, or a previous value of zero,
+    raises no alert.
+    """
+    per_run = last_write_per_run(history)
+    newest = Window.partitionBy("ticker").orderBy(F.col("run_id").desc())
+    top2 = per_run.withColumn("rank", F.row_number().over(newest)).filter(F.col("rank") <= 2)
+    vals = F.struct("run_id", "forecast_date", "prophet_forecast", "lstm_forecast")
+    pairs = top2.groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.min_by(vals, "run_id").alias("prev"),
+        F.max_by(vals, "run_id").alias("last"),
+    ).filter(F.col("runs") == 2)
+    long = pairs.select(
+        "ticker",
+        F.col("prev.run_id").alias("previous_run_id"),
+        F.col("last.run_id").alias("last_run_id"),
+        F.col("last.forecast_date").alias("forecast_date"),
+        F.inline(
+            F.array(
+                F.struct(
+                    F.lit("prophet").alias("model"),
+                    F.col("prev.prophet_forecast").alias("previous_forecast"),
+                    F.col("last.prophet_forecast").alias("last_forecast"),
+                ),
+                F.struct(
+                    F.lit("lstm").alias("model"),
+                    F.col("prev.lstm_forecast").alias("previous_forecast"),
+                    F.col("last.lstm_forecast").alias("last_forecast"),
+                ),
+            )
+        ),
+    )
+    change = (F.col("last_forecast") - F.col("previous_forecast")) / F.abs(F.col("previous_forecast"))
+    return (
+        long.filter(
+            (F.col("previous_forecast") != 0)
+            & ~F.isnan("previous_forecast")
+            & ~F.isnan("last_forecast")
+        )
+        .withColumn("change", change)
+        .filter(F.abs(F.col("change")) > F.lit(share))
+        .select(
+            "ticker", "model", "previous_run_id", "last_run_id", "forecast_date",
+            "previous_forecast", "last_forecast", "change",
+        )
+    )

@@ -254,6 +254,11 @@ def forecast_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.forecast_revisions(Tables(spark, tables_dir).forecast_history())
 
 
+def forecast_drift_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickers whose newest forecast moved more than 5% from the previous run's, per model."""
+    return history.forecast_drift_alerts(Tables(spark, tables_dir).forecast_history())
+
+
 def bar_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekdays each ticker's silver bars skip (holidays, suspensions), in total and at most."""
     return audit.bar_gaps(bars.silver(Tables(spark, tables_dir).bronze_bars()))

@@ -550,3 +550,22 @@ SELECT ticker, count(*) AS bars, min(date) AS first_date, max(date) AS last_date
   CAST(coalesce(sum(gap), 0) AS BIGINT) AS missing_weekdays, CAST(coalesce(max(gap), 0) AS BIGINT) AS longest_gap
 FROM gaps GROUP BY ticker
 """
+
+# Newest run's forecast per ticker and model when it moved more than 5% of the previous run's.
+FORECAST_DRIFT_ALERTS_SQL = f"""
+WITH {_LAST_WRITE_CTE},
+r AS (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY run_id DESC) AS k FROM last_write),
+p AS (
+  SELECT l.ticker, p.run_id AS previous_run_id, l.run_id AS last_run_id, l.forecast_date,
+    p.prophet_forecast AS pp, l.prophet_forecast AS lp, p.lstm_forecast AS pl, l.lstm_forecast AS ll
+  FROM r l JOIN r p ON p.ticker = l.ticker AND l.k = 1 AND p.k = 2),
+long AS (
+  SELECT ticker, 'prophet' AS model, previous_run_id, last_run_id, forecast_date,
+    pp AS previous_forecast, lp AS last_forecast FROM p
+  UNION ALL
+  SELECT ticker, 'lstm', previous_run_id, last_run_id, forecast_date, pl, ll FROM p)
+SELECT *, (last_forecast - previous_forecast) / abs(previous_forecast) AS change
+FROM long
+WHERE previous_forecast <> 0 AND NOT isnan(previous_forecast) AND NOT isnan(last_forecast)
+  AND abs((last_forecast - previous_forecast) / abs(previous_forecast)) > 0.05
+"""

@@ -20,6 +20,7 @@ CASES = [
     (queries.model_usage_by_run, sql.MODEL_USAGE_BY_RUN_SQL),
     (queries.forecast_accuracy, sql.FORECAST_ACCURACY_SQL),
     (queries.forecast_revisions, sql.FORECAST_REVISIONS_SQL),
+    (queries.forecast_drift_alerts, sql.FORECAST_DRIFT_ALERTS_SQL),
     (queries.model_eligibility, sql.MODEL_ELIGIBILITY_SQL),
     (queries.fallback_forecasts, sql.FALLBACK_FORECASTS_SQL),
     (queries.future_dates, sql.FUTURE_DATES_SQL),
