@@ -75,3 +75,31 @@ def test_weekday_gap_arithmetic(spark):
     for (a, b), r in zip(pairs, got):
         brute = sum(1 for k in range(1, (b - a).days) if (a + timedelta(days=k)).weekday() < 5)
         assert r["n"] == brute
+
+
+def test_forecast_revisions_on_built_history(spark):
+    import datetime as dt
+
+    from barcast.operators import history
+    from barcast.schemas import FORECAST_HISTORY
+
+    day = dt.date(2024, 1, 2)
+
+    def ts(h):
+        return dt.datetime(2024, 1, 1, h)
+
+    rows = [
+        (day, "A", 10.0, 20.0, 9.0, "both", ts(1), 1),
+        # run 2 was retried: its later write wins and it still counts as one run
+        (day, "A", 11.0, 21.0, 9.0, "both", ts(2), 2),
+        (day, "A", 12.0, 22.0, 9.0, "both", ts(3), 2),
+        (day, "A", 13.0, 25.0, 9.0, "both", ts(4), 3),
+        # one run only: nothing to revise
+        (day, "B", 5.0, 5.0, 5.0, "both", ts(1), 1),
+        # a model with no value in the first run has no revision
+        (day, "C", 7.0, None, 7.0, "prophet", ts(1), 1),
+        (day, "C", 8.0, 9.0, 7.0, "both", ts(2), 2),
+    ]
+    got = history.forecast_revisions(spark.createDataFrame(rows, FORECAST_HISTORY))
+    out = sorted(tuple(r) for r in got.collect())
+    assert out == [("A", day, 3, 1, 3, 3.0, 5.0), ("C", day, 2, 1, 2, 1.0, None)]
