@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -25,18 +26,15 @@ def work_dir(spark: SparkSession) -> str:
     cuts live under it. On a cluster the setting must name shared storage; only a
     local session without the setting gets a fresh temporary folder.
     """
+    context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        path = tempfile.mkdtemp(prefix="barcast-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(path)
-    return path.rstrip("/")
+    if not context.getCheckpointDir():
+        if not path:
+            if not re.match(r"local(\[|$)", context.master):
+                raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+            path = tempfile.mkdtemp(prefix="barcast-")
+        context.setCheckpointDir(path)
+    return (path or context.getCheckpointDir()).rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
