@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -29,8 +30,14 @@ SPLIT = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-KEPT_PIECES = 400_000
-PART_BYTES = 24 << 20
+# The same pieces from Python's faster matcher, for texts in Latin letters with usual signs.
+LATIN_SPLIT = re.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_²³¹¼½¾]+| ?[\d²³¹¼½¾]+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+"
+)
+NOT_LATIN = re.compile(r"[\x1c-\x1f\u0250-\u200f\u2070-\U0010ffff]")
+KEPT_PIECES = 300_000
+PART_BYTES = 12 << 20
+DECODED_ROWS = 2_000
 
 
 class Vocabulary:
@@ -39,7 +46,11 @@ class Vocabulary:
     def __init__(self, path: str):
         with open(path, "rb") as lines:
             self.ranks = {base64.b64decode(t): int(r) for t, r in (line.split() for line in lines if line.strip())}
-        self.tokens = {r: t for t, r in self.ranks.items()}
+        self.size = np.zeros(max(self.ranks.values()) + 1, np.int64)
+        for t, r in self.ranks.items():
+            self.size[r] = len(t)
+        self.begin = np.cumsum(self.size) - self.size
+        self.data = np.frombuffer(b"".join(sorted(self.ranks, key=self.ranks.get)), np.uint8)
         pairs = [
             (self.ranks[t[:i]] << 32 | self.ranks[t[i:]], r)
             for t, r in self.ranks.items()
@@ -53,71 +64,79 @@ class Vocabulary:
 
     def merge_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The token that each pair of tokens joins to, which is also the merge's rank, or -1."""
-        key = left << 32 | right
+        key = left << 32 | right  # negative if the right one is missing
         at = np.searchsorted(self.pairs, key)
         return np.where(self.pairs[at] == key, self.merged[at], -1)
 
+    def decode(self, ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of all tokens in a row, and where each text's begin and end."""
+        if len(ids) and (ids.min() < 0 or ids.max() >= len(self.size) or not self.size[ids].all()):
+            raise ValueError("a token id is not in the vocabulary")
+        size = self.size[ids]
+        total = np.concatenate([[0], np.cumsum(size)])
+        at = np.repeat(self.begin[ids] - total[:-1], size) + np.arange(total[-1])
+        return self.data[at], total[np.concatenate([[0], np.cumsum(counts)])]
+
     def encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all pieces in a row, and the number of tokens of each."""
-        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        sizes = np.fromiter(map(len, pieces), np.int32, len(pieces))
         token = self.bytes[np.frombuffer(b"".join(pieces), np.uint8)]
-        n, piece = len(token), np.repeat(np.arange(len(pieces)), sizes)
-        after = np.arange(1, n + 1)  # next token of the same piece, or n
-        before = np.arange(-1, n - 1)
+        n, piece = len(token), np.repeat(np.arange(len(pieces), dtype=np.int32), sizes)
+        after = np.arange(1, n + 2, dtype=np.int32)  # next token of the same piece, or n
+        before = np.arange(-1, n, dtype=np.int32)
         ends = np.cumsum(sizes) - 1
-        after[ends], before[ends - sizes + 1] = n, n
-        after, before, token = np.append(after, n), np.append(before, n), np.append(token, -1)
-        alive = np.ones(n + 1, bool)
-
-        at = np.flatnonzero(after[:n] < n)
+        after[ends], after[n], before[ends - sizes + 1] = n, n, n
+        token = np.append(token, -1)  # a token that was joined to the one before it is -1 too
         index: dict[int, list[np.ndarray]] = {}
 
         def note(places: np.ndarray) -> list[int]:
             """Enter places of pairs under their merges; returns the ranks that were absent."""
             rank = self.merge_of(token[places], token[after[places]])
-            places, rank = places[rank >= 0], rank[rank >= 0]
-            if not len(rank):
-                return []
-            order = np.argsort(rank, kind="stable")
-            rank, places = rank[order], places[order]
-            cuts = np.flatnonzero(np.diff(rank)) + 1
-            fresh = []
-            for r, part in zip(rank[np.concatenate([[0], cuts])].tolist(), np.split(places, cuts)):
+            joins = rank >= 0
+            places, rank = places[joins], rank[joins]
+            if len(rank) > 1:
+                order = np.argsort(rank, kind="stable")
+                rank, places = rank[order], places[order]
+                cuts = np.flatnonzero(rank[1:] != rank[:-1]) + 1
+                edges = [0, *cuts.tolist(), len(rank)]
+            else:
+                edges = [0, 1] if len(rank) else [0]
+            ranks, fresh = rank[edges[:-1]].tolist(), []
+            for r, lo, hi in zip(ranks, edges, edges[1:]):
                 if r in index:
-                    index[r].append(part)
+                    index[r].append(places[lo:hi])
                 else:
-                    index[r] = [part]
+                    index[r] = [places[lo:hi]]
                     fresh.append(r)
             return fresh
 
-        heap = note(at)
+        heap = note(np.flatnonzero(after[:n] < n))
         heapq.heapify(heap)
         while heap:
             rank = heapq.heappop(heap)
             found = index.pop(rank)
             places = np.unique(np.concatenate(found)) if len(found) > 1 else found[0]
-            places = places[alive[places] & (after[places] < n)]
-            places = places[self.merge_of(token[places], token[after[places]]) == rank]
-            if not len(places):
-                continue
+            joined = after[places]
+            still = self.merge_of(token[places], token[joined]) == rank
+            if not still.all():
+                places, joined = places[still], joined[still]
+                if not len(places):
+                    continue
             # In one piece, a merge can bring up a lower rank: the next place has to wait for it.
             own = piece[places]
-            first = np.ones(len(places), bool)
-            first[1:] = own[1:] != own[:-1]
-            if not first.all():
-                index[rank] = [places[~first]]
+            again = own[1:] == own[:-1]
+            if again.any():
+                again = np.append(False, again)
+                index[rank] = [places[again]]
                 heapq.heappush(heap, rank)
-                places = places[first]
-            joined = after[places]
-            token[places], alive[joined] = rank, False
+                places, joined = places[~again], joined[~again]
+            token[places], token[joined] = rank, -1
             follow = after[joined]
-            after[places] = follow
-            before[follow] = places
-            before[n] = n
+            after[places], before[follow] = follow, places
             left = before[places]
-            for r in note(np.concatenate([places[follow < n], left[left < n]])):
+            for r in note(np.concatenate([places, left])):
                 heapq.heappush(heap, r)
-        kept = np.flatnonzero(alive[:n])
+        kept = np.flatnonzero(token[:n] >= 0)
         return token[kept], np.bincount(piece[kept], minlength=len(pieces))
 
 
@@ -139,11 +158,18 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary, pattern: str):
         self.vocabulary, self.split = vocabulary, regex.compile(pattern)
-        self._forget()
-
-    def _forget(self):
+        self.latin = LATIN_SPLIT if pattern == SPLIT else self.split
         self.known = Numbers()
-        self.ids, self.begin, self.size = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids, self.begin, self.size, self.uses = (np.zeros(0, np.int64) for _ in range(4))
+
+    def _forget_rare(self) -> None:
+        """Keep only the pieces that came up again and again."""
+        kept = np.flatnonzero(self.uses > 3)
+        pieces, size = list(self.known), self.size[kept]
+        self.known = Numbers(zip([pieces[i] for i in kept], range(len(kept))))
+        total = np.cumsum(size)
+        self.ids = self.ids[np.repeat(self.begin[kept] - total + size, size) + np.arange(total[-1] if len(total) else 0)]
+        self.begin, self.size, self.uses = total - size, size, self.uses[kept] // 2
 
     def _learn(self, pieces: list[str]) -> None:
         ranks, raw = self.vocabulary.ranks, [p.encode() for p in pieces]
@@ -158,20 +184,23 @@ class Encoder:
         every[np.repeat(whole < 0, size)] = ids
         self.begin = np.concatenate([self.begin, begin + len(self.ids)])
         self.ids, self.size = np.concatenate([self.ids, every]), np.concatenate([self.size, size])
+        self.uses = np.concatenate([self.uses, np.zeros(len(size), np.int64)])
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and the number of ids of each text."""
         if len(self.known) > KEPT_PIECES:
-            self._forget()
+            self._forget_rare()
         known, rows, counts = self.known, [], []
         for text in texts:
-            pieces = self.split.findall(text or "")
-            rows.append(np.fromiter(map(known.__getitem__, pieces), np.int64, len(pieces)))
+            text = text or ""
+            pieces = (self.split if NOT_LATIN.search(text) else self.latin).findall(text)
+            rows.append(np.fromiter(map(known.__getitem__, pieces), np.int32, len(pieces)))
             counts.append(len(pieces))
         fresh = list(known)[len(self.size):]
         if fresh:
             self._learn(fresh)
         piece = np.concatenate(rows) if rows else np.zeros(0, np.int64)
+        self.uses += np.bincount(piece, minlength=len(self.uses))
         size = self.size[piece]
         total = np.concatenate([[0], np.cumsum(size)])
         ids = self.ids[np.repeat(self.begin[piece] - total[:-1], size) + np.arange(total[-1])]
@@ -179,6 +208,12 @@ class Encoder:
         return ids, np.diff(ends, prepend=0)
 
 
+@lru_cache(maxsize=1)
+def _encoder(name: str, pattern: str) -> Encoder:
+    """One encoder for all tasks of a worker process, which keeps the pieces it has learnt."""
+    return Encoder(_vocabulary(name), pattern)
+
+
 def encode(docs: DataFrame, rank_file: str, text: str = "text", into: str = "ids", pattern: str = SPLIT) -> DataFrame:
     """Add column ``into``: the token ids (array<int>) of the whole text.
 
@@ -192,7 +227,7 @@ def encode(docs: DataFrame, rank_file: str, text: str = "text", into: str = "ids
     name, schema = rank_file.rsplit("/", 1)[-1], docs.withColumn(into, F.lit(None).cast("array<int>")).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(_vocabulary(name), pattern)
+        encoder = _encoder(name, pattern)
         for batch in batches:
             for part in parts(batch, text, PART_BYTES):
                 ids, counts = encoder.encode(part[text].to_pylist())
@@ -213,10 +248,14 @@ def decode(tokens: DataFrame, rank_file: str, ids: str = "ids", into: str = "dec
     name, schema = rank_file.rsplit("/", 1)[-1], tokens.withColumn(into, F.lit(None).cast("binary")).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = _vocabulary(name).tokens
+        vocabulary = _vocabulary(name)
         for batch in batches:
-            rows = [b"".join([token[i] for i in row.values.to_pylist()]) if row.is_valid else b"" for row in batch[ids]]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rows, pa.binary())], names=[*batch.schema.names, into])
+            for at in range(0, batch.num_rows, DECODED_ROWS):
+                part = batch.slice(at, DECODED_ROWS)
+                lists = part[ids].fill_null([])
+                data, ends = vocabulary.decode(lists.flatten().to_numpy(), np.diff(lists.offsets.to_numpy()))
+                rows = pa.Array.from_buffers(pa.large_binary(), len(part), [None, pa.py_buffer(ends), pa.py_buffer(data)])
+                yield pa.RecordBatch.from_arrays([*part.columns, rows.cast(pa.binary())], names=[*part.schema.names, into])
 
     return tokens.mapInArrow(run, schema)
 
