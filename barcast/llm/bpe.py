@@ -35,8 +35,8 @@ LATIN_SPLIT = re.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_²³¹¼½¾]+| ?[\d²³¹¼½¾]+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+"
 )
 NOT_LATIN = re.compile(r"[\x1c-\x1f\u0250-\u200f\u2070-\U0010ffff]")
-KEPT_PIECES = 300_000
-PART_BYTES = 12 << 20
+KEPT_PIECES = 200_000
+PART_BYTES = 6 << 20
 DECODED_ROWS = 2_000
 
 

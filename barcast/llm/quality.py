@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from barcast.llm.labels import labelled_sample
 from barcast.llm.words import find_words, parts, text_buffer
 
-EXAMPLES = 8_000
+EXAMPLES = 5_000
 STEPS = 150
 RATE = 0.1
 PENALTY = 1e-4

@@ -19,7 +19,7 @@ from barcast.llm.columns import free_name
 from barcast.llm.words import WHITE_SPACE, find_words, mix, rolling_hashes, text_buffer
 
 WINDOW = 35
-GROUP_BYTES = 8 << 20
+GROUP_BYTES = 4 << 20
 
 
 def remove_repeated_passages(

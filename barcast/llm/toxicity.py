@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from barcast.llm.labels import labelled_sample
 from barcast.llm.words import NON_LETTERS, find_words, parts, text_buffer
 
-EXAMPLES = 8_000
+EXAMPLES = 5_000
 TERMS = 400
 NEIGHBOURS = 15
 BLOCK = 64

@@ -17,8 +17,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE = 1 << 18
-PART_BYTES = 6 << 20
-PART_ROWS = 4096
+PART_BYTES = 3 << 20
+PART_ROWS = 2048
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 NON_LETTERS = bytes(b for b in range(0x80) if not chr(b).isalnum())
 
