@@ -142,7 +142,7 @@ def fit_quality(texts, good: np.ndarray, steps: int = STEPS) -> QualityModel:
     for step in range(1, steps + 1):
         chance, pairs = forward_backward(features @ weights, link, first)
         slope = np.concatenate([
-            features.T @ ((mark - chance) * weight) / len(size) - PENALTY * weights,
+            features.T @ ((mark - chance) * weight) / max(len(size), 1) - PENALTY * weights,
             ((seen - pairs) / max(len(mark), 1)).ravel() - 0.01 * link.ravel(),
         ])
         moved = 0.9 * moved + 0.1 * slope

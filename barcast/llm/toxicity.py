@@ -18,18 +18,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barcast.llm.labels import labelled_sample
-from barcast.llm.words import NON_LETTERS, find_words, parts, text_buffer
+from barcast.llm.words import NON_LETTERS, Words, find_words, parts, text_buffer
 
 EXAMPLES = 5_000
 TERMS = 400
 NEIGHBOURS = 15
+STEM_BYTES = 5
 BLOCK = 64
 
 
 def text_terms(texts: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(text number, term hash) of every word; words are letters and digits, A-Z lower-cased."""
+    """(text number, term hash) of every word and of longer words' beginnings.
+
+    Words are letters and digits, A-Z lower-cased; beginnings let rare forms of a word count.
+    """
     words = find_words(*text_buffer(texts), NON_LETTERS)
-    return words.text_of_word(), words.hashes(lower=True)
+    owner, long = words.text_of_word(), np.flatnonzero(words.ends - words.starts > STEM_BYTES)
+    starts = words.starts[long]
+    stems = Words(words.data, starts, starts + STEM_BYTES, words.first)
+    return np.concatenate([owner, owner[long]]), np.concatenate([words.hashes(lower=True), ~stems.hashes(lower=True)])
 
 
 def _vectors(owner, term, n, terms, idf):
