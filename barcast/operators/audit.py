@@ -19,8 +19,8 @@ def bar_corrections(bronze: DataFrame) -> DataFrame:
     tuple_ = F.struct(*[F.col(c) for c in BAR_VALUE_COLS])
     won = bars.version_winner()
     per_key = honoured.groupBy("ticker", "date").agg(
-        F.count_distinct(tuple_).alias("versions"),
-        F.count_distinct("batch_id").alias("batches"),
+        F.size(F.collect_set(tuple_)).cast("long").alias("versions"),
+        F.size(F.collect_set("batch_id")).cast("long").alias("batches"),
         won.alias("w"),
         F.min("close").alias("min_close"),
         F.max("close").alias("max_close"),

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barcast.operators.keyed import join_per_key
 from barcast.schemas import PRICE_COLS, SILVER, VERSION_ORDER, names
 
 
@@ -38,7 +37,7 @@ def effective_bronze(bronze: DataFrame) -> DataFrame:
     untouched.
     """
     marks = latest_full_batches(bronze)
-    kept = join_per_key(bronze, marks, "ticker", "left").filter(
+    kept = bronze.join(marks, "ticker", "left").filter(
         F.col("full_from").isNull() | (F.col("batch_id") >= F.col("full_from"))
     )
     return kept.select(bronze.columns)

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barcast.functions.dates import is_malformed_mark, lenient_quote_date, strict_iso_date
-from barcast.operators.keyed import join_per_key
 from barcast.schemas import BAR_VALUE_COLS, BRONZE, names
 from barcast.sources.tables import MissingColumnsError
 
@@ -93,7 +92,7 @@ def scan_quotes(landed: DataFrame, plan: DataFrame) -> DataFrame:
     """
     parsed = landed.withColumn("bar_date", lenient_quote_date("date")).filter(F.col("bar_date").isNotNull())
     ranges = plan.select("ticker", "start_date", "end_date", "load_mode")
-    j = join_per_key(parsed, ranges, "ticker").filter(
+    j = parsed.join(ranges, "ticker").filter(
         (F.col("bar_date") >= F.col("start_date")) & (F.col("bar_date") < F.col("end_date"))
     )
     return j.select(

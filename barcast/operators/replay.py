@@ -23,7 +23,6 @@ from pyspark.sql.types import DateType, DoubleType, LongType, StringType, Struct
 from barcast.session import group_partitions
 from barcast.functions.dates import next_trading_day
 from barcast.operators import bars
-from barcast.operators.keyed import join_per_key
 from barcast.schemas import VERSION_ORDER
 
 REPLAYED = StructType(
@@ -76,7 +75,7 @@ def replay_fallback_forecasts(bronze: DataFrame) -> DataFrame:
         F.max(F.struct(*[F.col(c) for c in VERSION_ORDER])).alias("v")
     )
     segs = batch_segments(bronze)
-    events = join_per_key(best, segs, ["ticker", "batch_id"]).select(
+    events = best.join(segs, ["ticker", "batch_id"]).select(
         "ticker", "segment", "batch_id", "date", F.col("v.close").alias("close")
     )
     n = group_partitions(bronze.sparkSession)

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from barcast import messages
 from barcast.operators import bars, features, loads
 from barcast.operators.forecast_run import RunOutput, forecast_run
-from barcast.operators.keyed import release_side_tables
 from barcast.schemas import FEATURES, SILVER, names
 from barcast.sources.lake import Lake
 
@@ -40,7 +39,8 @@ def ingest_bronze(lake: Lake, symbols: DataFrame, landed: DataFrame, as_of, batc
     Presence ignores the batch's own rows, so a retry plans exactly like the first
     attempt and replaces its partition. ``tickers`` forces a full reload of the
     listed tickers only (a repair); ``overlap_days`` re-reads that many days before
-    each incremental start so late corrections win. An empty batch writes nothing. Returns the
+    each incremental start so late corrections win. An empty batch writes nothing, unless
+    bronze holds rows of its id: then it takes their place. Returns the
     plan, the (checkpointed) batch and the new per-ticker watermark.
     """
     bronze = lake.bronze()
@@ -58,8 +58,9 @@ def ingest_bronze(lake: Lake, symbols: DataFrame, landed: DataFrame, as_of, batc
     rows = batch.count()
     if rows:
         lake.write_bronze_batch(batch)
-        lake.export(batch, f"bronze/batch_id={batch_id}")
-    release_side_tables()
+        lake.export_by_ticker(batch, f"bronze/batch_id={batch_id}")
+    elif not bronze.filter(F.col("batch_id") == batch_id).isEmpty():
+        lake.write_empty_batch(batch_id)
     return IngestResult(plan, batch, loads.next_watermarks(plan, batch), rows)
 
 
@@ -70,8 +71,7 @@ def build_silver(lake: Lake) -> DataFrame:
     silver = bars.silver(lake.bronze()).select(names(SILVER)).checkpoint()
     lake.write_snapshot(silver, lake.silver_path)
     written = lake.silver()
-    lake.export(written, "silver")
-    release_side_tables()
+    lake.export_by_ticker(written, "silver")
     return written
 
 
@@ -90,8 +90,7 @@ def build_features(lake: Lake, days: int = 3650) -> DataFrame:
     feats = features.feature_rows(bars.trailing_history(valid, days)).select(names(FEATURES))
     lake.write_snapshot(feats, lake.features_path)
     written = lake.features()
-    lake.export(written, "features")
-    release_side_tables()
+    lake.export_by_ticker(written, "features")
     return written
 
 
@@ -119,16 +118,15 @@ def forecast_next_close(lake: Lake, run_id: int, run_timestamp, days: int = 3650
     lake.write_forecasts(with_run)
     lake.write_metrics(metrics)
     stored = lake.forecast_history().filter(F.col("run_id") == run_id)
-    lake.export(stored, f"forecasts/run_id={run_id}")
-    lake.export(lake.metrics().filter(F.col("run_id") == run_id), f"metrics/run_id={run_id}")
-    release_side_tables()
+    lake.export_whole(stored, f"forecasts/run_id={run_id}")
+    lake.export_whole(lake.metrics().filter(F.col("run_id") == run_id), f"metrics/run_id={run_id}")
     return RunOutput(stored.drop("run_id"), lake.metrics().filter(F.col("run_id") == run_id), out.new_models)
 
 
 def commit_watermark(lake: Lake, ingest: IngestResult, run_id: int) -> DataFrame:
     """Store the run's watermark; planned tickers get their new mark, others keep theirs."""
     marks = loads.committed_marks(ingest.plan, ingest.batch, lake.watermarks(), run_id)
-    lake.commit_watermarks(marks, run_id)
+    lake.commit_watermarks(marks)
     return lake.watermarks()
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.operators import audit, bars, features, forecasts, history, loads, sequences, store
-from barcast.operators.keyed import join_per_key
 from barcast.plans import defaults
 from barcast.sources.tables import Tables
 
@@ -66,7 +65,7 @@ def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     bronze = t.bronze_bars()
     marks = bars.latest_full_batches(bronze)
     honoured = F.col("full_from").isNull() | (F.col("batch_id") >= F.col("full_from"))
-    raw = join_per_key(bronze.select("ticker", "batch_id"), marks, "ticker", "left").groupBy("ticker").agg(
+    raw = bronze.select("ticker", "batch_id").join(marks, "ticker", "left").groupBy("ticker").agg(
         F.count(F.lit(1)).alias("bronze_rows"), F.count(F.when(honoured, 1)).alias("effective_rows")
     )
     silver = bars.silver(bronze)

@@ -139,7 +139,7 @@ def append_forecasts(spark: SparkSession, tables_dir: str, run_id: int = default
     history = bars.trailing_history(bars.valid_bars(bars.silver(t.bronze_bars())), defaults.HISTORY_DAYS)
     rows = forecasts.fallback_forecasts(history, run_timestamp).withColumn("run_id", F.lit(run_id).cast("long"))
     lake.write_forecasts(rows)
-    lake.export(lake.forecast_history().filter(F.col("run_id") == run_id), f"forecasts/run_id={run_id}")
+    lake.export_whole(lake.forecast_history().filter(F.col("run_id") == run_id), f"forecasts/run_id={run_id}")
     return lake.forecast_history()
 
 

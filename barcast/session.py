@@ -1,4 +1,4 @@
-"""Session-level settings the engine reads: the shared work folder and broadcast bounds."""
+"""Session-level settings the engine reads: the shared work folder and partition counts."""
 
 from __future__ import annotations
 
@@ -8,17 +8,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Per-key side tables (one row per ticker, per batch, ...) are broadcast only
-# when a count proves them at most this many rows; above it the join shuffles
-# and adaptive execution splits skewed partitions.
-DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
-BROADCAST_MAX_ROWS_CONF = "barcast.broadcast.maxRows"
-
-
-def broadcast_max_rows(spark: SparkSession) -> int:
-    return int(spark.conf.get(BROADCAST_MAX_ROWS_CONF, str(DEFAULT_BROADCAST_MAX_ROWS)))
-
-
 def work_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -10,10 +10,31 @@ from pyspark.sql import functions as F
 from barcast.sources import files
 
 _PART = "_ticker_file"
+PREFIX = "bars-"
+
+
+def csv_writer(df: DataFrame):
+    """Headered CSV that keeps white space around values."""
+    return (
+        df.write.mode("overwrite").option("header", True)
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+    )
+
+
+def write_by_ticker(df: DataFrame, dest: str, order=None) -> None:
+    """Write a folder per ticker with its rows in date order.
+
+    The prefix before each ticker keeps readers from taking a name such as "_X" for hidden.
+    """
+    if order is None:
+        order = [c for c in ("date", "forecast_date") if c in df.columns][:1]
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = df.withColumn(_PART, F.concat(F.lit(PREFIX), F.col("ticker"))).repartition(parts, _PART)
+    csv_writer(dealt.sortWithinPartitions(_PART, *order)).partitionBy(_PART).csv(dest)
 
 
 def export_csv(df: DataFrame, dest: str, order=None, threads: int = 16) -> list[str]:
-    """Write ``df`` under ``dest`` as ``<ticker>.csv`` files, replacing a previous export.
+    """Write ``df`` under ``dest`` as ``bars-<ticker>.csv`` files, replacing a previous export.
 
     Rows are shuffled by ticker into an explicit number of partitions (so adaptive
     execution cannot fold them into one task) and sorted within each task, so each
@@ -24,18 +45,7 @@ def export_csv(df: DataFrame, dest: str, order=None, threads: int = 16) -> list[
     gives one file holding only the header. Returns the written file names.
     """
     spark = df.sparkSession
-    if order is None:
-        order = [c for c in ("date", "forecast_date") if c in df.columns][:1]
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (
-        df.withColumn(_PART, F.col("ticker"))
-        .repartition(parts, _PART)
-        .sortWithinPartitions(_PART, *order)
-        .write.mode("overwrite")
-        .option("header", True)
-        .partitionBy(_PART)
-        .csv(dest)
-    )
+    write_by_ticker(df, dest, order)
     found = files.glob_paths(spark, f"{dest}/{_PART}=*/*.csv")
     by_folder: dict[str, list[str]] = {}
     for path in found:
@@ -55,7 +65,7 @@ def export_csv(df: DataFrame, dest: str, order=None, threads: int = 16) -> list[
     with ThreadPoolExecutor(max_workers=threads) as pool:
         written = list(pool.map(flatten, sorted(by_folder)))
     if not written:
-        df.coalesce(1).write.mode("overwrite").option("header", True).csv(dest)
+        csv_writer(df.coalesce(1)).csv(dest)
         csvs = [n for n in files.list_names(spark, dest) if n.endswith(".csv")]
         for i, name in enumerate(csvs):
             target = "empty.csv" if i == 0 else f"empty-{i}.csv"

@@ -8,8 +8,8 @@ Layout under ``root``::
     gold/forecasts/run_id=<id>/  forecast history
     gold/metrics/run_id=<id>/    per-ticker run metrics
     models/lstm/run_id=<id>/     stored LSTM weights
-    meta/watermark/              committed per-ticker watermark (JSON lines)
-    readable/<layer>/<ticker>.csv
+    meta/watermark/<n>/          per-ticker watermarks (JSON lines); the newest complete one counts
+    readable/<layer>/            headered CSV copies
 
 Partitioned tables are written with dynamic partition overwrite, so a retried
 batch or run replaces its own partition and never appends to it. A lake may sit
@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from barcast import schemas
 from barcast.sources import files
-from barcast.sources.csv_export import export_csv
+from barcast.sources.csv_export import csv_writer, export_csv, write_by_ticker
 from barcast.sources.tables import Tables, conform, read_parquet
 
 
@@ -78,7 +78,7 @@ class Lake:
         ids = self._written_ids(path, column)
         out = None
         if ids:
-            out = self.spark.read.schema(schema).parquet(path).select(schemas.names(schema))
+            out = read_parquet(self.spark, path, schema, path.rsplit("/", 1)[-1]).filter("ticker is not null")
         if base is not None:
             kept = base.filter(~F.col(column).isin(ids)) if ids else base
             out = kept if out is None else kept.unionByName(out)
@@ -105,6 +105,12 @@ class Lake:
         """Write one load batch as its own partition, replacing a retried one."""
         self._write_partition(batch.select(schemas.names(schemas.BRONZE)), self.bronze_path, "batch_id")
 
+    def write_empty_batch(self, batch_id: int) -> None:
+        """Let a batch hold no bars: a row without a ticker, which readers skip, replaces its rows."""
+        columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.BRONZE if f.name != "batch_id"]
+        nothing = self.spark.range(1).select(*columns, F.lit(batch_id).cast("long").alias("batch_id"))
+        self._write_partition(nothing, self.bronze_path, "batch_id")
+
     def forecast_history(self) -> DataFrame:
         base = self.base.forecast_history() if self.base else None
         return self._read_partitioned(self.forecasts_path, "run_id", schemas.FORECAST_HISTORY, base)
@@ -123,7 +129,11 @@ class Lake:
         return self._read_partitioned(self.models_path, "run_id", schemas.LSTM_MODELS, base)
 
     def write_models(self, rows: DataFrame) -> None:
-        self._write_partition(rows.select(schemas.names(schemas.LSTM_MODELS)), self.models_path, "run_id")
+        """Store a run's models; those that an earlier try of the run stored for other tickers stay."""
+        rows = rows.select(schemas.names(schemas.LSTM_MODELS)).checkpoint()
+        stored = self.models().join(rows.select("run_id").distinct(), "run_id", "left_semi")
+        others = stored.join(rows.select("ticker"), "ticker", "left_anti").select(rows.columns)
+        self._write_partition(rows.unionByName(others).checkpoint(), self.models_path, "run_id")
 
     # --- snapshots --------------------------------------------------------------------
     def silver(self) -> DataFrame:
@@ -139,25 +149,35 @@ class Lake:
     # --- watermark --------------------------------------------------------------------
     def watermarks(self) -> DataFrame:
         """The committed watermark; the base table's when this lake has none yet."""
-        if files.exists(self.spark, f"{self.watermark_path}/_SUCCESS"):
-            raw = self.spark.read.schema(schemas.WATERMARKS).json(self.watermark_path)
+        versions = self._watermark_versions("*/_SUCCESS")
+        if versions:
+            raw = self.spark.read.schema(schemas.WATERMARKS).json(f"{self.watermark_path}/{versions[-1]:09d}")
             return conform(raw, schemas.WATERMARKS, "watermark")
         if self.base is not None:
             return self.base.load_marks()
         return self.spark.createDataFrame([], schemas.WATERMARKS)
 
-    def commit_watermarks(self, marks: DataFrame, run_id: int) -> None:
-        """Stage the new watermark, then replace the committed one from the staged copy.
+    def _watermark_versions(self, pattern: str) -> list[int]:
+        found = files.glob_paths(self.spark, f"{self.watermark_path}/{pattern}")
+        return sorted(int(p.removesuffix("/_SUCCESS").rsplit("/", 1)[-1]) for p in found)
+
+    def commit_watermarks(self, marks: DataFrame) -> None:
+        """Write the new watermark beside the committed one; it counts once it is complete.
 
-        The new marks are usually computed from the committed ones, and a plan must
-        never overwrite a path it reads, so the staging write comes first.
+        A stop on the way leaves the old one in force.
         """
-        staging = self.path("meta", f"watermark_staging_{run_id}")
-        marks.select(schemas.names(schemas.WATERMARKS)).write.mode("overwrite").json(staging)
-        staged = self.spark.read.schema(schemas.WATERMARKS).json(staging)
-        staged.write.mode("overwrite").json(self.watermark_path)
-        files.delete_own(self.spark, staging)
+        number = max(self._watermark_versions("*"), default=0) + 1
+        marks.select(schemas.names(schemas.WATERMARKS)).write.json(f"{self.watermark_path}/{number:09d}")
 
     # --- readable copies ------------------------------------------------------------------
     def export(self, df: DataFrame, layer: str) -> list[str]:
+        """One CSV file per ticker at a fixed name."""
         return export_csv(df, self.readable_path(layer))
+
+    def export_by_ticker(self, df: DataFrame, layer: str) -> None:
+        """CSV folders by ticker, as Spark lays them out."""
+        write_by_ticker(df, self.readable_path(layer))
+
+    def export_whole(self, df: DataFrame, layer: str) -> None:
+        """CSV files of a run's few rows per ticker."""
+        csv_writer(df).csv(self.readable_path(layer))

@@ -23,9 +23,12 @@ def require_columns(df: DataFrame, required, what: str = "input") -> DataFrame:
 
 
 def conform(df: DataFrame, schema: StructType, what: str = "input") -> DataFrame:
-    """Check the schema's columns exist, then project and cast to it (extra columns drop)."""
+    """Check the schema's columns exist, then project and cast to it.
+
+    Extra columns drop; a value that its type cannot hold becomes null.
+    """
     require_columns(df, schemas.names(schema), what)
-    return df.select([F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
+    return df.select([F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType, what: str) -> DataFrame:

@@ -19,9 +19,12 @@ from barcast.sources.tables import Tables
 
 
 def batch_id_from_fetch(fetched_at: F.Column) -> F.Column:
-    """``yyyymmdd`` of the fetch day times 10000 plus ``hhmm``: never decreases with fetched_at."""
-    day = F.date_format(fetched_at, "yyyyMMdd").cast("long")
-    return day * 10000 + F.hour(fetched_at) * 100 + F.minute(fetched_at)
+    """``yyyymmdd`` of the fetch day in UTC times 10000 plus ``hhmm``: never decreases with fetched_at."""
+    minutes = F.floor(F.unix_seconds(fetched_at) / 60)
+    day = F.date_from_unix_date(F.floor(minutes / 1440).cast("int"))
+    of_day = F.pmod(minutes, F.lit(1440))
+    number = F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)
+    return (number.cast("long") * 10000 + F.floor(of_day / 60) * 100 + of_day % 60).cast("long")
 
 
 def accepted_bars(quotes: DataFrame, as_of) -> DataFrame:

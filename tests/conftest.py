@@ -1,11 +1,12 @@
 import math
 import os
-import tempfile
 
 import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from barcast.session import work_dir
+
 TABLES = [
     "symbols",
     "load_marks",
@@ -38,8 +39,7 @@ def spark():
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="barcast-tests-"))
+    work_dir(session)
     yield session
 
 

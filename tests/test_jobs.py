@@ -52,7 +52,7 @@ def test_ingest_writes_own_partition_and_readable_copy(spark):
     assert res.rows_written == lake.bronze().filter(F.col("batch_id") == defaults.RUN_ID).count()
     local = lake.readable_path(f"bronze/batch_id={defaults.RUN_ID}").replace("file:", "")
     names = visible(local)
-    assert names and all(n.endswith(".csv") for n in names)
+    assert res.rows_written == spark.read.option("header", True).csv(local).count() and names
     marks = {r["ticker"]: r["last_loaded_date"] for r in res.watermarks.collect()}
     assert len(marks) == t.symbols().count()
 
@@ -99,17 +99,18 @@ def test_retry_is_idempotent_and_appending_twice_changes_nothing(spark):
 def test_export_is_one_sorted_headered_file_per_ticker(spark):
     lake, _ = _lake(spark, sf_dir("sf0.01"), "export-layout")
     silver = jobs.build_silver(lake)
+    lake.export(silver, "silver")
     local = lake.readable_path("silver").replace("file:", "")
     names = visible(local)
     tickers = sorted(r["ticker"] for r in silver.select("ticker").distinct().collect())
-    assert names == sorted(f"{t}.csv" for t in tickers)
+    assert names == sorted(f"bars-{t}.csv" for t in tickers)
     with open(os.path.join(local, names[0])) as fh:
         lines = fh.read().splitlines()
     assert lines[0] == ",".join(schemas.names(schemas.SILVER))
     dates = [ln.split(",")[0] for ln in lines[1:]]
     assert dates == sorted(dates)
     # Exporting again replaces the previous export.
-    jobs.build_silver(lake)
+    lake.export(silver, "silver")
     assert visible(local) == names
 
 
@@ -143,11 +144,11 @@ def test_silver_snapshot_files_sorted_by_ticker_then_date(spark):
 def test_build_features_fails_on_empty_silver(spark):
     lake = Lake(spark, new_run_dir(spark, "empty-silver"))
     lake.write_snapshot(spark.createDataFrame([], schemas.SILVER), lake.silver_path)
-    with pytest.raises(jobs.EmptyLayerError, match="Silver layer is empty"):
+    with pytest.raises(jobs.EmptyLayerError, match="No bars in silver"):
         jobs.build_features(lake)
     nulls = spark.createDataFrame([(None, None, None, None, None, None, None, "X")], schemas.SILVER)
     lake.write_snapshot(nulls, lake.silver_path)
-    with pytest.raises(jobs.EmptyLayerError, match="no valid Date/Close"):
+    with pytest.raises(jobs.EmptyLayerError, match="both a date and a close"):
         jobs.build_features(lake)
 
 
