@@ -6,6 +6,9 @@ empty bronze discards it, which forces a full reload of the trailing window.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -211,4 +214,33 @@ def project_bars(df: DataFrame, ticker: str | None = None) -> DataFrame:
     if missing:
         raise MissingColumnsError(f"Missing required columns in quotes: {missing}")
     types = {"date": "string", "volume": "bigint", "ticker": "string"}
-    return df.select([F.col(c).cast(types.get(c, "double")).alias(c) for c in CANONICAL_QUOTE_COLS])
+    text = {c for c, kind in df.dtypes if kind == "string"}
+    values = {c: number_of_text(c) if c in text and c not in ("date", "ticker") else F.col(c) for c in CANONICAL_QUOTE_COLS}
+    return df.select([values[c].cast(types.get(c, "double")).alias(c) for c in CANONICAL_QUOTE_COLS])
+
+
+def number_of_text(column: str) -> F.Column:
+    """The number a text holds; null for any other text, 'NaN' included."""
+    plain = F.col(column).rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$")
+    return F.when(plain, F.col(column).try_cast("double"))
+
+
+def quote_problems(landed: DataFrame, symbols: DataFrame, as_of) -> DataFrame:
+    """Every landed row with ``reason``: the first problem that makes it unusable, or null.
+
+    Problems are an unknown ticker, a date that is no date or lies after ``as_of``, a missing
+    close, and prices out of order; a missing or NaN price is left out of the comparisons.
+    """
+    known = symbols.select(F.col("ticker").alias("known_ticker")).distinct()
+    day = lenient_quote_date("date")
+    open_, high, low, close = (F.when(~F.isnan(c), F.col(c)) for c in ("open", "high", "low", "close"))
+    disorder = [high < open_, high < low, high < close, low > open_, low > close]
+    reason = (
+        F.when(F.col("known_ticker").isNull(), "unknown_ticker")
+        .when(day.isNull(), "bad_date")
+        .when(day > F.lit(as_of).cast("date"), "future_date")
+        .when(close.isNull(), "no_close")
+        .when(reduce(or_, [F.coalesce(d, F.lit(False)) for d in disorder]), "price_order")
+    )
+    rows = landed.join(known, landed["ticker"] == known["known_ticker"], "left")
+    return rows.select(*[landed[c] for c in landed.columns], reason.alias("reason"))

@@ -9,6 +9,7 @@ simply be run again with the same parameters.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,6 +65,26 @@ def ingest_bronze(lake: Lake, symbols: DataFrame, landed: DataFrame, as_of, batc
     return IngestResult(plan, batch, loads.next_watermarks(plan, batch), rows)
 
 
+def ingest_provider_files(lake: Lake, symbols: DataFrame, quotes: list[DataFrame], as_of, batch_id: int) -> IngestResult:
+    """Load provider files with their own headers and text values, one frame per kind of file.
+
+    Headers are mapped and numbers read before anything is written, so a missing column
+    fails first. Afterwards the readable copy of bronze is renewed, older batches included.
+    """
+    bars_ = reduce(DataFrame.unionByName, [loads.normalize_columns(q) for q in quotes])
+    result = ingest_bronze(lake, symbols, bars_.withColumn("fetched_at", F.lit(None).cast("timestamp")), as_of, batch_id)
+    lake.export_whole(lake.bronze(), "bronze")
+    return result
+
+
+def quarantine_quotes(lake: Lake, symbols: DataFrame, landed: DataFrame, as_of) -> DataFrame:
+    """Write landed rows with a problem, and those without one, as two tables; returns the former."""
+    judged = loads.quote_problems(landed, symbols, as_of).checkpoint()
+    judged.filter("reason is null").drop("reason").write.mode("overwrite").parquet(lake.path("landed", "accepted"))
+    judged.filter("reason is not null").write.mode("overwrite").parquet(lake.path("landed", "quarantine"))
+    return lake.spark.read.schema(judged.schema).parquet(lake.path("landed", "quarantine"))
+
+
 def build_silver(lake: Lake) -> DataFrame:
     """Rebuild silver from all of bronze and replace the snapshot; returns it read back."""
     # The ordered write samples its input before writing it; the checkpoint keeps

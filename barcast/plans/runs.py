@@ -57,6 +57,12 @@ def full_reload_tickers(spark: SparkSession, tables_dir: str, as_of=defaults.AS_
     return lake.bronze()
 
 
+def quarantine_quotes(spark: SparkSession, tables_dir: str, as_of=defaults.AS_OF) -> DataFrame:
+    """Landed quotes that a load could not use or should not trust, with the reason."""
+    lake, t = open_lake(spark, tables_dir, "quarantine")
+    return jobs.quarantine_quotes(lake, t.symbols(), t.landed_quotes(), as_of)
+
+
 # --- layers ----------------------------------------------------------------------------
 
 
@@ -76,7 +82,7 @@ def build_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_layer_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver exported as one headered CSV per ticker, read back from the files."""
     lake, _ = open_lake(spark, tables_dir, "export")
-    jobs.build_silver(lake)
+    lake.export(jobs.build_silver(lake), "silver")
     return spark.read.schema(schemas.SILVER).option("header", True).csv(lake.readable_path("silver"))
 
 

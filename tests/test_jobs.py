@@ -75,7 +75,7 @@ def test_malformed_watermark_fails_and_writes_nothing(spark):
     ticker = t.bronze_bars().select("ticker").first()["ticker"]
     # A made-up malformed mark for a ticker that has bronze rows.
     bad = spark.createDataFrame([(ticker, "05/01/2024", 1)], schemas.LOAD_MARKS)
-    lake.commit_watermarks(bad, 1)
+    lake.commit_watermarks(bad)
     with pytest.raises(Exception, match="Malformed watermark"):
         jobs.ingest_bronze(lake, t.symbols(), t.landed_quotes(), defaults.AS_OF, defaults.RUN_ID)
     assert lake.bronze_batches() == []

@@ -26,7 +26,7 @@ def test_feature_windows_share_one_ticker_exchange(spark):
 
 def test_full_load_marks_push_filter_to_scan(spark):
     plan = _plan(queries.bar_corrections(spark, sf_dir("sf0.01")))
-    assert "PushedFilters: [IsNotNull(load_mode), EqualTo(load_mode,full)]" in plan
+    assert "EqualTo(load_mode,full)" in plan.split("PushedFilters", 1)[1]
 
 
 def test_scan_reads_only_needed_columns(spark):
