@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barcast import messages
-from barcast.operators import bars, features, loads
+from barcast.operators import bars, features, incremental, loads
 from barcast.operators.forecast_run import RunOutput, forecast_run
 from barcast.schemas import FEATURES, SILVER, names
 from barcast.sources.lake import Lake
@@ -115,6 +115,27 @@ def build_features(lake: Lake, days: int = 3650) -> DataFrame:
     return written
 
 
+def update_features(lake: Lake, through: int | None = None, days: int = 3650) -> DataFrame:
+    """Bring the incrementally kept feature table up to load batch ``through`` (default: the newest).
+
+    Only bronze of batches after the last update is read; batch ids rise with every load.
+    The first update builds the table. Each update is a version of its own, so a stop on
+    the way leaves the last complete one in force. Returns the stored table.
+    """
+    built = lake.built_batches()
+    new = lake.bronze()
+    if built:
+        new = new.filter(F.col("batch_id") > built[-1])
+    if through is None:
+        through = new.agg(F.max("batch_id")).first()[0]
+    if through is not None and (not built or through > built[-1]):
+        silver, feats = lake.built_layers()
+        merged = incremental.merge_batches(silver, new.filter(F.col("batch_id") <= through)).checkpoint()
+        lake.write_built(through, incremental.merged_silver(silver, merged),
+                         incremental.merged_features(feats, merged, days))
+    return lake.built_layers()[1]
+
+
 def forecast_next_close(lake: Lake, run_id: int, run_timestamp, days: int = 3650, seed: int = 0,
                         retrain: bool = False, horizon: str = "trading") -> RunOutput:
     """Forecast every ticker from the silver and feature snapshots and record the run.

@@ -88,30 +88,10 @@ def export_layer_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def incremental_features(spark: SparkSession, tables_dir: str,
                          last_batch: int = defaults.LAST_BUILT_BATCH) -> DataFrame:
-    """Gold features built up to ``last_batch``, then brought up to date from later batches.
-
-    Only tickers with newer bronze rows are recomputed - all of their rows, since a
-    full reload or a late bar can change any of them - and the rest keep their
-    stored features. The result equals a full rebuild.
-    """
-    lake, t = open_lake(spark, tables_dir, "incremental")
-    bronze = t.bronze_bars()
-    earlier = bronze.filter(F.col("batch_id") <= last_batch)
-    first = features.feature_rows(
-        bars.trailing_history(bars.valid_bars(bars.silver(earlier)), defaults.HISTORY_DAYS)
-    )
-    lake.write_snapshot(first, lake.features_path)
-    return update_features(lake.features(), bronze, last_batch)
-
-
-def update_features(stored: DataFrame, bronze: DataFrame, last_batch: int,
-                    days: int = defaults.HISTORY_DAYS) -> DataFrame:
-    """Bring a feature table built through ``last_batch`` up to date with later batches."""
-    touched = bronze.filter(F.col("batch_id") > last_batch).select("ticker").distinct()
-    kept = stored.join(touched, "ticker", "left_anti")
-    redo = bronze.join(touched, "ticker", "left_semi")
-    fresh = features.feature_rows(bars.trailing_history(bars.valid_bars(bars.silver(redo)), days))
-    return kept.unionByName(fresh).select(schemas.FEATURE_COLS)
+    """Gold features built through ``last_batch``, then brought up to date from later batches alone."""
+    lake, _ = open_lake(spark, tables_dir, "incremental")
+    jobs.update_features(lake, through=last_batch)
+    return jobs.update_features(lake)
 
 
 # --- forecasting -----------------------------------------------------------------------------
@@ -179,14 +159,16 @@ def resume_daily_refresh(spark: SparkSession, tables_dir: str, as_of=defaults.AS
 # --- models ----------------------------------------------------------------------------------
 
 
-def _history_and_features(t: Tables):
+def _history_and_features(t: Tables, tickers: DataFrame | None = None):
     """Trailing history and feature rows, each checkpointed once to the shared work folder.
 
     Model queries derive ranges, sequences, counts and dates from both; the
     checkpoints cut the lineage so silver and the windows run once.
     """
-    history = bars.trailing_history(bars.valid_bars(bars.silver(t.bronze_bars())), defaults.HISTORY_DAYS)
-    history = history.checkpoint()
+    bronze = t.bronze_bars()
+    if tickers is not None:
+        bronze = bronze.join(tickers, "ticker", "left_semi")
+    history = bars.trailing_history(bars.valid_bars(bars.silver(bronze)), defaults.HISTORY_DAYS).checkpoint()
     return history, features.feature_rows(history).checkpoint()
 
 
@@ -226,9 +208,9 @@ def train_lstm(spark: SparkSession, tables_dir: str, run_id: int = defaults.RUN_
 def lstm_next_close(spark: SparkSession, tables_dir: str, run_id: int = defaults.RUN_ID) -> DataFrame:
     """Each eligible ticker's one-step LSTM forecast, reusing or training its model."""
     t = Tables(spark, tables_dir)
-    _, feats = _history_and_features(t)
+    history, feats = _history_and_features(t)
     preds, _ = lstm_predictions(feats, t.lstm_models(), run_id)
-    last = feats.groupBy("ticker").agg(F.max("date").alias("last_date"))
+    last = history.groupBy("ticker").agg(F.max("date").alias("last_date"))
     return preds.join(last, "ticker").select(
         "ticker", next_trading_day("last_date").alias("forecast_date"), "lstm_forecast",
         F.col("lstm_fail").alias("error"),
@@ -236,25 +218,26 @@ def lstm_next_close(spark: SparkSession, tables_dir: str, run_id: int = defaults
 
 
 def stored_model_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Next-close prediction of every reusable stored model, in current price units."""
+    """Next-close prediction of every reusable stored model, in current price units.
+
+    Silver and features are built only for the tickers that have such a model.
+    """
     t = Tables(spark, tables_dir)
-    history, feats = _history_and_features(t)
+    usable = store.latest_stored_models(t.lstm_models(), with_weights=True).filter(F.col("usable"))
+    history, feats = _history_and_features(t, usable.select("ticker"))
     ranges = sequences.minmax_ranges(feats)
-    scaled = sequences.scaled_closes(feats, ranges)
-    newest = store.latest_stored_models(t.lstm_models(), with_weights=True)
-    counts = ranges.select("ticker", "feature_rows")
-    reuse = store.model_reuse_plan(counts, newest).filter(F.col("action") == "reuse")
+    long_enough = ranges.filter(F.col("feature_rows") > forecasts.LSTM_MIN_FEATURE_ROWS)
     inputs = (
-        reuse.join(newest.select("ticker", "weights"), "ticker")
-        .join(sequences.last_sequences(scaled), "ticker")
-        .join(ranges.select("ticker", F.col("train_min").alias("lo"), F.col("train_max").alias("hi")), "ticker")
-    )
-    preds = predict_lstm(inputs)
-    last = history.groupBy("ticker").agg(F.max("date").alias("max_date")).select(
-        "ticker", next_trading_day("max_date").alias("forecast_date")
+        usable.select("ticker", "weights")
+        .join(long_enough.select("ticker", F.col("train_min").alias("lo"), F.col("train_max").alias("hi")), "ticker")
+        .join(sequences.last_sequences(sequences.scaled_closes(feats, ranges)), "ticker")
     )
-    return inputs.select("ticker", "model_run_id").join(preds, "ticker").join(last, "ticker").select(
-        "ticker", "forecast_date", "model_run_id", "lstm_forecast"
+    last = history.groupBy("ticker").agg(F.max("date").alias("max_date"))
+    return (
+        predict_lstm(inputs)
+        .join(usable.select("ticker", F.col("run_id").alias("model_run_id")), "ticker")
+        .join(last, "ticker")
+        .select("ticker", next_trading_day("max_date").alias("forecast_date"), "model_run_id", "lstm_forecast")
     )
 
 

@@ -5,6 +5,7 @@ Layout under ``root``::
     bronze/batch_id=<id>/        every bar each load batch wrote
     silver/                      snapshot, one bar per ticker and day
     gold/features/               snapshot of the feature table
+    built/<batch id>/            silver and features as updated through that batch; the newest complete one counts
     gold/forecasts/run_id=<id>/  forecast history
     gold/metrics/run_id=<id>/    per-ticker run metrics
     models/lstm/run_id=<id>/     stored LSTM weights
@@ -21,13 +22,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from barcast import schemas
 from barcast.sources import files
 from barcast.sources.csv_export import csv_writer, export_csv, write_by_ticker
 from barcast.sources.tables import Tables, conform, read_parquet
 
+SILVER_WITH_BATCH = StructType([*schemas.SILVER.fields, StructField("batch_id", LongType())])
+
 
 class Lake:
     def __init__(self, spark: SparkSession, root: str, base: Tables | None = None):
@@ -146,6 +149,25 @@ class Lake:
         """Replace a snapshot in full, even with zero rows; files sorted by ticker then date."""
         df.orderBy(*sort_cols).write.mode("overwrite").parquet(path)
 
+    # --- incrementally kept layers ------------------------------------------------------
+    def built_batches(self) -> list[int]:
+        """Batches through which silver and features were updated, complete versions only."""
+        found = files.glob_paths(self.spark, self.path("built", "*", "features", "_SUCCESS"))
+        return sorted(int(p.rsplit("/", 3)[-3]) for p in found)
+
+    def built_layers(self) -> tuple[DataFrame, DataFrame]:
+        """Silver (with ``batch_id``) and features as of the last update; empty before the first."""
+        layers, built = {"silver": SILVER_WITH_BATCH, "features": schemas.FEATURES}, self.built_batches()
+        if not built:
+            return tuple(self.spark.createDataFrame([], schema) for schema in layers.values())
+        return tuple(self.spark.read.schema(schema).parquet(self.path("built", str(built[-1]), name))
+                     for name, schema in layers.items())
+
+    def write_built(self, batch_id: int, silver: DataFrame, features: DataFrame) -> None:
+        """Write both layers of an update; it counts once the features are complete."""
+        silver.write.mode("overwrite").parquet(self.path("built", str(batch_id), "silver"))
+        features.write.mode("overwrite").parquet(self.path("built", str(batch_id), "features"))
+
     # --- watermark --------------------------------------------------------------------
     def watermarks(self) -> DataFrame:
         """The committed watermark; the base table's when this lake has none yet."""
