@@ -73,6 +73,24 @@ def test_near_duplicates_are_grouped_and_one_stays(docs, texts):
     assert sorted(r.doc_id for r in kept.collect()) == [i for i in range(len(texts)) if i not in (3, 6, 7)]
 
 
+def test_most_near_copies_are_found_in_a_crowd_of_similar_texts(spark):
+    rng = random.Random(3)
+
+    def words(n):
+        return [f"w{rng.randrange(10**6)}" for _ in range(n)]
+
+    form, rows = words(350), []
+    for i in range(600):  # made-up forms, 0.78 alike; every tenth has a copy that is 0.83 alike
+        own = words(50)
+        rows.append((2 * i, " ".join(form + own)))
+        if i % 10 == 0:
+            rows.append((2 * i + 1, " ".join(form + own[:12] + words(38))))
+    group = dict(neardup.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), ["doc_id"]).collect())
+    copies = [i for i in group if i % 2]
+    assert np.mean([group[i] == group[i - 1] for i in copies]) >= 0.9  # some signatures show no difference from the crowd
+    assert len({group[i] for i in group if i % 2 == 0}) == 600
+
+
 def test_dart_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(3)
     for share, weight in itertools.product((0.3, 0.8), (1.0, 2.5)):
