@@ -87,20 +87,22 @@ def _overlaps(words: DataFrame, items: DataFrame, masks, min_words: int, similar
         .join(F.broadcast(items), "item")
         .select("key", "item", "place", "item_words", "at", "words")
     )
-    # Agreement word by word, in line with the hit; the stretch with most agreement over the asked share is kept.
+    # Agreement word by word, in line with the hit; of the stretches with the asked share, the one with most equal words is kept.
     return (
         hits.select("key", "item", (F.col("at") - F.col("place")).alias("shift"), "item_words", "words")
         .select(
-            "key", "item", "shift", F.size("item_words").alias("size"), F.when(F.get("words", F.lit(0)) == "", 1).otherwise(0).alias("lead"),
-            F.expr("transform(item_words, (w, i) -> case when shift + i >= 0 and get(words, shift + i) = w then 1 else 0 end)").alias("equal"),
+            "key", "item", "shift", F.least(F.lit(min_words), F.size("item_words")).alias("least"),
+            F.when(F.get("words", F.lit(0)) == "", 1).otherwise(0).alias("lead"),
+            F.expr("filter(transform(item_words, (w, i) -> if(shift + i >= 0 and get(words, shift + i) = w, i, null)), i -> i is not null)").alias("same"),
         )
+        .where(F.size("same") >= F.col("least"))
         .distinct()
         .withColumn("share", F.lit(float(similarity)))
-        .select("key", "item", "shift", "lead", "size", F.expr(_LARGEST).alias("run"))
-        .where((F.col("run.equal") >= F.least(F.lit(min_words), F.col("size"))))
+        .select("key", "item", "shift", "lead", "least", F.explode(F.array(F.expr(_LARGEST))).alias("run"))
+        .where(F.col("run.equal") >= F.col("least"))
         .select(
-            "key", "item", (F.col("shift") + F.col("run.start") - F.col("lead")).alias("first_word"),
-            F.col("run.length").alias("n_words"), F.col("run.equal").alias("n_equal"))
+            "key", "item", (F.col("shift") - F.col("run.early") - F.col("lead")).alias("first_word"),
+            (-F.col("run.less")).alias("n_words"), F.col("run.equal").alias("n_equal"))
     )
 
 
@@ -117,18 +119,17 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text",
     return marked.join(leaks, content, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
-# The stretch with the largest sum of (1 - share) per equal and -share per other word: extending it
-# further would bring in more differing words than the share allows.
+# From the a-th equal word, at place p, to the b-th, at q, the share is reached if a - share * p is at most
+# b + 1 - share * (q + 1). In the order of these values, the first beginning seen so far is the best for an end.
 _LARGEST = """
-aggregate(equal,
-  named_struct('i', 0, 'sum', 0D, 'from', 0, 'hit', 0, 'best', 0D, 'start', 0, 'length', 0, 'equal', 0),
-  (s, e) -> named_struct(
-    'i', s.i + 1,
-    'sum', if(s.sum + e - share < 0, 0D, s.sum + e - share),
-    'from', if(s.sum + e - share < 0, s.i + 1, s.from),
-    'hit', if(s.sum + e - share < 0, 0, s.hit + e),
-    'best', if(e = 1 and s.sum + e - share > s.best, s.sum + e - share, s.best),
-    'start', if(e = 1 and s.sum + e - share > s.best, s.from, s.start),
-    'length', if(e = 1 and s.sum + e - share > s.best, s.i + 1 - s.from, s.length),
-    'equal', if(e = 1 and s.sum + e - share > s.best, s.hit + e, s.equal)))
+aggregate(
+  sort_array(concat(
+    transform(same, (p, i) -> named_struct('level', round(i - share * p, 6), 'end', 0, 'word', named_struct('i', i, 'p', p))),
+    transform(same, (p, i) -> named_struct('level', round(i + 1 - share * (p + 1), 6), 'end', 1, 'word', named_struct('i', i, 'p', p))))),
+  named_struct('from', named_struct('i', 2147483647, 'p', 0), 'best', named_struct('equal', 0, 'less', 0, 'early', 0)),
+  (s, x) -> named_struct(
+    'from', if(x.end = 0, least(s.from, x.word), s.from),
+    'best', if(x.end = 0, s.best, greatest(s.best, named_struct(
+      'equal', x.word.i - s.from.i + 1, 'less', s.from.p - x.word.p - 1, 'early', -s.from.p)))),
+  s -> s.best)
 """

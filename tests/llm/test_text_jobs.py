@@ -150,11 +150,27 @@ def test_benchmark_passages_with_replaced_words(spark, docs):
             (103, "a tiny item"), (104, "a Word"), (105, " ".join(reversed(item)))]
     more = docs.select("doc_id", "text").union(spark.createDataFrame(rows, "doc_id long, text string"))
     got = {(r.doc_id, r.item_id): (r.first_word, r.n_equal) for r in contamination.find_benchmark_overlaps(more, benchmark).collect()}
-    assert got == {(100, 1): (2, 30), (101, 1): (3, 24), (103, 4): (1, 2), (104, 5): (1, 1)}
+    assert got == {(100, 1): (2, 30), (101, 1): (3, 25), (103, 4): (1, 2), (104, 5): (1, 1)}
     left = contamination.drop_contaminated(more, benchmark)
     assert left.count() == more.count() - 4 and left.columns == more.columns
 
 
+def test_short_benchmark_passages_with_replaced_words_match_brute_force(spark):
+    rng = random.Random(4)
+    items, rows, want = [], [], {}
+    for size, replaced in ((15, (7, 11)), (15, (3, 7, 11)), (20, (6, 13)), (20, (5, 10, 15)), (50, range(4, 50, 5)), (40, range(12, 30))):
+        item = [f"w{rng.randrange(10**6)}" for _ in range(size)]
+        same = [i not in replaced for i in range(size)]
+        ways = [(sum(same[a:b]), a - b, -a) for a in range(size) for b in range(a + 1, size + 1) if sum(same[a:b]) >= 0.8 * (b - a)]
+        equal, less, early = max(ways)
+        want[len(items)] = (2 - early, -less, equal)
+        rows.append((len(items), "in front " + " ".join(w if s else "other" for w, s in zip(item, same)) + " behind"))
+        items.append((len(items), " ".join(item)))
+    docs, benchmark = (spark.createDataFrame(x, f"{k} long, text string") for x, k in ((rows, "doc_id"), (items, "item_id")))
+    got = contamination.find_benchmark_overlaps(docs, benchmark).collect()
+    assert {r.doc_id: (r.first_word, r.n_words, r.n_equal) for r in got} == want and all(r.doc_id == r.item_id for r in got)
+
+
 def test_nearest_vectors_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(topk, "QUERY_CELL", 5)
     monkeypatch.setattr(topk, "VECTOR_CELL", 11)
