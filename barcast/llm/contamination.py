@@ -29,7 +29,9 @@ def find_benchmark_overlaps(
     """Documents that share a passage with a benchmark item.
 
     An overlap counts when, in line with each other, a stretch of both texts agrees in
-    ``min_words`` words (all words of a shorter item) and in a share of ``similarity``.
+    ``min_words`` words and in a share of ``similarity``. A shorter item must agree in all
+    words and counts only in documents with fewer than ``min_words`` words besides it: in a
+    longer text, words like "yes" are no sign of the benchmark.
     Returns ``key``, ``item``, first_word (of the document, from 0), n_words and n_equal of
     the item's largest overlap. Clean documents, null and empty texts have no row; rows with
     the same key give one row per item. Items with fewer words than a mask are looked up
@@ -85,6 +87,7 @@ def _overlaps(words: DataFrame, items: DataFrame, masks, min_words: int, similar
         .select("key", "words", "at", F.explode(F.array_append(_seeds("words", "at", masks), F.col("pair"))).alias("seed"))
         .join(F.broadcast(seeds.union(whole)), "seed")
         .join(F.broadcast(items), "item")
+        .where((F.size("item_words") >= min_words) | (F.size(F.array_remove("words", "")) < F.size("item_words") + min_words))
         .select("key", "item", "place", "item_words", "at", "words")
     )
     # Agreement word by word, in line with the hit; of the stretches with the asked share, the one with most equal words is kept.

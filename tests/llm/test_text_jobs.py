@@ -155,6 +155,15 @@ def test_benchmark_passages_with_replaced_words(spark, docs):
     assert left.count() == more.count() - 4 and left.columns == more.columns
 
 
+def test_tiny_benchmark_items_do_not_mark_long_documents(spark):
+    benchmark = spark.createDataFrame([(1, "Yes"), (2, "the red house")], "item_id long, text string")
+    rows = [(1, "Yes, it is."), (2, "yes"), (3, "He said yes and went on to the red house, where all of them had been waiting."), (4, "It is the red house!")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = contamination.find_benchmark_overlaps(docs, benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == {(1, 1), (2, 1), (4, 2)}
+    assert [r.doc_id for r in contamination.drop_contaminated(docs, benchmark).collect()] == [3]
+
+
 def test_short_benchmark_passages_with_replaced_words_match_brute_force(spark):
     rng = random.Random(4)
     items, rows, want = [], [], {}
