@@ -73,7 +73,7 @@ def test_near_duplicates_are_grouped_and_one_stays(docs, texts):
     assert sorted(r.doc_id for r in kept.collect()) == [i for i in range(len(texts)) if i not in (3, 6, 7)]
 
 
-def test_most_near_copies_are_found_in_a_crowd_of_similar_texts(spark):
+def test_all_near_copies_are_found_in_a_crowd_of_similar_texts(spark):
     rng = random.Random(3)
 
     def words(n):
@@ -87,7 +87,7 @@ def test_most_near_copies_are_found_in_a_crowd_of_similar_texts(spark):
             rows.append((2 * i + 1, " ".join(form + own[:12] + words(38))))
     group = dict(neardup.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), ["doc_id"]).collect())
     copies = [i for i in group if i % 2]
-    assert np.mean([group[i] == group[i - 1] for i in copies]) >= 0.9  # some signatures show no difference from the crowd
+    assert [i for i in copies if group[i] != group[i - 1]] == []
     assert len({group[i] for i in group if i % 2 == 0}) == 600
 
 
