@@ -31,6 +31,9 @@ PART_TURNS = 256
 OPENS = np.log([0.15, 0.82, 0.03])
 FOLLOWS = np.log([[0.02, 0.93, 0.05], [0.01, 0.09, 0.90], [0.01, 0.93, 0.06]])
 STAYS = np.log([[0.98, 0.01, 0.01], [0.005, 0.985, 0.01], [0.005, 0.01, 0.985]])
+# Who begins a part of a conversation, after each role and, last, after nobody.
+BEGINS = np.vstack([FOLLOWS, OPENS])
+NOBODY = len(ROLES)
 # How often a line of each role shows a feature.
 FEATURES = [
     (re.compile(r"\?\s*$"), (0.02, 0.35, 0.10)),
@@ -48,8 +51,21 @@ def role_number(name: str | None) -> int | None:
     return NAMES.get(re.sub(r"[^a-z]", "", name.lower())) if name else None
 
 
-def recover_roles(turns: list[tuple[str | None, str]]) -> list[tuple[int, str]]:
-    """(role number, line without its marker) of all lines of a conversation's turns."""
+def best_path(first: np.ndarray, links: list[np.ndarray], last: int | None = None) -> list[int]:
+    """The Viterbi path from the scores of the first step and of every way to the next; it ends in ``last`` if given."""
+    best, back = first, []
+    for link in links:
+        ways = best[:, None] + link
+        back.append(ways.argmax(0))
+        best = ways.max(0)
+    path = [int(best.argmax()) if last is None else last]
+    for step in reversed(back):
+        path.append(int(step[path[-1]]))
+    return path[::-1]
+
+
+def read_lines(turns: list[tuple[str | None, str]]) -> tuple[list[str], np.ndarray, list[np.ndarray]]:
+    """Lines without their markers, the first one's score in each role, and the scores of every way to the next."""
     lines, scores, moves = [], [], []
     for name, text in turns:
         noted = role_number(name)
@@ -65,27 +81,37 @@ def recover_roles(turns: list[tuple[str | None, str]]) -> list[tuple[int, str]]:
             lines.append(line)
             scores.append(score)
             moves.append(FOLLOWS if n == 0 or found else STAYS)
-    if not lines:
-        return []
-    best, back = OPENS + scores[0], []
-    for score, move in zip(scores[1:], moves[1:]):
-        ways = best[:, None] + move
-        back.append(ways.argmax(0))
-        best = ways.max(0) + score
-    path = [int(best.argmax())]
-    for step in reversed(back):
-        path.append(int(step[path[-1]]))
-    return list(zip(reversed(path), lines))
+    return lines, scores[0] if scores else np.zeros(len(ROLES)), [m + s for m, s in zip(moves[1:], scores[1:])]
+
 
+def recover_roles(turns: list[tuple[str | None, str]], before: int = NOBODY, last: int | None = None) -> list[tuple[int, str]]:
+    """(role number, line without its marker) of all lines of the turns.
 
-def render(turns: list[tuple[str | None, str]], template: str = TURN) -> tuple[list[str], str]:
+    For a part of a conversation, ``before`` is the role in front of it and ``last`` its last line's.
+    """
+    lines, first, links = read_lines(turns)
+    return list(zip(best_path(BEGINS[before] + first, links, last), lines)) if lines else []
+
+
+def part_scores(turns: list[tuple[str | None, str]]) -> np.ndarray:
+    """Score of the best path through a part, for every role before it (or nobody) and every last one."""
+    _, first, links = read_lines(turns)
+    best = BEGINS + first
+    for link in links:
+        best = (best[:, :, None] + link).max(1)
+    return best
+
+
+def render(
+    turns: list[tuple[str | None, str]], template: str = TURN, before: int = NOBODY, last: int | None = None,
+) -> tuple[list[str], str]:
     """Roles of the turns in order, and their text in the template.
 
     Control signs of the template in the text are taken apart, so no text can pose as a turn.
     """
     roles: list[int] = []
     texts: list[list[str]] = []
-    for role, line in recover_roles(turns):
+    for role, line in recover_roles(turns, before, last):
         if not roles or roles[-1] != role:
             roles.append(role)
             texts.append([])
@@ -102,7 +128,8 @@ def format_conversations(
     """One canonical text per conversation: ``key``, part, n_turns, roles, text.
 
     A conversation is cut where the turn number passes a multiple of ``part_turns``, so long
-    ones become several parts of bounded size. Turns go by number, those without one last;
+    ones become several parts of bounded size. Roles are those of the uncut conversation: the
+    parts' scores are chained first, which tells the roles at every cut. Turns go by number, those without one last;
     repeated rows count once; null texts are empty and empty turns are left out. A
     conversation without any text keeps a row with an empty one.
     """
@@ -111,14 +138,32 @@ def format_conversations(
         F.col(f"`{role}`").alias("role"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"),
     ).withColumn("part", F.floor(F.coalesce("turn", F.lit(0)) / part_turns).cast("long"))
 
-    def run(turns: pa.Table) -> pa.Table:
+    def in_order(turns: pa.Table) -> list[tuple[str, str]]:
         rows = {(r["turn"] is None, r["turn"] or 0, r["role"] or "", r["text"]) for r in turns.select(["turn", "role", "text"]).to_pylist()}
-        roles, body = render([(r[2], r[3]) for r in sorted(rows)])
+        return [(r[2], r[3]) for r in sorted(rows)]
+
+    def score(turns: pa.Table) -> pa.Table:
+        scores = pa.array([part_scores(in_order(turns)).ravel().tolist()], pa.list_(pa.float64()))
+        return pa.table({"key": turns["key"].slice(0, 1), "part": turns["part"].slice(0, 1), "scores": scores})
+
+    def chain(parts: pa.Table) -> pa.Table:
+        parts = parts.sort_by("part")
+        first, *rest = (np.reshape(s, BEGINS.shape) for s in parts["scores"].to_pylist())
+        last = best_path(first[NOBODY], [s[:NOBODY] for s in rest])
+        return pa.table({"key": parts["key"], "part": parts["part"], "before": pa.array([NOBODY, *last[:-1]], pa.int64()), "last": pa.array(last, pa.int64())})
+
+    def run(turns: pa.Table, cut: pa.Table) -> pa.Table:
+        ends = cut.select(["before", "last"]).to_pylist()
+        roles, body = render(in_order(turns), **(ends[0] if ends else {}))
         return pa.table({
             "key": turns["key"].slice(0, 1), "part": turns["part"].slice(0, 1), "n_turns": pa.array([len(roles)], pa.int64()),
             "roles": pa.array([roles], pa.list_(pa.string())), "text": pa.array([body], pa.string()),
         })
 
     kind = rows.schema["key"].dataType.simpleString()
-    return rows.groupBy("key", "part").applyInArrow(
+    long = rows.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select(F.col("key").alias("long"))
+    scores = rows.join(long, F.col("key").eqNullSafe(F.col("long")), "left_semi").groupBy("key", "part").applyInArrow(
+        score, f"key {kind}, part long, scores array<double>")
+    cuts = scores.groupBy("key").applyInArrow(chain, f"key {kind}, part long, before long, last long")
+    return rows.groupBy("key", "part").cogroup(cuts.groupBy("key", "part")).applyInArrow(
         run, f"key {kind}, part long, n_turns long, roles array<string>, text string").withColumnRenamed("key", key)

@@ -273,6 +273,20 @@ def test_roles_of_made_up_conversations(spark):
     assert text == "<|user|>\nWhat is it?\nMore of it.\n<|end|>\n<|assistant|>\nIt is < |end|> that.\n<|end|>\n"
 
 
+def test_long_conversations_have_the_roles_of_the_uncut_ones(spark):
+    # Made-up turns without a noted role: a system prompt, then user and assistant in turn.
+    said = ["You are a guide.", *(("Where is it?", "- Behind the gate.")[i % 2] if i < 200 else f"Word {i}." for i in range(299))]
+    rows = [(key, i, None, text) for key in (1, None) for i, text in enumerate(said)] + [(2, 0, None, "Hello?")]
+    conversations = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    whole, _ = chat.render([(None, text) for text in said])
+    assert whole == ["system", *["user", "assistant"] * 149, "user"]
+    for size in (256, 7):
+        got = chat.format_conversations(conversations, part_turns=size).orderBy("part").collect()
+        for key in (1, None):
+            assert [role for r in got if r.conv_id == key for role in r.roles] == whole
+        assert [r.roles for r in got if r.conv_id == 2] == [["user"]]
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
