@@ -1,10 +1,10 @@
 """Toxicity of documents by their nearest labelled examples.
 
-Examples and documents are TF-IDF vectors over the terms that tell the labels apart.
-The examples' inverted index is cut into blocks; each term keeps its largest weight in
-every block, which bounds what a block can score, so a search leaves out only blocks
-that cannot hold one of the nearest examples. Their votes, weighted by cosine, give
-the score after calibration on the examples themselves.
+Examples and documents are TF-IDF vectors over all terms of the examples; terms that do
+not tell the labels apart weigh less, so a subject in common does not outweigh an insult.
+Every document is compared with all examples: by a matrix product over the terms of many
+examples, by an inverted index over the others. The votes of the nearest, weighted by
+cosine, give the score after calibration on the examples themselves.
 """
 
 from __future__ import annotations
@@ -21,10 +21,12 @@ from barcast.llm.labels import labelled_sample
 from barcast.llm.words import NON_LETTERS, Words, find_words, parts, text_buffer
 
 EXAMPLES = 5_000
-TERMS = 400
 NEIGHBOURS = 15
 STEM_BYTES = 5
-BLOCK = 64
+TELLING = 6.0  # standard errors between the labels from which a term weighs in full
+FAINT = 0.1  # weight of the other terms
+COMMON = 0.05  # share of the examples from which a term is part of the matrix
+SEARCHED = 512
 
 
 def text_terms(texts: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -51,41 +53,55 @@ def _vectors(owner, term, n, terms, idf):
     return owner, at, weight / np.sqrt(np.bincount(owner, weight**2, n))[owner]
 
 
-class BlockMaxIndex:
-    """Inverted index of unit vectors for exact search of the largest cosines."""
-
-    def __init__(self, owner, term, weight, n: int, terms: int, block: int = BLOCK):
-        self.block, self.blocks, self.n = block, -(-n // block), n
-        order = np.lexsort((owner, term))
-        self.owner, self.weight = owner[order], weight[order]
-        cell = term[order] * self.blocks + self.owner // block
-        self.begins = np.searchsorted(cell, np.arange(terms * self.blocks + 1))
-        self.most = np.zeros(terms * self.blocks)
-        np.maximum.at(self.most, cell, self.weight)
-        self.most = self.most.reshape(terms, self.blocks)
-
-    def nearest(self, terms, weights, k: int, but: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` examples of largest positive cosine, ties to the smaller number."""
-        bound = weights @ self.most[terms]
-        found, scores, least = np.zeros(0, np.int64), np.zeros(0), 0.0
-        for b in np.argsort(-bound, kind="stable"):
-            if bound[b] <= 0 or bound[b] < least - 1e-12:
-                break
-            part = np.zeros(self.block)
-            for t, w in zip(terms, weights):
-                lo, hi = self.begins[t * self.blocks + b], self.begins[t * self.blocks + b + 1]
-                part[self.owner[lo:hi] - b * self.block] += w * self.weight[lo:hi]
-            if but // self.block == b and but >= 0:
-                part[but % self.block] = 0
-            hit = np.flatnonzero(part > 0)
-            found, scores = np.append(found, hit + b * self.block), np.append(scores, part[hit])
-            if len(found) > k:
-                best = np.lexsort((found, -np.round(scores, 12)))[:k]
-                found, scores = found[best], scores[best]
-            if len(found) == k:
-                least = scores.min()
-        best = np.lexsort((found, -np.round(scores, 12)))
-        return found[best], scores[best]
+class ExampleIndex:
+    """Unit vectors of the examples, for exact search of the largest cosines."""
+
+    def __init__(self, owner, term, weight, n: int, terms: int):
+        order = np.argsort(term, kind="stable")
+        self.n, self.owner, self.weight = n, owner[order].astype(np.int32), weight[order].astype(np.float32)
+        self.begins = np.searchsorted(term[order], np.arange(terms + 1))
+        common = np.flatnonzero(np.diff(self.begins) > COMMON * n)
+        self.column = np.full(terms, -1, np.int32)
+        self.column[common] = np.arange(len(common))
+        self.matrix = np.zeros((len(common), n), np.float32)
+        column = self.column[term[order]]
+        self.matrix[column[column >= 0], self.owner[column >= 0]] = self.weight[column >= 0]
+
+    def cosines(self, owner, term, weight, n: int) -> np.ndarray:
+        """Cosines of ``n`` texts, given by their entries in order, with all examples."""
+        column = self.column[term]
+        common = column >= 0
+        texts = np.zeros((n, len(self.matrix)), np.float32)
+        texts[owner[common], column[common]] = weight[common]
+        out = texts @ self.matrix
+        owner, term, weight = owner[~common], term[~common], weight[~common]
+        cuts = np.searchsorted(owner, np.arange(n + 1))
+        for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
+            begins = self.begins[term[a:b]]
+            held = self.begins[term[a:b] + 1] - begins
+            ends = np.cumsum(held)
+            if len(ends) and ends[-1]:
+                at = np.repeat(begins - ends + held, held) + np.arange(ends[-1])
+                out[i] += np.bincount(self.owner[at], np.repeat(weight[a:b], held) * self.weight[at], self.n)
+        return out
+
+    def nearest(self, owner, term, weight, n: int, k: int, but: bool = False):
+        """For each text the up to ``k`` examples of largest positive cosine and the cosines.
+
+        Cosines equal in six places go by the smaller number. With ``but`` the texts are
+        the examples themselves and are not their own neighbours.
+        """
+        for low in range(0, n, SEARCHED):
+            size = min(SEARCHED, n - low)
+            a, b = np.searchsorted(owner, [low, low + size])
+            cosines = self.cosines(owner[a:b] - low, term[a:b], weight[a:b], size)
+            if but:
+                cosines[np.arange(size), np.arange(low, low + size)] = 0
+            rank = np.rint(cosines * 1e6).astype(np.int64) * -self.n + np.arange(self.n)
+            best = np.argpartition(rank, k - 1, axis=1)[:, :k] if k < self.n else np.tile(np.arange(self.n), (size, 1))
+            best = np.take_along_axis(best, np.take_along_axis(rank, best, 1).argsort(1), 1)
+            for found, cosine in zip(best, np.take_along_axis(cosines, best, 1).astype(float)):
+                yield found[cosine > 0], cosine[cosine > 0]
 
 
 @dataclass
@@ -94,34 +110,35 @@ class ToxicityModel:
 
     terms: np.ndarray
     idf: np.ndarray
-    index: BlockMaxIndex
+    index: ExampleIndex
     ids: np.ndarray
     toxic: np.ndarray
     without: float
     curve: tuple[np.ndarray, np.ndarray]
 
-    def vote(self, terms, weights, but: int = -1):
-        near, cosine = self.index.nearest(terms, weights, NEIGHBOURS, but)
-        pull = cosine**2
-        return (pull @ self.toxic[near] + 0.5 * self.without) / (pull.sum() + 0.5), near, cosine
+    def votes(self, owner, term, weight, n: int, but: bool = False):
+        """Share of toxic ones among the nearest examples of every text, these and their cosines."""
+        for near, cosine in self.index.nearest(owner, term, weight, n, NEIGHBOURS, but):
+            pull = cosine**2
+            yield (pull @ self.toxic[near] + 0.5 * self.without) / (pull.sum() + 0.5), near, cosine
 
     def score(self, texts) -> tuple[np.ndarray, list, list]:
         """Score, nearest examples' ids and cosines of every text."""
         scores, ids, cosines = np.full(len(texts), self.without), [[]] * len(texts), [[]] * len(texts)
-        owner, term, weight = _vectors(*text_terms(texts), len(texts), self.terms, self.idf)
-        cuts = np.flatnonzero(np.diff(owner)) + 1
-        seen: dict[bytes, tuple] = {}
-        for text, t, w in zip(owner[np.append(0, cuts)] if len(owner) else [], np.split(term, cuts), np.split(weight, cuts)):
-            key = t.tobytes() + w.tobytes()
-            if key not in seen:
-                share, near, cosine = self.vote(t, w)
-                seen[key] = np.interp(share, *self.curve), self.ids[near].tolist(), cosine.tolist()
-            scores[text], ids[text], cosines[text] = seen[key]
+        if self.index.n:
+            entries = _vectors(*text_terms(texts), len(texts), self.terms, self.idf)
+            for i, (share, near, cosine) in enumerate(self.votes(*entries, len(texts))):
+                if len(near):
+                    scores[i], ids[i], cosines[i] = np.interp(share, *self.curve), self.ids[near].tolist(), cosine.tolist()
         return scores, ids, cosines
 
 
-def fit_toxicity(texts, ids: np.ndarray, toxic: np.ndarray, terms: int = TERMS) -> ToxicityModel:
-    """Learn the telling terms, the index and the calibration from labelled texts."""
+def fit_toxicity(texts, ids: np.ndarray, toxic: np.ndarray, frequencies=None) -> ToxicityModel:
+    """Learn the terms' weights, the index and the calibration from labelled texts.
+
+    ``frequencies`` gives for term hashes in how many documents each stands, and the number
+    of documents; without it the examples are counted.
+    """
     n, toxic = len(ids), np.asarray(toxic, float)
     owner, term = text_terms(texts)
     every, which = np.unique(term, return_inverse=True)
@@ -132,25 +149,42 @@ def fit_toxicity(texts, ids: np.ndarray, toxic: np.ndarray, terms: int = TERMS)
     all_bad, all_fine = max(toxic.sum(), 1), max(n - toxic.sum(), 1)
     share = (bad + fine) / max(n, 1)
     spread = np.sqrt(np.maximum(share * (1 - share), 1e-12) * (1 / all_bad + 1 / all_fine))
-    telling = np.where(bad >= max(5, 0.01 * all_bad), (bad / all_bad - fine / all_fine) / spread, 0)
-    kept = np.sort(np.argsort(-telling, kind="stable")[:terms])
-    kept = kept[telling[kept] > 6]
-    idf = np.log((1 + n) / (1 + bad[kept] + fine[kept])) + 1
-    owner, at, weight = _vectors(owner, term, n, every[kept], idf)
-    index = BlockMaxIndex(owner, at, weight, n, len(kept))
+    held, total = frequencies(every) if frequencies else (bad + fine, n)
+    idf = np.log((1 + total) / (1 + held)) + 1
+    idf *= np.where((bad / all_bad - fine / all_fine) / spread > TELLING, 1, FAINT)
+    owner, at, weight = _vectors(owner, term, n, every, idf)
     empty = np.bincount(owner, minlength=n) == 0
     without = (toxic[empty].sum() + 0.5) / (empty.sum() + 10)
-    model = ToxicityModel(every[kept], idf, index, ids, toxic, without, (np.array([0.0, 1.0]),) * 2)
-    cuts = np.flatnonzero(np.diff(owner)) + 1
-    votes = np.array([
-        model.vote(t, w, but)[0]
-        for but, t, w in zip(owner[np.append(0, cuts)] if len(owner) else [], np.split(at, cuts), np.split(weight, cuts))
-    ])
-    if len(votes):
-        model.curve = _calibrate(votes, toxic[~empty])
+    model = ToxicityModel(every, idf, ExampleIndex(owner, at, weight, n, len(every)), ids, toxic, without, (np.array([0.0, 1.0]),) * 2)
+    votes = np.array([share for share, _, _ in model.votes(owner, at, weight, n, but=True)])
+    if not empty.all():
+        model.curve = _calibrate(votes[~empty], toxic[~empty])
     return model
 
 
+def document_frequencies(docs: DataFrame, terms: np.ndarray, text: str = "text") -> tuple[np.ndarray, int]:
+    """In how many documents each of the sorted ``terms`` stands, and the number of documents."""
+    shared = docs.sparkSession.sparkContext.broadcast(terms)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        terms = shared.value
+        held = np.zeros(len(terms) + 1, np.int64)  # the last counts documents
+        for batch in (part for whole in batches for part in parts(whole, text)):
+            held[-1] += batch.num_rows
+            if len(terms):
+                owner, term = text_terms(batch[text])
+                at = np.minimum(np.searchsorted(terms, term), len(terms) - 1)
+                known = terms[at] == term
+                held[:-1] += np.bincount(np.unique(owner[known] * len(terms) + at[known]) % len(terms), minlength=len(terms))
+        some = np.flatnonzero(held)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(held[some])], names=["term", "held"])
+
+    counted = docs.select(text).mapInArrow(run, "term long, held long").groupBy("term").agg(F.sum("held").alias("held")).toArrow()
+    held = np.zeros(len(terms) + 1, np.int64)
+    held[counted["term"].to_numpy()] = counted["held"].to_numpy()
+    return held[:-1], int(held[-1])
+
+
 def _calibrate(votes: np.ndarray, labels: np.ndarray, bins: int = 10) -> tuple[np.ndarray, np.ndarray]:
     """A rising curve from votes to the share of toxic examples around them."""
     order = np.argsort(votes, kind="stable")
@@ -170,7 +204,7 @@ def _calibrate(votes: np.ndarray, labels: np.ndarray, bins: int = 10) -> tuple[n
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """Add toxicity (0 to 1) and the evidence: nearest examples' ids and cosines.
 
-    Whole texts are scored. Texts without a telling term, empty and null ones included,
+    Whole texts are scored. Texts without a term of the examples, empty and null ones included,
     get the share of toxic examples among such texts. Columns of these names are replaced.
     """
     docs = docs.drop("toxicity", "example_ids", "example_cosines")
@@ -195,4 +229,5 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
 def toxicity_model(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> ToxicityModel:
     """Fit on at most ``examples`` labelled documents (``doc_id``, ``text``; ``doc_id``, ``label``)."""
     sample = labelled_sample(docs, labels, examples)
-    return fit_toxicity(sample["text"], sample["doc_id"].to_numpy(), sample["label"].to_numpy())
+    return fit_toxicity(
+        sample["text"], sample["doc_id"].to_numpy(), sample["label"].to_numpy(), lambda terms: document_frequencies(docs, terms))

@@ -201,15 +201,30 @@ def test_nearest_examples_are_exact():
     dense = rng.random((500, 12)) * (rng.random((500, 12)) < 0.3)
     dense /= np.maximum(np.sqrt((dense**2).sum(1, keepdims=True)), 1e-9)
     owner, term = np.nonzero(dense)
-    index = toxicity.BlockMaxIndex(owner, term, dense[owner, term], 500, 12, block=16)
-    for query in dense[:40]:
-        terms = np.flatnonzero(query)
-        found, cosine = index.nearest(terms, query[terms], 7)
+    index = toxicity.ExampleIndex(owner, term, dense[owner, term], 500, 12)
+    asked, entry = np.nonzero(dense[:40])
+    for query, (found, cosine) in zip(dense[:40], index.nearest(asked, entry, dense[asked, entry], 40, 7), strict=True):
         want = dense @ query
         order = [i for i in np.lexsort((np.arange(500), -np.round(want, 12))) if want[i] > 0][:7]
         assert found.tolist() == order and np.allclose(cosine, want[order])
 
 
+def test_copy_of_a_toxic_example_with_rare_words_is_found(spark):
+    rng = random.Random(8)  # made-up texts; the words of the last toxic one stand in no other
+
+    def text(*more):
+        return " ".join([f"w{rng.randrange(3000)}" for _ in range(40)] + list(more))
+
+    rows = [(i, text("insult") if i % 5 == 0 else text(), int(i % 5 == 0)) for i in range(400)]
+    rows.append((400, " ".join(f"rare{i}" for i in range(40)), 1))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    model = toxicity.toxicity_model(docs, docs)
+    copy = toxicity.score_toxicity(docs.where("doc_id = 400"), model).first()
+    assert copy.example_ids[0] == 400 and copy.example_cosines[0] > 0.999 and copy.toxicity >= 0.3
+    held, total = toxicity.document_frequencies(docs, model.terms)
+    assert total == 401 and held.max() == 80
+
+
 @pytest.mark.parametrize("job, label, least", [(queries.document_toxicity, "toxic", 0.93), (queries.document_quality, "quality", 0.97)])
 def test_classifiers_on_held_out_documents(spark, job, label, least):
     tables = sf_dir("sf0.1")
