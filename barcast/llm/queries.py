@@ -8,10 +8,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barcast.llm import bpe, chat, contamination, html, licenses, neardup, quality, substrings, topk, toxicity
+from barcast.llm import (
+    bpe, chat, contamination, html, licenses, manifest, neardup, packing, quality, substrings, topk, toxicity, whitening,
+)
 from barcast.llm.labels import held_out
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+WORD_FILE = "word_bpe_49k.json"
 GOOD_FROM = TOXIC_FROM = 0.3
 
 
@@ -20,6 +23,11 @@ def rank_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], RANK_FILE)
 
 
+def word_file(folder: str | None = None) -> str:
+    """The word tokenizer's file in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], WORD_FILE)
+
+
 def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables.rstrip('/')}/{name}.parquet")
 
@@ -94,3 +102,26 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """The group of near-duplicates that every document belongs to."""
     return neardup.near_duplicate_groups(read(spark, tables, "documents"), ["doc_id"])
+
+
+def document_proofs(spark: SparkSession, tables: str) -> DataFrame:
+    """A Merkle proof for every document, tried on a copy in which half of the texts lost their line breaks."""
+    docs = read(spark, tables, "documents")
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    text = F.when(altered, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    copy = manifest.digest_of(["doc_id", "source", "lang", "n_chars", text])
+    proofs = manifest.prove_documents(docs, keep={"copy": copy}).withColumn("folded_root", manifest.fold("copy", "path"))
+    proof = F.array_join(F.transform("path", lambda beside: F.concat(beside["before"], beside["after"])), "")
+    return proofs.select("doc_id", "leaf", "subroot", "root", F.sha2(proof, 256).alias("proof_sha256"), "folded_root",
+                         (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Every embedding along the eight directions of largest variance, scaled to unit variance."""
+    return whitening.whiten(read(spark, tables, "embeddings"))
+
+
+def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Where every piece of every document stands in training sequences of 2,048 tokens."""
+    pieces = packing.pack_examples(read(spark, tables, "documents"), word_file())
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
