@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barcast.schemas import PRICE_COLS, SILVER, VERSION_ORDER, names
-
+from barcast.schemas import BRONZE, PRICE_COLS, SILVER, VERSION_ORDER, names
 
 
 def nan_to_null(df: DataFrame, cols=PRICE_COLS) -> DataFrame:
@@ -73,6 +72,19 @@ def silver_as_of_batch(bronze: DataFrame, as_of_batch: int) -> DataFrame:
     return silver(bronze.filter(F.col("batch_id") <= F.lit(as_of_batch)))
 
 
+def compacted(bronze: DataFrame, keep_after: int) -> DataFrame:
+    """Bronze with only those bars of batches up to ``keep_after`` that silver held right after that batch.
+
+    They keep silver's values, their batch and load mode (full, where equal rows differ in
+    it). Later batches stay as they are. So silver as of ``keep_after`` or any later batch is the same.
+    """
+    old = nan_to_null(effective_bronze(bronze.filter(F.col("batch_id") <= keep_after)))
+    order = ["batch_id", *VERSION_ORDER, "is_full", "load_mode"]
+    won = old.withColumn("is_full", F.col("load_mode") == "full").groupBy("ticker", "date").agg(version_winner(order).alias("w"))
+    kept = won.select(*[F.col(c) if c in ("ticker", "date") else F.col(f"w.{c}").alias(c) for c in names(BRONZE)])
+    return bronze.filter(F.col("batch_id") > keep_after).select(names(BRONZE)).unionByName(kept)
+
+
 def valid_bars(silver_df: DataFrame) -> DataFrame:
     """Silver bars usable for modelling: those with a close."""
     return silver_df.filter(F.col("close").isNotNull())

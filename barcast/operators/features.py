@@ -66,3 +66,30 @@ def feature_rows(history: DataFrame) -> DataFrame:
     null volume still feeds later lags and averages.
     """
     return history.transform(history_features).transform(complete_rows).transform(conform_features)
+
+
+def published_values(wide: DataFrame, column: str = "close") -> DataFrame:
+    """(series, date, value) of the economic series that stand as fields of a struct column.
+
+    Null and NaN publish nothing; of a repeated date the largest value counts.
+    """
+    names = wide.schema[column].dataType.fieldNames()
+    series = F.array(*[F.struct(F.lit(n).alias("series"), F.col(column).getField(n).cast("double").alias("value")) for n in names])
+    rows = wide.select("date", F.inline(series)) if names else wide.select("date", F.lit("").alias("series"), F.lit(0.0).alias("value")).limit(0)
+    return rows.filter(F.col("value").isNotNull() & ~F.isnan("value")).groupBy("series", "date").agg(F.max("value").alias("value"))
+
+
+def add_macro(rows: DataFrame, published: DataFrame, series: list[str]) -> DataFrame:
+    """Add ``macro``: each series' latest value published before the row's date, in order of the series' names.
+
+    The dates of rows and of publications are merged, and every series carries its values forward
+    over them, so the rows join on equal dates. That table has a line for each calendar day at most.
+    """
+    names = sorted(series, key=lambda name: name.encode())
+    asked = rows.select("date").distinct().select("date", F.explode(F.array(*map(F.lit, names)).cast("array<string>")).alias("series"))
+    merged = asked.withColumn("asked", F.lit(True)).join(published, ["series", "date"], "full")
+    before = Window.partitionBy("series").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    known = merged.withColumn("known", F.last("value", ignorenulls=True).over(before)).filter("asked")
+    of_day = known.groupBy("date").agg(F.sort_array(F.collect_list(F.struct("series", "known"))).alias("values"))
+    macro = F.coalesce(F.transform("values", lambda v: v["known"]), F.array().cast("array<double>"))
+    return rows.join(of_day, "date", "left").select(*[rows[c] for c in rows.columns], macro.alias("macro"))

@@ -157,3 +157,42 @@ def forecast_drift_alerts(history: DataFrame, share: float = 0.05) -> DataFrame:
             "previous_forecast", "last_forecast", "change",
         )
     )
+
+
+SHEET_MODELS = {"fallback": "latest_close_fallback", "prophet": "prophet_forecast", "lstm": "lstm_forecast"}
+TIED = 1e-9  # relative difference below which two errors count as equal
+
+
+def forecast_sheet(history: DataFrame, valid: DataFrame, symbols: DataFrame) -> DataFrame:
+    """One next-close number per ticker, from the model whose past forecasts came closest.
+
+    A model's record is its mean absolute error over the dates that have a close. Models with
+    equal records go in the order of SHEET_MODELS, the latest close first; it also stands where
+    no model has a record. Values that are not finite take no part.
+    """
+    def finite(value: F.Column) -> F.Column:
+        return F.when(~F.isnan(value) & (F.abs(value) != float("inf")), value)
+
+    latest = latest_forecasts(history)
+    latest = latest.withColumns({column: finite(F.col(column)) for column in SHEET_MODELS.values() if column != "latest_close_fallback"})
+    actual = valid.select("ticker", F.col("date").alias("forecast_date"), finite(F.col("close")).alias("close"))
+    record = latest.join(actual, ["ticker", "forecast_date"]).groupBy("ticker").agg(
+        *[F.avg(F.abs(finite(F.col(column)) - F.col("close"))).alias(f"{model}_error") for model, column in SHEET_MODELS.items()])
+    newest = latest.groupBy("ticker").agg(
+        F.max(F.struct("run_id", "run_timestamp", "forecast_date", *SHEET_MODELS.values())).alias("now")).select("ticker", "now.*")
+
+    judged = newest.join(record, "ticker", "left")
+    usable = {model: F.when(finite(F.col(column)).isNotNull(), F.col(f"{model}_error")) for model, column in SHEET_MODELS.items()}
+    least = F.least(*usable.values())
+    best = F.coalesce(*[F.when(error <= least * (1 + TIED), model) for model, error in usable.items()], F.lit("fallback"))
+    judged = judged.withColumn("model", best)
+
+    def of_model(columns: dict[str, str]) -> F.Column:
+        return F.coalesce(*[F.when(F.col("model") == model, F.col(column)) for model, column in columns.items()])
+
+    last = F.col("latest_close_fallback")
+    named = symbols.groupBy("ticker").agg(F.max(F.struct("name", "currency")).alias("known"))
+    return judged.withColumn("forecast", of_model(SHEET_MODELS)).join(named, "ticker", "left").select(
+        "ticker", F.col("known.name").alias("name"), F.col("known.currency").alias("currency"), "forecast_date", "model", "forecast",
+        of_model({model: f"{model}_error" for model in SHEET_MODELS}).alias("expected_error"), last.alias("last_close"),
+        F.when(last != 0, F.col("forecast") / last - 1).alias("change"))

@@ -38,14 +38,23 @@ def read_watermarks(marks: DataFrame) -> DataFrame:
     )
 
 
+def catalogue(bronze: DataFrame) -> DataFrame:
+    """What each load batch brought per ticker: rows, date range, and whether it was a full load."""
+    return bronze.groupBy("batch_id", "ticker").agg(
+        F.count(F.lit(1)).alias("rows"), F.min("date").alias("first_date"), F.max("date").alias("last_date"),
+        F.bool_or(F.col("load_mode") == "full").alias("full_load"),
+    )
+
+
 def bronze_presence(symbols: DataFrame, bronze: DataFrame, ignore_batch: int | None = None) -> DataFrame:
     """Per universe ticker: how many bronze rows it has (exact ticker match) and whether any.
 
-    ``ignore_batch`` leaves out one batch's own rows, so a retried load plans the
-    same way as its first attempt.
+    ``bronze`` is the bars or, which reads none, their catalogue. ``ignore_batch`` leaves
+    out one batch's own rows, so a retried load plans the same way as its first attempt.
     """
     rows = bronze if ignore_batch is None else bronze.filter(F.col("batch_id") != F.lit(ignore_batch))
-    counts = rows.groupBy("ticker").agg(F.count(F.lit(1)).alias("bronze_rows"))
+    held = F.sum("rows") if "rows" in bronze.columns else F.count(F.lit(1))
+    counts = rows.groupBy("ticker").agg(held.alias("bronze_rows"))
     j = symbols.select("ticker").join(counts, "ticker", "left")
     n = F.coalesce(F.col("bronze_rows"), F.lit(0)).cast("long")
     return j.select("ticker", (n > 0).alias("has_bronze"), n.alias("bronze_rows"))
@@ -87,6 +96,19 @@ def plan_loads(
     )
 
 
+def quotes_in_range(landed: DataFrame, plan: DataFrame) -> DataFrame:
+    """Landed rows between the earliest start and the last end of the plan.
+
+    Both become literals that the file scan filters by. A usable date text begins with its
+    ``yyyy-MM-dd`` day, so texts order as their days do.
+    """
+    wanted = plan.filter(F.col("start_date") < F.col("end_date"))
+    since, until = wanted.agg(F.min("start_date").cast("string"), F.max("end_date").cast("string")).first()
+    if since is None:
+        return landed.filter("false")
+    return landed.filter((F.col("date") >= since) & (F.col("date") < until))
+
+
 def scan_quotes(landed: DataFrame, plan: DataFrame) -> DataFrame:
     """Landed rows the plan asks for: valid date text inside ``[start_date, end_date)``.
 

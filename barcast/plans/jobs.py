@@ -15,9 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barcast import messages
-from barcast.operators import bars, features, incremental, loads
+from barcast.models import lstm_net
+from barcast.models.holdout import retrained_models
+from barcast.operators import bars, features, history, incremental, loads, store
 from barcast.operators.forecast_run import RunOutput, forecast_run
 from barcast.schemas import FEATURES, SILVER, names
+from barcast.sources.csv_export import sheet_reader
 from barcast.sources.lake import Lake
 
 
@@ -38,13 +41,13 @@ def ingest_bronze(lake: Lake, symbols: DataFrame, landed: DataFrame, as_of, batc
     """Load landed provider bars into bronze as batch ``batch_id``, per each ticker's plan.
 
     Presence ignores the batch's own rows, so a retry plans exactly like the first
-    attempt and replaces its partition. ``tickers`` forces a full reload of the
+    attempt and replaces its partition. Planning reads the catalogue of bronze, no bars. ``tickers`` forces a full reload of the
     listed tickers only (a repair); ``overlap_days`` re-reads that many days before
     each incremental start so late corrections win. An empty batch writes nothing, unless
     bronze holds rows of its id: then it takes their place. Returns the
     plan, the (checkpointed) batch and the new per-ticker watermark.
     """
-    bronze = lake.bronze()
+    held = lake.catalogue()
     universe = symbols
     if tickers is not None:
         universe = symbols.filter(F.col("ticker").isin(list(tickers)))
@@ -53,15 +56,18 @@ def ingest_bronze(lake: Lake, symbols: DataFrame, landed: DataFrame, as_of, batc
         marks = lake.watermarks()
     # Without marks every listed ticker plans a full reload of the trailing window.
     plan = loads.plan_loads(
-        universe, marks, bronze, as_of, days, ignore_batch=batch_id, overlap_days=overlap_days
+        universe, marks, held, as_of, days, ignore_batch=batch_id, overlap_days=overlap_days
     ).checkpoint()
-    batch = loads.batch_rows(loads.scan_quotes(landed, plan), batch_id).checkpoint()
-    rows = batch.count()
-    if rows:
-        lake.write_bronze_batch(batch)
-        lake.export_by_ticker(batch, f"bronze/batch_id={batch_id}")
-    elif not bronze.filter(F.col("batch_id") == batch_id).isEmpty():
-        lake.write_empty_batch(batch_id)
+    batch = loads.batch_rows(loads.scan_quotes(loads.quotes_in_range(landed, plan), plan), batch_id).checkpoint()
+    rows, retried = batch.count(), not held.filter(F.col("batch_id") == batch_id).isEmpty()
+    if rows or retried:
+        lake.write_catalogue(batch_id, None)
+        if rows:
+            lake.write_bronze_batch(batch)
+        else:
+            lake.write_empty_batch(batch_id)
+        lake.write_catalogue(batch_id, batch)
+        lake.export_bronze(batch_id, batch, retried)
     return IngestResult(plan, batch, loads.next_watermarks(plan, batch), rows)
 
 
@@ -69,12 +75,16 @@ def ingest_provider_files(lake: Lake, symbols: DataFrame, quotes: list[DataFrame
     """Load provider files with their own headers and text values, one frame per kind of file.
 
     Headers are mapped and numbers read before anything is written, so a missing column
-    fails first. Afterwards the readable copy of bronze is renewed, older batches included.
+    fails first.
     """
     bars_ = reduce(DataFrame.unionByName, [loads.normalize_columns(q) for q in quotes])
-    result = ingest_bronze(lake, symbols, bars_.withColumn("fetched_at", F.lit(None).cast("timestamp")), as_of, batch_id)
-    lake.export_whole(lake.bronze(), "bronze")
-    return result
+    return ingest_bronze(lake, symbols, bars_.withColumn("fetched_at", F.lit(None).cast("timestamp")), as_of, batch_id)
+
+
+def compact_bronze(lake: Lake, keep_after: int) -> DataFrame:
+    """Shrink batches up to ``keep_after`` to the bars that silver took from them; returns bronze."""
+    lake.write_compacted_bronze(bars.compacted(lake.bronze(), keep_after))
+    return lake.bronze()
 
 
 def quarantine_quotes(lake: Lake, symbols: DataFrame, landed: DataFrame, as_of) -> DataFrame:
@@ -115,6 +125,15 @@ def build_features(lake: Lake, days: int = 3650) -> DataFrame:
     return written
 
 
+def build_macro_features(lake: Lake, wide: DataFrame) -> DataFrame:
+    """Gold features and, with each row, the economic series as known the day before; returns the stored table."""
+    feats = features.feature_rows(bars.trailing_history(bars.valid_bars(bars.silver(lake.bronze()))))
+    rows = features.add_macro(feats, features.published_values(wide), wide.schema["close"].dataType.fieldNames())
+    path = lake.path("gold", "macro_features")
+    rows.write.mode("overwrite").parquet(path)
+    return lake.spark.read.schema(rows.schema).parquet(path)
+
+
 def update_features(lake: Lake, through: int | None = None, days: int = 3650) -> DataFrame:
     """Bring the incrementally kept feature table up to load batch ``through`` (default: the newest).
 
@@ -165,6 +184,27 @@ def forecast_next_close(lake: Lake, run_id: int, run_timestamp, days: int = 3650
     return RunOutput(stored.drop("run_id"), lake.metrics().filter(F.col("run_id") == run_id), out.new_models)
 
 
+def publish_forecasts(lake: Lake, silver: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Write the forecast sheet for readers as one CSV file in place of the last one; returns it read back."""
+    sheet = history.forecast_sheet(lake.forecast_history(), bars.valid_bars(silver), symbols).orderBy("ticker")
+    path = lake.publish(sheet, "forecasts.csv")
+    return sheet_reader(lake.spark, sheet.schema).csv(path)
+
+
+def retrain_models(lake: Lake, feats: DataFrame, run_id: int) -> DataFrame:
+    """Train every ticker's LSTM anew and store those that beat the stored model on held-out closes.
+
+    The run's own models count as not stored, so a retry decides alike and replaces them.
+    """
+    stored = store.latest_stored_models(lake.models().filter(F.col("run_id") != run_id), with_weights=True)
+    judged = retrained_models(feats, stored).checkpoint()
+    new = judged.filter("promoted").select(
+        "ticker", F.lit(lstm_net.SEQ_LEN).alias("seq_len"), F.lit(lstm_net.UNITS).alias("units"), "weights", "train_min", "train_max",
+        "trained_through", F.lit(run_id).cast("long").alias("run_id"))
+    lake.replace_models(run_id, new)
+    return judged.select("ticker", "holdout_rows", "trained_through", "stored_run_id", "stored_rmse", "new_rmse", "promoted")
+
+
 def commit_watermark(lake: Lake, ingest: IngestResult, run_id: int) -> DataFrame:
     """Store the run's watermark; planned tickers get their new mark, others keep theirs."""
     marks = loads.committed_marks(ingest.plan, ingest.batch, lake.watermarks(), run_id)

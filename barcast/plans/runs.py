@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from barcast import schemas
 from barcast.functions.dates import next_trading_day
 from barcast.models.additive import fit_additive as fit_additive_params
+from barcast.models.holdout import tuned_settings
 from barcast.models.lstm import predict_lstm
 from barcast.operators import bars, features, forecasts, sequences, store
 from barcast.operators.forecast_run import additive_predictions, lstm_predictions
@@ -57,6 +58,20 @@ def full_reload_tickers(spark: SparkSession, tables_dir: str, as_of=defaults.AS_
     return lake.bronze()
 
 
+def bronze_catalogue(spark: SparkSession, tables_dir: str, as_of=defaults.AS_OF,
+                     batch_id: int = defaults.RUN_ID) -> DataFrame:
+    """What every load batch brought per ticker, after loading the landed quotes as batch ``batch_id``."""
+    lake, t = open_lake(spark, tables_dir, "catalogue")
+    jobs.ingest_bronze(lake, t.symbols(), t.landed_quotes(), as_of, batch_id)
+    return lake.catalogue()
+
+
+def compact_bronze(spark: SparkSession, tables_dir: str, keep_after: int = defaults.KEEP_AFTER) -> DataFrame:
+    """Bronze after its batches up to ``keep_after`` were shrunk to the bars that silver uses."""
+    lake, _ = open_lake(spark, tables_dir, "compact")
+    return jobs.compact_bronze(lake, keep_after)
+
+
 def quarantine_quotes(spark: SparkSession, tables_dir: str, as_of=defaults.AS_OF) -> DataFrame:
     """Landed quotes that a load could not use or should not trust, with the reason."""
     lake, t = open_lake(spark, tables_dir, "quarantine")
@@ -94,6 +109,12 @@ def incremental_features(spark: SparkSession, tables_dir: str,
     return jobs.update_features(lake)
 
 
+def macro_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold features with the economic series of ``wide_quotes``, as known before each bar's day."""
+    lake, t = open_lake(spark, tables_dir, "macro")
+    return jobs.build_macro_features(lake, t.wide_quotes())
+
+
 # --- forecasting -----------------------------------------------------------------------------
 
 
@@ -156,6 +177,12 @@ def resume_daily_refresh(spark: SparkSession, tables_dir: str, as_of=defaults.AS
     return jobs.daily_refresh(lake, t.symbols(), t.landed_quotes(), as_of, run_id, run_timestamp).watermarks
 
 
+def publish_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The forecast sheet, one number per ticker from the model with the best record, read back from its CSV file."""
+    lake, t = open_lake(spark, tables_dir, "publish")
+    return jobs.publish_forecasts(lake, bars.silver(t.bronze_bars()), t.symbols())
+
+
 # --- models ----------------------------------------------------------------------------------
 
 
@@ -241,6 +268,17 @@ def stored_model_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def retrain_models(spark: SparkSession, tables_dir: str, run_id: int = defaults.RUN_ID) -> DataFrame:
+    """New LSTMs against the stored ones on held-out closes; the better new ones are stored."""
+    lake, t = open_lake(spark, tables_dir, "retrain")
+    return jobs.retrain_models(lake, _history_and_features(t)[1], run_id)
+
+
+def tune_lstm(spark: SparkSession, tables_dir: str, units=defaults.TUNED_UNITS, epochs=defaults.TUNED_EPOCHS) -> DataFrame:
+    """Every ticker's held-out error for each LSTM size and training length, the best one marked."""
+    return tuned_settings(_history_and_features(Tables(spark, tables_dir))[1], list(units), list(epochs))
+
+
 def walk_forward_backtest(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
     """Both models re-run at each ticker's monthly cut-offs, scored against the next close."""
     from barcast.operators.backtest import walk_forward_backtest as backtest

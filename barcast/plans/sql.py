@@ -9,6 +9,7 @@ from barcast.plans.defaults import (
     AS_OF_BATCH,
     AS_OF_SQL,
     HISTORY_DAYS,
+    KEEP_AFTER,
     RELOAD_TICKERS,
     RUN_ID,
     RUN_TIMESTAMP_SQL,
@@ -569,3 +570,53 @@ FROM long
 WHERE previous_forecast <> 0 AND NOT isnan(previous_forecast) AND NOT isnan(last_forecast)
   AND abs((last_forecast - previous_forecast) / abs(previous_forecast)) > 0.05
 """
+
+BRONZE_CATALOGUE_SQL = f"""
+SELECT batch_id, ticker, count(*) AS rows, min(date) AS first_date, max(date) AS last_date,
+  bool_or(load_mode = 'full') AS full_load
+FROM ({INGEST_BRONZE_SQL}) GROUP BY ALL
+"""
+
+# The bar silver took: newest batch, then greatest close, adj_close, open, high, low and volume (NaN as null, null last).
+COMPACT_BRONZE_SQL = f"""
+WITH old AS (
+  SELECT date, ticker, volume, load_mode, batch_id,
+    {", ".join(_unnan(c) for c in ("open", "high", "low", "close", "adj_close"))}
+  FROM bronze_bars WHERE batch_id <= {KEEP_AFTER}),
+honoured AS (
+  SELECT * FROM old WHERE batch_id >= coalesce(
+    (SELECT max(batch_id) FROM old f WHERE f.ticker = old.ticker AND f.load_mode = 'full'), 0)),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY ticker, date ORDER BY batch_id DESC,
+    {", ".join(f"{c} DESC NULLS LAST" for c in ("close", "adj_close", "open", "high", "low", "volume"))}, load_mode = 'full' DESC) AS place
+  FROM honoured)
+SELECT date, open, high, low, close, adj_close, volume, ticker, load_mode, batch_id FROM ranked WHERE place = 1
+UNION ALL
+SELECT date, open, high, low, close, adj_close, volume, ticker, load_mode, batch_id FROM bronze_bars WHERE batch_id > {KEEP_AFTER}
+"""
+
+PUBLISH_FORECASTS_SQL = f"""
+WITH latest AS ({LATEST_FORECASTS_SQL}), {_silver_ctes()},
+long AS (
+  SELECT ticker, forecast_date, run_id, run_timestamp, latest_close_fallback AS last_close, model, place,
+    CASE WHEN isfinite(value) THEN value END AS value
+  FROM (
+    SELECT *, 'fallback' AS model, 1 AS place, latest_close_fallback AS value FROM latest
+    UNION ALL SELECT *, 'prophet', 2, prophet_forecast FROM latest
+    UNION ALL SELECT *, 'lstm', 3, lstm_forecast FROM latest)),
+errors AS (
+  SELECT l.ticker, model, avg(abs(value - close)) AS error
+  FROM long l JOIN silver s ON l.ticker = s.ticker AND l.forecast_date = s.date
+  WHERE value IS NOT NULL AND isfinite(close) GROUP BY ALL),
+now AS (
+  SELECT * FROM long QUALIFY rank() OVER (PARTITION BY ticker ORDER BY run_id DESC, run_timestamp DESC, forecast_date DESC) = 1),
+judged AS (
+  SELECT now.*, error, min(CASE WHEN value IS NOT NULL THEN error END) OVER (PARTITION BY now.ticker) AS least
+  FROM now LEFT JOIN errors e ON now.ticker = e.ticker AND now.model = e.model),
+chosen AS (
+  SELECT * FROM judged WHERE (least IS NULL AND place = 1) OR (value IS NOT NULL AND error <= least * (1 + 1e-9))
+  QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY place) = 1)
+SELECT c.ticker, name, currency, forecast_date, model, value AS forecast, error AS expected_error, last_close,
+  CASE WHEN last_close <> 0 THEN value / last_close - 1 END AS change
+FROM chosen c LEFT JOIN symbols s ON c.ticker = s.ticker
+"""

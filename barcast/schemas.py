@@ -38,6 +38,19 @@ _BAR = [
 
 SILVER = StructType(_fields(_BAR))
 BRONZE = StructType(_fields(_BAR + [("load_mode", StringType()), ("batch_id", LongType())]))
+# What one load batch brought for one ticker.
+CATALOGUE = StructType(
+    _fields(
+        [
+            ("batch_id", LongType()),
+            ("ticker", StringType()),
+            ("rows", LongType()),
+            ("first_date", DateType()),
+            ("last_date", DateType()),
+            ("full_load", BooleanType()),
+        ]
+    )
+)
 FEATURES = StructType(
     _fields(
         _BAR

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barcast.sources import files
 
@@ -21,6 +22,19 @@ def csv_writer(df: DataFrame):
     )
 
 
+def sheet_writer(df: DataFrame):
+    """CSV as spreadsheets read it: a quote inside a value is doubled."""
+    return csv_writer(df).option("escape", '"')
+
+
+def sheet_reader(spark: SparkSession, schema: StructType):
+    """Reads what ``sheet_writer`` wrote, values of several lines included."""
+    return (
+        spark.read.schema(schema).option("header", True).option("escape", '"').option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+    )
+
+
 def write_by_ticker(df: DataFrame, dest: str, order=None) -> None:
     """Write a folder per ticker with its rows in date order.
 

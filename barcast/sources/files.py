@@ -35,6 +35,18 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not rename {src} to {dst}")
 
 
+def replace(spark: SparkSession, src: str, dst: str) -> None:
+    """Rename a file over another in one step, so readers find the old or the new one."""
+    jvm, context = spark.sparkContext._jvm, spark.sparkContext
+    fs = jvm.org.apache.hadoop.fs
+    overwrite = context._gateway.new_array(getattr(fs, "Options$Rename"), 1)
+    overwrite[0] = getattr(fs, "Options$Rename").OVERWRITE
+    target = fs.Path(dst)
+    where = target.getFileSystem(context._jsc.hadoopConfiguration())
+    fs.FileContext.getFileContext(where.getUri(), context._jsc.hadoopConfiguration()).rename(
+        where.makeQualified(fs.Path(src)), where.makeQualified(target), overwrite)
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Remove a file or folder this run created itself (staging output, emptied folders)."""
     fs, p = _fs(spark, path)

@@ -3,6 +3,8 @@
 Layout under ``root``::
 
     bronze/batch_id=<id>/        every bar each load batch wrote
+    compacted/<n>/               bronze as left by its n-th compaction (bars/) and loads since then (batches/)
+    meta/catalogue/<n>/          what each batch brought per ticker, for that version of bronze
     silver/                      snapshot, one bar per ticker and day
     gold/features/               snapshot of the feature table
     built/<batch id>/            silver and features as updated through that batch; the newest complete one counts
@@ -11,6 +13,7 @@ Layout under ``root``::
     models/lstm/run_id=<id>/     stored LSTM weights
     meta/watermark/<n>/          per-ticker watermarks (JSON lines); the newest complete one counts
     readable/<layer>/            headered CSV copies
+    published/                   single CSV files for readers
 
 Partitioned tables are written with dynamic partition overwrite, so a retried
 batch or run replaces its own partition and never appends to it. A lake may sit
@@ -20,13 +23,16 @@ partition this lake writes supersedes the base rows of the same id.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from barcast import schemas
+from barcast.operators import loads
 from barcast.sources import files
-from barcast.sources.csv_export import csv_writer, export_csv, write_by_ticker
+from barcast.sources.csv_export import csv_writer, export_csv, sheet_writer, write_by_ticker
 from barcast.sources.tables import Tables, conform, read_parquet
 
 SILVER_WITH_BATCH = StructType([*schemas.SILVER.fields, StructField("batch_id", LongType())])
@@ -42,9 +48,21 @@ class Lake:
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
+    def _versions(self, folder: str, pattern: str = "*/_SUCCESS") -> list[int]:
+        """Numbers of the complete versions in a folder, or of all that ``pattern`` finds."""
+        found = files.glob_paths(self.spark, f"{folder}/{pattern}")
+        return sorted(int(p.removesuffix("/_SUCCESS").rsplit("/", 1)[-1]) for p in found)
+
+    @property
+    def bronze_version(self) -> int:
+        """Number of the last complete compaction; 0 before the first."""
+        found = files.glob_paths(self.spark, self.path("compacted", "*", "bars", "_SUCCESS"))
+        return max((int(p.rsplit("/", 3)[-3]) for p in found), default=0)
+
     @property
     def bronze_path(self) -> str:
-        return self.path("bronze")
+        version = self.bronze_version
+        return self.path("compacted", str(version), "batches") if version else self.path("bronze")
 
     @property
     def silver_path(self) -> str:
@@ -98,7 +116,9 @@ class Lake:
         )
 
     def bronze(self) -> DataFrame:
-        base = self.base.bronze_bars() if self.base else None
+        version, base = self.bronze_version, self.base.bronze_bars() if self.base else None
+        if version:
+            base = read_parquet(self.spark, self.path("compacted", str(version), "bars"), schemas.BRONZE, "bronze")
         return self._read_partitioned(self.bronze_path, "batch_id", schemas.BRONZE, base)
 
     def bronze_batches(self) -> list[int]:
@@ -114,6 +134,53 @@ class Lake:
         nothing = self.spark.range(1).select(*columns, F.lit(batch_id).cast("long").alias("batch_id"))
         self._write_partition(nothing, self.bronze_path, "batch_id")
 
+    def write_compacted_bronze(self, bars: DataFrame) -> None:
+        """Put ``bars`` in place of all of bronze. The new version counts once it is complete.
+
+        A stop on the way leaves the old one in force. Loads must not run meanwhile: what they
+        write goes to the old version.
+        """
+        number = max(self._versions(self.path("compacted"), "*"), default=0) + 1
+        dealt = bars.select(schemas.names(schemas.BRONZE)).hint("rebalance", "ticker").sortWithinPartitions("ticker", "date")
+        dealt.write.parquet(self.path("compacted", str(number), "bars"))
+
+    # --- catalogue of bronze ----------------------------------------------------------
+    @property
+    def catalogue_path(self) -> str:
+        return self.path("meta", "catalogue", str(self.bronze_version))
+
+    def _catalogue_entries(self) -> DataFrame:
+        """Entries of this version of bronze, and a mark without a ticker for every batch written since it was first counted."""
+        first, later, schema = f"{self.catalogue_path}/first", f"{self.catalogue_path}/batches", schemas.CATALOGUE
+        if not files.exists(self.spark, f"{first}/_SUCCESS"):
+            loads.catalogue(self.bronze()).write.mode("overwrite").parquet(first)
+        entries, ids = self.spark.read.schema(schema).parquet(first), self._written_ids(later, "batch_id")
+        if not ids:
+            return entries
+        return entries.filter(~F.col("batch_id").isin(ids)).unionByName(read_parquet(self.spark, later, schema, "catalogue"))
+
+    def catalogue(self) -> DataFrame:
+        """What every batch of bronze brought per ticker, without reading bars that are catalogued.
+
+        All of bronze is counted once; then each load adds its batch. A batch whose load or
+        entries were not finished is counted now.
+        """
+        known = self._catalogue_entries().groupBy("batch_id").agg(
+            F.bool_or(F.col("ticker").isNull() & F.col("rows").isNull()).alias("begun")).collect()
+        lacking = set(self.bronze_batches()) - {r["batch_id"] for r in known}
+        for batch_id in sorted(lacking | {r["batch_id"] for r in known if r["begun"]}):
+            self.write_catalogue(batch_id, self.bronze().filter(F.col("batch_id") == batch_id))
+        return self._catalogue_entries().filter("ticker is not null")
+
+    def write_catalogue(self, batch_id: int, batch: DataFrame | None) -> None:
+        """Replace a batch's entries by those of its bars; None marks a load that has begun."""
+        known = {"batch_id": batch_id, "rows": None if batch is None else 0}
+        mark = [F.lit(known.get(f.name)).cast(f.dataType).alias(f.name) for f in schemas.CATALOGUE]
+        entries = self.spark.range(1).select(*mark)
+        if batch is not None:
+            entries = entries.unionByName(loads.catalogue(batch))
+        self._write_partition(entries.coalesce(1), f"{self.catalogue_path}/batches", "batch_id")
+
     def forecast_history(self) -> DataFrame:
         base = self.base.forecast_history() if self.base else None
         return self._read_partitioned(self.forecasts_path, "run_id", schemas.FORECAST_HISTORY, base)
@@ -131,6 +198,12 @@ class Lake:
         base = self.base.lstm_models() if self.base else None
         return self._read_partitioned(self.models_path, "run_id", schemas.LSTM_MODELS, base)
 
+    def replace_models(self, run_id: int, rows: DataFrame) -> None:
+        """Make ``rows`` the only models of the run; a row without a ticker, which readers skip, lets there be none."""
+        nothing = [F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.LSTM_MODELS if f.name != "run_id"]
+        mark = self.spark.range(1).select(*nothing, F.lit(run_id).cast("long").alias("run_id"))
+        self._write_partition(mark.unionByName(rows.select(schemas.names(schemas.LSTM_MODELS))), self.models_path, "run_id")
+
     def write_models(self, rows: DataFrame) -> None:
         """Store a run's models; those that an earlier try of the run stored for other tickers stay."""
         rows = rows.select(schemas.names(schemas.LSTM_MODELS)).checkpoint()
@@ -171,7 +244,7 @@ class Lake:
     # --- watermark --------------------------------------------------------------------
     def watermarks(self) -> DataFrame:
         """The committed watermark; the base table's when this lake has none yet."""
-        versions = self._watermark_versions("*/_SUCCESS")
+        versions = self._versions(self.watermark_path)
         if versions:
             raw = self.spark.read.schema(schemas.WATERMARKS).json(f"{self.watermark_path}/{versions[-1]:09d}")
             return conform(raw, schemas.WATERMARKS, "watermark")
@@ -179,16 +252,12 @@ class Lake:
             return self.base.load_marks()
         return self.spark.createDataFrame([], schemas.WATERMARKS)
 
-    def _watermark_versions(self, pattern: str) -> list[int]:
-        found = files.glob_paths(self.spark, f"{self.watermark_path}/{pattern}")
-        return sorted(int(p.removesuffix("/_SUCCESS").rsplit("/", 1)[-1]) for p in found)
-
     def commit_watermarks(self, marks: DataFrame) -> None:
         """Write the new watermark beside the committed one; it counts once it is complete.
 
         A stop on the way leaves the old one in force.
         """
-        number = max(self._watermark_versions("*"), default=0) + 1
+        number = max(self._versions(self.watermark_path, "*"), default=0) + 1
         marks.select(schemas.names(schemas.WATERMARKS)).write.json(f"{self.watermark_path}/{number:09d}")
 
     # --- readable copies ------------------------------------------------------------------
@@ -200,6 +269,29 @@ class Lake:
         """CSV folders by ticker, as Spark lays them out."""
         write_by_ticker(df, self.readable_path(layer))
 
+    def export_bronze(self, batch_id: int, batch: DataFrame, held: bool) -> None:
+        """Bring the CSV copy of bronze up to date with a load; ``held`` tells that it replaced its batch.
+
+        The batch gets a folder of its own. What bronze held before the first load is copied once.
+        """
+        version = self.bronze_version
+        layer = f"bronze-{version}" if version else "bronze"
+        own, earlier = f"{layer}/batch_id={batch_id}", self.readable_path(f"{layer}/earlier")
+        stale = held and not files.exists(self.spark, self.readable_path(own))
+        self.export_by_ticker(batch, own)
+        if stale or not files.exists(self.spark, f"{earlier}/_SUCCESS"):
+            copied = self._written_ids(self.readable_path(layer), "batch_id")
+            csv_writer(self.bronze().filter(~F.col("batch_id").isin(copied))).csv(earlier)
+
+    def publish(self, df: DataFrame, name: str) -> str:
+        """Write a small table as one CSV file, which replaces the published one in one step."""
+        folder, target = self.path("published", f"_{name}-{uuid.uuid4().hex[:12]}"), self.path("published", name)
+        sheet_writer(df.coalesce(1)).csv(folder)
+        part, = files.glob_paths(self.spark, f"{folder}/*.csv")
+        files.replace(self.spark, part, target)
+        files.delete_own(self.spark, folder)
+        return target
+
     def export_whole(self, df: DataFrame, layer: str) -> None:
         """CSV files of a run's few rows per ticker."""
         csv_writer(df).csv(self.readable_path(layer))
