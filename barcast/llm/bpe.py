@@ -22,7 +22,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barcast.llm.columns import free_name
+from barcast.llm.columns import free_name, without_dots
 from barcast.llm.words import parts
 
 # Contractions, words with the space before them, numbers, other signs, white space.
@@ -221,7 +221,7 @@ def encode(docs: DataFrame, rank_file: str, text: str = "text", into: str = "ids
     are not known: their strings are ordinary text. A null or empty text has no ids; the
     text column and all others stay, and a column already named ``into`` is replaced.
     """
-    docs = docs.drop(into)
+    docs, dotted = without_dots(docs.drop(into))
     spark = docs.sparkSession
     spark.sparkContext.addFile(rank_file)
     name, schema = rank_file.rsplit("/", 1)[-1], docs.withColumn(into, F.lit(None).cast("array<int>")).schema
@@ -235,7 +235,7 @@ def encode(docs: DataFrame, rank_file: str, text: str = "text", into: str = "ids
                 lists = pa.ListArray.from_arrays(ends, pa.array(ids, pa.int32()))
                 yield pa.RecordBatch.from_arrays([*part.columns, lists], names=[*part.schema.names, into])
 
-    return docs.mapInArrow(run, schema)
+    return docs.mapInArrow(run, schema).withColumnsRenamed(dotted)
 
 
 def decode(tokens: DataFrame, rank_file: str, ids: str = "ids", into: str = "decoded") -> DataFrame:

@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barcast.llm.labels import labelled_sample
+from barcast.llm.columns import without_dots
+from barcast.llm.labels import labelled_features
 from barcast.llm.words import find_words, parts, text_buffer
 
 EXAMPLES = 5_000
@@ -24,10 +25,11 @@ STEPS = 150
 RATE = 0.1
 PENALTY = 1e-4
 MARKS = [b"!", b"|", b"#$%&*", b".,;:", b"<>{}[]=\\/_~^", b"0123456789"]
+FEATURES = 2 * len(MARKS) + 8
 
 
 def line_features(texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Features of all lines with a word in them, each line's length, and each text's first line."""
+    """What all lines with a word in them look like, each line's length, and each text's first line."""
     data, offsets = text_buffer(texts)
     lines = find_words(data, offsets, b"\n\r")
     words = find_words(data, offsets)
@@ -37,7 +39,7 @@ def line_features(texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     starts, ends, first, last = lines.starts[full], lines.ends[full], first[full], last[full]
     of_text = np.concatenate([[0], np.cumsum(full)])[lines.first]
     if not len(starts):
-        return np.zeros((0, 3 * (2 * len(MARKS) + 8) + 1)), starts, of_text
+        return np.zeros((0, FEATURES)), starts, of_text
     length, count = (ends - starts).astype(float), (last - first).astype(float)
 
     def share(table: bytes | range) -> np.ndarray:
@@ -67,11 +69,19 @@ def line_features(texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         [*[np.sqrt(m) for m in marks], *[(m > 0.08).astype(float) for m in marks],
          share(range(65, 91)), share(range(128, 256)), repeats, (repeats > 0.3).astype(float), twice,
          np.log1p(length) / 8, np.minimum(length / count, 40) / 10, (count < 3).astype(float)], 1)
-    neighbours = np.zeros((len(own), 2 * own.shape[1]))
-    inner = owner[1:] == owner[:-1]
-    neighbours[1:, : own.shape[1]] = own[:-1] * inner[:, None]
-    neighbours[:-1, own.shape[1]:] = own[1:] * inner[:, None]
-    return np.concatenate([own, neighbours, np.ones((len(own), 1))], 1), length, of_text
+    return own, length, of_text
+
+
+def with_neighbours(own: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Every line's features, those of the lines before and after it in the text, and a constant."""
+    inner = np.ones((max(len(own) - 1, 0), 1))
+    inner[first[(first > 0) & (first < len(own))] - 1] = 0
+    out = np.zeros((len(own), 3 * FEATURES + 1))
+    out[:, :FEATURES] = own
+    out[1:, FEATURES: 2 * FEATURES] = own[:-1] * inner
+    out[:-1, 2 * FEATURES: -1] = own[1:] * inner
+    out[:, -1] = 1
+    return out
 
 
 def forward_backward(good: np.ndarray, link: np.ndarray, first: np.ndarray):
@@ -111,27 +121,28 @@ class QualityModel:
     empty: float
     curve: tuple[float, float]
 
-    def document_means(self, texts) -> np.ndarray:
-        features, length, first = line_features(texts)
-        chance, _ = forward_backward(features @ self.weights, self.link, first)
+    def document_means(self, own: np.ndarray, length: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """Mean chance of each text's lines to be good, by line length; NaN without a line."""
+        chance, _ = forward_backward(with_neighbours(own, first) @ self.weights, self.link, first)
         owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
         total = np.bincount(owner, length, len(first) - 1)
         mean = np.bincount(owner, length * chance, len(first) - 1) / np.maximum(total, 1)
         return np.where(total > 0, mean, np.nan)
 
     def score(self, texts) -> np.ndarray:
-        mean = self.document_means(texts)
+        mean = self.document_means(*line_features(texts))
         slope, shift = self.curve
         odds = np.log(np.clip(mean, 1e-4, 1 - 1e-4) / np.clip(1 - mean, 1e-4, 1 - 1e-4))
         return np.where(np.isnan(mean), self.empty, 1 / (1 + np.exp(-(slope * odds + shift))))
 
 
-def fit_quality(texts, good: np.ndarray, steps: int = STEPS) -> QualityModel:
+def fit_quality(lines: tuple[np.ndarray, np.ndarray, np.ndarray], good: np.ndarray, steps: int = STEPS) -> QualityModel:
     """Learn the field from documents marked good (1) or bad (0); their lines carry the mark.
 
-    Maximum likelihood by gradient steps with momentum; documents weigh alike.
+    ``lines`` is what ``line_features`` gives. Maximum likelihood by gradient steps with momentum; documents weigh alike.
     """
-    features, _, first = line_features(texts)
+    first = lines[2]
+    features = with_neighbours(lines[0], first)
     size = np.diff(first)
     mark = np.repeat(np.asarray(good, float), size)
     weight = np.repeat(1 / np.maximum(size, 1), size)
@@ -152,7 +163,7 @@ def fit_quality(texts, good: np.ndarray, steps: int = STEPS) -> QualityModel:
     prior = (np.sum(good) + 0.5) / (len(good) + 1)
     none = size == 0
     model = QualityModel(weights, link, (np.sum(good[none]) + prior) / (none.sum() + 1), (1.0, 0.0))
-    model.curve = _logistic(model.document_means(texts)[~none], good[~none])
+    model.curve = _logistic(model.document_means(*lines)[~none], good[~none])
     return model
 
 
@@ -176,7 +187,7 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> D
     Texts without a word, null ones included, get the share of good ones among such
     examples, or among all where there are none.
     """
-    docs = docs.drop("quality")
+    docs, dotted = without_dots(docs.drop("quality"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,10 +195,19 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> D
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(shared.value.score(batch[text]))], names=[*batch.schema.names, "quality"])
 
-    return docs.mapInArrow(run, docs.withColumn("quality", F.lit(0.0)).schema)
+    return docs.mapInArrow(run, docs.withColumn("quality", F.lit(0.0)).schema).withColumnsRenamed(dotted)
 
 
 def quality_model(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> QualityModel:
     """Fit on at most ``examples`` labelled documents (``doc_id``, ``text``; ``doc_id``, ``label``)."""
-    sample = labelled_sample(docs, labels, examples)
-    return fit_quality(sample["text"], sample["label"].to_numpy().astype(float))
+
+    def lines(texts: pa.Array) -> dict[str, pa.Array]:
+        own, length, first = line_features(texts)
+        return {"own": pa.ListArray.from_arrays(pa.array(first * FEATURES, pa.int32()), pa.array(own.ravel(), pa.float32())),
+                "lengths": pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(length, pa.float64()))}
+
+    sample = labelled_features(docs, labels, examples, lines, "own array<float>, lengths array<double>")
+    lengths = sample["lengths"].combine_chunks()
+    own = sample["own"].combine_chunks().flatten().to_numpy().astype(float).reshape(-1, FEATURES)
+    first = np.concatenate([[0], np.cumsum(np.diff(lengths.offsets.to_numpy()))])
+    return fit_quality((own, lengths.flatten().to_numpy(), first), sample["label"].to_numpy().astype(float))

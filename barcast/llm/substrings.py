@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barcast.llm.columns import free_name
+from barcast.llm.columns import free_name, without_dots
 from barcast.llm.words import WHITE_SPACE, find_words, mix, rolling_hashes, text_buffer
 
 WINDOW = 35
@@ -35,7 +35,7 @@ def remove_repeated_passages(
     A null text stays null with zero words; equal rows each stay a row; an empty
     table gives an empty one.
     """
-    docs = docs.drop("n_words", "n_removed")
+    docs, dotted = without_dots(docs.drop("n_words", "n_removed"))
     group, bucket = free_name(docs, "group"), free_name(docs, "bucket")
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     groups = max(1, -(-size // group_bytes))
@@ -57,7 +57,7 @@ def remove_repeated_passages(
     schema = docs.withColumns({"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")}).schema
     for field in schema.fields:
         field.nullable = True
-    return dealt.groupBy(group).cogroup(repeated.groupBy(group)).applyInArrow(cut, schema)
+    return dealt.groupBy(group).cogroup(repeated.groupBy(group)).applyInArrow(cut, schema).withColumnsRenamed(dotted)
 
 
 def _windows(docs: pa.Table, text: str, order: list[str], window: int, buckets: int):

@@ -209,6 +209,32 @@ def test_nearest_examples_are_exact():
         assert found.tolist() == order and np.allclose(cosine, want[order])
 
 
+def test_blocks_without_near_examples_are_skipped():
+    rng = np.random.default_rng(7)  # three subjects with words of their own
+    terms = np.concatenate([np.sort(rng.choice(30, 12, False)) + 30 * (i % 3) for i in range(2000)])
+    owner, weight = np.repeat(np.arange(2000), 12), np.full(24_000, 12**-0.5)
+    index = toxicity.ExampleIndex(owner, terms, weight, 2000, 90)
+    dense = np.zeros((2000, 90))
+    dense[owner, terms] = weight
+    for i, (found, cosine) in enumerate(index.nearest(owner, terms, weight, 2000, 5, but=True)):
+        want = np.round(dense @ dense[i], 6)
+        want[i] = 0
+        assert found.tolist() == np.lexsort((np.arange(2000), -want))[:5].tolist() and np.allclose(cosine, want[found], atol=1e-6)
+    assert index.skipped > 0.5 * 2000 * index.blocks
+
+
+def test_a_text_toxic_only_at_its_end_counts_as_such(spark):
+    rng = random.Random(9)  # made-up texts
+
+    def text(size):
+        return " ".join(f"w{rng.randrange(300)}" for _ in range(size))
+
+    rows = [(i, text(6000) + " insult" if i % 4 == 0 else text(6000), int(i % 4 == 0)) for i in range(80)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    scored = toxicity.score_toxicity(docs, toxicity.toxicity_model(docs, docs))
+    assert all((r.toxicity >= 0.3) == (r.label == 1) for r in scored.collect())
+
+
 def test_copy_of_a_toxic_example_with_rare_words_is_found(spark):
     rng = random.Random(8)  # made-up texts; the words of the last toxic one stand in no other
 
@@ -254,9 +280,10 @@ def test_line_chances_match_enumeration():
 def test_classifiers_take_odd_texts():
     texts = pa.array([None, "", "\n\n", "good text here", "bad!! bad!!", "good text here", "x" * 100_000])
     marks = np.array([0, 1, 1, 1, 0, 1, 1])
-    for model in (quality.fit_quality(texts, marks), quality.fit_quality(texts[:0], marks[:0])):
+    for model in (quality.fit_quality(quality.line_features(texts), marks), quality.fit_quality(quality.line_features(texts[:0]), marks[:0])):
         assert np.isfinite(model.score(texts)).all() and len(model.score(texts[:0])) == 0
-    for model in (toxicity.fit_toxicity(texts, np.arange(7), 1 - marks), toxicity.fit_toxicity(texts[:0], np.arange(0), marks[:0])):
+    for some in (texts, texts[:0]):
+        model = toxicity.fit_toxicity(toxicity.count_terms(some), np.arange(len(some)), 1 - marks[: len(some)])
         assert np.isfinite(model.score(texts)[0]).all()
 
 
@@ -270,7 +297,10 @@ text.<p>Second &eacute;, and so on.</div><form><p>Mail</p></form><aside>Side</as
 @pytest.mark.parametrize("page, text", [
     (PAGE, "Title & more\nFirst, with bold, text.\nSecond é, and so on."), (None, ""), ("", ""), ("<p>", ""), ("plain", "plain"),
     ("<article><section><p>One.</p></section><section><p>Two, a, b, c.</p></section></article>", "One.\nTwo, a, b, c."),
-    ("<div>" * 3000 + "deep", "deep"), ("<p>cut <a href=\"x", "cut"),
+    ("<div>" * 3000 + "deep", "deep"), ("<p>cut <a href=\"x", "cut"), ("<div>" * 80_000 + "<p>deeper" + "<li>x" * 3000, "deeper" + "\nx" * 3000),
+    ('<body><h1 class="entry-header">Head</h1><div class="content"><p class="alert">One, two, three.</p><section class="notice-of-death">'
+     '<p>He died, in May.</p></section></div><p>Short.</p><div class="site-notice">Gone</div><div class="related-posts"><p>Gone</p></div>',
+     "Head\nOne, two, three.\nHe died, in May.\nShort."),
 ])
 def test_main_text_of_made_up_pages(page, text):
     assert html.main_text(page) == text
@@ -288,6 +318,31 @@ def test_roles_of_made_up_conversations(spark):
     assert text == "<|user|>\nWhat is it?\nMore of it.\n<|end|>\n<|assistant|>\nIt is < |end|> that.\n<|end|>\n"
 
 
+def test_a_noted_role_holds_for_the_whole_text(spark):
+    said = "My laptop fails.\nModel: X200\nSystem: Windows 11\nWhat now?"  # made-up turns
+    told = "An example:\nQ: Who?\nA: Me."
+    rows = [(1, 1, "user", said), (1, 2, "assistant", told), (1, 3, "user", "A: fine"), (2, 1, None, "Q: Who?\nA: Me.")]
+    got = {r.conv_id: r for r in chat.format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}
+    assert got[1].roles == ["user", "assistant", "user"] and got[2].roles == ["user", "assistant"]
+    assert got[1].text == "".join(chat.TURN.format(role=r, text=t) for r, t in (("user", said), ("assistant", told), ("user", "A: fine")))
+
+
+def test_columns_with_dots_and_common_names_stay(spark):
+    rows = [(1, "some words here", 1, 2, 3), (2, None, 1, 2, 3), (3, "some words here", 1, 2, 3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, c int, k int, `a.b` int")
+    marks = np.array([1, 0, 1])
+    texts = pa.array([r[1] for r in rows])
+    results = [
+        quality.score_quality(docs, quality.fit_quality(quality.line_features(texts), marks)), bpe.encode(docs, queries.rank_file()),
+        toxicity.score_toxicity(docs, toxicity.fit_toxicity(toxicity.count_terms(texts), np.arange(3), marks)),
+        substrings.remove_repeated_passages(docs), html.extract_main_text(docs.withColumnRenamed("text", "html")),
+    ]
+    for result in results:
+        assert {"c", "k", "a.b"} <= set(result.columns) and [r["a.b"] for r in result.collect()] == [3, 3, 3]
+    kept = neardup.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2]
+
+
 def test_long_conversations_have_the_roles_of_the_uncut_ones(spark):
     # Made-up turns without a noted role: a system prompt, then user and assistant in turn.
     said = ["You are a guide.", *(("Where is it?", "- Behind the gate.")[i % 2] if i < 200 else f"Word {i}." for i in range(299))]
