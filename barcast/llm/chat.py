@@ -2,7 +2,8 @@
 
 A hidden Markov model reads a conversation line by line. Its states are the roles; a line
 shows a speaker marker (its own, such as "Human:", or the role noted for its turn) and
-features such as a question or a code fence. The Viterbi path gives every line its role,
+features such as a question or a code fence. A turn with a noted role is one step that can
+have no other role, whatever its lines look like. The Viterbi path gives every line its role,
 and lines of one role in a row are rendered as one turn.
 """
 
@@ -44,7 +45,7 @@ FEATURES = [
 ]
 SHOWN = np.log([p for _, p in FEATURES])
 HIDDEN = np.log(1 - np.exp(SHOWN))
-CERTAIN, WRONG = log(0.98), log(0.01)
+CERTAIN, WRONG, RULED_OUT = log(0.98), log(0.01), -1e6
 
 
 def role_number(name: str | None) -> int | None:
@@ -69,15 +70,17 @@ def read_lines(turns: list[tuple[str | None, str]]) -> tuple[list[str], np.ndarr
     lines, scores, moves = [], [], []
     for name, text in turns:
         noted = role_number(name)
-        for n, line in enumerate(text.split("\n")):
-            found = MARKER.match(line)
-            marked = NAMES[found[1].lower()] if found else noted if n == 0 else None
+        # A noted role holds for the whole text: lines such as "Model: X200" or "Q: ..." are part of it.
+        for n, line in enumerate(text.split("\n") if noted is None else [text]):
+            found = MARKER.match(line) if noted is None else None
+            marked = NAMES[found[1].lower()] if found else noted
             if found:
                 line = line[found.end():]
             seen = np.array([bool(f.search(line)) for f, _ in FEATURES])
             score = np.where(seen[:, None], SHOWN, HIDDEN).sum(0)
             if marked is not None:
-                score = score + [CERTAIN if r == marked else WRONG for r in range(len(ROLES))]
+                wrong = WRONG if noted is None else RULED_OUT
+                score = score + [CERTAIN if r == marked else wrong for r in range(len(ROLES))]
             lines.append(line)
             scores.append(score)
             moves.append(FOLLOWS if n == 0 or found else STAYS)

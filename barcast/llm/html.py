@@ -9,6 +9,7 @@ as menu, header, footer, sidebar, notice, advert, form or comment is left out be
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -16,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barcast.llm.columns import without_dots
+
 TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)(?:>|[\"'][^>]*(?:>|\Z)|\Z)",
@@ -36,15 +39,18 @@ CLOSES = {
     "li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
     "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
 }
-# Words in class, id or role that name what is no part of an article.
+# Names in class, id or role of what is no part of an article: one of these words, alone or behind others,
+# with at most a word for its box after it. A header counts if it is the page's own, not an entry's.
 CLUTTER = re.compile(
-    r"(?<![a-z])(?:ads?|adverts?|advertis\w*|adsense|adslot|banner|sponsor\w*|promo\w*|cookies?|consent|gdpr|notices?|alerts?|popup|"
+    r"(?:\w+[-_])*?(?:ads?|adverts?|advertis\w*|adsense|adslot|banner|sponsor\w*|promo\w*|cookies?|consent|gdpr|popup|"
     r"modal|overlay|newsletter|subscri\w*|sign-?up|login|paywall|share|sharing|social|related|recommend\w*|sidebar|side-bar|"
-    r"aside|widget|comments?|commentlist|comment\w*|disqus|replies|respond|breadcrumbs?|nav|navbar|navigation|menu|toolbar|"
-    r"masthead|header|site-?header|page-?header|footer|site-?footer|copyright|pagination|pager|skip-?link|search|tags|"
-    r"contentinfo|complementary|toc)(?![a-z])",
+    r"aside|widget|comments?|commentlist|disqus|replies|respond|breadcrumbs?|nav|navbar|navigation|menu|toolbar|"
+    r"masthead|footer|copyright|pagination|pager|skip-?link|search|tags|contentinfo|complementary|toc|notices?|alerts?)"
+    r"(?:[-_](?:area|bar|block|box|buttons?|container|content|form|inner|item|links?|list|posts?|section|slot|unit|widgets?|wrap|wrapper|\d+))*"
+    r"|(?:(?:site|page|top|main|global)[-_]?)?header",
     re.I,
 )
+NOTICE = re.compile(r"notice|alert", re.I)
 ARTICLE = re.compile(r"(?<![a-z])(?:article|articlebody|content|entry|main|post|story|text|body)(?![a-z])", re.I)
 
 
@@ -59,8 +65,10 @@ def _clutter(tag: str, attributes: str, inside_article: bool) -> bool:
             return True
         if name == "style" and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value, re.I):
             return True
-        if name in ("class", "id", "role") and CLUTTER.search(value) and not (tag in ("article", "main")):
-            return True
+        if name in ("class", "id", "role") and tag not in ("article", "main"):
+            named = [word for word in value.split() if CLUTTER.fullmatch(word)]
+            if any(tag not in PARAGRAPHS or not NOTICE.search(word) for word in named):
+                return True
     return False
 
 
@@ -82,7 +90,12 @@ class _Page:
             self._pieces, self._linked = [], 0
 
     def _read(self, html: str) -> None:
-        stack, names = [0], ["html"]  # open block elements
+        stack, names, opened = [0], ["html"], Counter()  # open block elements, and how many of each name
+
+        def close(keep: int) -> None:
+            opened.subtract(names[keep:])
+            del stack[keep:], names[keep:]
+
         inline: list[str] = []
         hidden, at, links = None, 0, 0  # hidden: the open elements' number when clutter began
         while at < len(html):
@@ -125,21 +138,17 @@ class _Page:
             if tag in VOID:
                 continue
             if closing:
-                if tag in names[1:]:
-                    keep = len(names) - 1 - names[::-1].index(tag)
-                    del stack[keep:], names[keep:]
+                if opened[tag]:
+                    close(next(i for i in range(len(names) - 1, 0, -1) if names[i] == tag))
             else:
                 if tag in CLOSES:
                     ends, limits = CLOSES[tag]
-                    for i in range(len(names) - 1, 0, -1):
-                        if names[i] in limits:
-                            break
-                        if names[i] in ends:
-                            del stack[i:], names[i:]
-                            break
-                elif "p" in names[1:]:
-                    keep = len(names) - 1 - names[::-1].index("p")
-                    del stack[keep:], names[keep:]
+                    if any(opened[end] for end in ends):
+                        nearest = next(i for i in range(len(names) - 1, 0, -1) if names[i] in limits or names[i] in ends)
+                        if names[nearest] in ends:
+                            close(nearest)
+                elif opened["p"]:
+                    close(next(i for i in range(len(names) - 1, 0, -1) if names[i] == "p"))
             inline, links = [], 0
             if hidden is not None and (hidden < 0 or len(stack) < hidden):
                 hidden = None
@@ -147,10 +156,11 @@ class _Page:
                 self.tags.append(tag)
                 self.parents.append(stack[-1])
                 self.good.append(bool(tag in ("article", "main") or found[3] and ARTICLE.search(found[3])))
-                if hidden is None and _clutter(tag, found[3], "article" in names or "main" in names):
+                if hidden is None and _clutter(tag, found[3], opened["article"] or opened["main"]):
                     hidden = len(stack) + 1
                 stack.append(len(self.tags) - 1)
                 names.append(tag)
+                opened[tag] += 1
         if hidden is None:
             self._end_block(stack[-1])
 
@@ -163,46 +173,48 @@ def main_text(html: str | None) -> str:
     page = _Page(html or "")
     if not page.blocks:
         return ""
-    points, letters, linked = ({} for _ in range(3))
+    size = len(page.tags)
+    points, letters, linked = [0.0] * size, [0] * size, [0] * size
     for element, text, links in page.blocks:
         worth = 1 + text.count(",") + min(len(text) / 100, 3)
         at = page.parents[element] if page.tags[element] in PARAGRAPHS and element else element
-        step, up = 1, element
-        while up >= 0:
-            letters[up] = letters.get(up, 0) + len(text)
-            linked[up] = linked.get(up, 0) + links
-            up = page.parents[up]
+        letters[element] += len(text)
+        linked[element] += links
+        step = 1
         while at >= 0 and step < 1 << 40:
-            points[at] = points.get(at, 0) + worth / step
+            points[at] += worth / step
             at, step = page.parents[at], step * 2 if page.tags[at] not in ("article", "main") else step * 8
-    score = {e: p * (1 - linked[e] / letters[e]) * (1.25 if page.good[e] else 1) for e, p in points.items()}
-    best = max(score, key=lambda e: (score[e], -e))
+    for element in range(size - 1, 0, -1):  # children come after their parents
+        letters[page.parents[element]] += letters[element]
+        linked[page.parents[element]] += linked[element]
+    score = [p * (1 - linked[e] / letters[e]) * (1.25 if page.good[e] else 1) if p else 0.0 for e, p in enumerate(points)]
+    below = [0.0] * size
+    for element in range(1, size):
+        below[page.parents[element]] += score[element]
+    best = max((e for e in range(size) if points[e]), key=lambda e: (score[e], -e))
     # Sections of one article share a parent: go up while the parent holds more of the same kind.
     while (up := page.parents[best]) > 0 and page.tags[best] not in ("article", "main") and page.tags[up] != "body":
-        beside = sum(p for e, p in score.items() if page.parents[e] == up and e != best)
-        if not (page.good[up] or page.tags[up] in ("article", "main") or beside >= 0.2 * score[best]):
+        if not (page.good[up] or page.tags[up] in ("article", "main") or below[up] - score[best] >= 0.2 * score[best]):
             break
         best = up
-    kept, up = {best}, page.parents[best]
-    for element in {e for e in letters if page.parents[e] == up and e != best and up >= 0}:
-        plain = linked[element] / letters[element] < 0.25
-        paragraph = page.tags[element] in PARAGRAPHS and (letters[element] > 80 or page.tags[element][0] == "h")
-        if plain and (paragraph or score.get(element, 0) >= max(3, 0.2 * score[best])):
-            kept.add(element)
-
-    def inside(element: int) -> bool:
-        while element >= 0:
-            if element in kept:
-                return True
-            element = page.parents[element]
-        return False
-
-    return "\n".join(text for element, text, _ in page.blocks if inside(element))
+    kept, up = [False] * size, page.parents[best]
+    for element in range(size):
+        if element == best:
+            kept[element] = True
+        elif page.parents[element] == up >= 0 and letters[element]:
+            plain = linked[element] / letters[element] < 0.25
+            kept[element] = plain and (page.tags[element] in PARAGRAPHS or score[element] >= max(3, 0.2 * score[best]))
+        elif element:
+            kept[element] = kept[page.parents[element]]
+    return "\n".join(text for element, text, _ in page.blocks if kept[element])
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", into: str = "text") -> DataFrame:
-    """Add column ``into`` with every page's main text; all other columns stay."""
-    pages = pages.drop(into) if into != html else pages
+    """Add column ``into`` with every page's main text; all other columns stay.
+
+    Repeated rows are read as often as they stand, and an empty table gives no row.
+    """
+    pages, dotted = without_dots(pages.drop(into) if into != html else pages)
     names = [c for c in pages.columns if c != into]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,4 +222,4 @@ def extract_main_text(pages: DataFrame, html: str = "html", into: str = "text")
             texts = pa.array([main_text(page.as_py()) for page in batch[html]], pa.string())
             yield pa.RecordBatch.from_arrays([*[batch[c] for c in names], texts], names=[*names, into])
 
-    return pages.mapInArrow(run, pages.select(*[f"`{c}`" for c in names]).withColumn(into, F.lit(None).cast("string")).schema)
+    return pages.mapInArrow(run, pages.select(*[f"`{c}`" for c in names]).withColumn(into, F.lit(None).cast("string")).schema).withColumnsRenamed(dotted)
