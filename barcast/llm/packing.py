@@ -14,7 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -23,11 +23,11 @@ from barcast.llm.words import WHITE_SPACE, parts, text_buffer
 
 END = 1
 POOL_TOKENS = 1 << 19
-PART_BYTES = 1 << 21
-KNOWN_PIECES = 400_000
+PART_BYTES = 8 << 20
+KNOWN_PIECES = 1_000_000
 _SPACE, _LETTER, _DIGIT, _MARK, _OTHER = range(5)
-_KINDS = np.array([_SPACE if b in WHITE_SPACE else _OTHER if b > 127 else _DIGIT if chr(b).isdigit() else _LETTER if chr(b).isalpha() else _MARK
-                   for b in range(256)], np.uint8)
+_KINDS = bytes(_SPACE if b in WHITE_SPACE else _OTHER if b > 127 else _DIGIT if chr(b).isdigit() else _LETTER if chr(b).isalpha() else _MARK
+               for b in range(256))
 
 
 @dataclass(frozen=True)
@@ -56,12 +56,12 @@ class PieceTokens:
         self.forget()
 
     def forget(self) -> None:
-        self.number: dict[bytes, int] = {}
+        self.number: dict[str, int] = {}
         self.ids, self.begins = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def encode(self, texts: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
         data, offsets = text_buffer(texts)
-        kind = _KINDS[data]
+        kind = np.frombuffer(data.tobytes().translate(_KINDS), np.uint8)
         cut = np.ones(len(data) + 1, bool)
         before, after = kind[:-1], kind[1:]
         cut[1:-1] = (before == _SPACE) | ((before == _LETTER) & (after != _LETTER) & (after != _OTHER)) | (after == _DIGIT) | (
@@ -73,47 +73,44 @@ class PieceTokens:
         ends = np.flatnonzero(closing & (kind != _SPACE)) + 1
         size = np.zeros(len(starts) + 1, np.int32)
         np.cumsum(ends - starts, out=size[1:])
-        pieces = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(size), pa.py_buffer(data[kind != _SPACE])])
+        pieces = pa.Array.from_buffers(pa.string(), len(starts), [None, pa.py_buffer(size), pa.py_buffer(data[kind != _SPACE])])
         pieces = pieces.dictionary_encode()
-        which = self._numbers(pieces.dictionary.to_pylist())[pieces.indices.to_numpy()]
+        which = self._numbers(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())[pieces.indices.to_numpy()]
         count = self.begins[which + 1] - self.begins[which]
         total = np.concatenate([[0], np.cumsum(count)])
         ids = self.ids[np.repeat(self.begins[which] - total[:-1], count) + np.arange(total[-1])]
         of_text = total[np.searchsorted(starts, offsets)]
         return [ids[a:b] for a, b in zip(of_text, of_text[1:])]
 
-    def _numbers(self, pieces: list[bytes]) -> np.ndarray:
+    def _numbers(self, pieces: list[str]) -> np.ndarray:
         """The numbers under which the ids of distinct pieces are kept."""
         if len(self.number) + len(pieces) > KNOWN_PIECES:
             self.forget()
         new = [p for p in pieces if p not in self.number]
-        texts = [p.decode("utf-8", "replace") for p in new]
-        words = [i for i, text in enumerate(texts) if text.isalpha()]
-        found = [self._encode_words(new, texts, words[i: i + 1000]) for i in range(0, len(words), 1000)]
-        found.append(self._encode_apart(new, texts, [i for i, text in enumerate(texts) if not text.isalpha()]))
-        for names, sizes, ids in found:
-            self.number.update(zip(names, range(len(self.number), len(self.number) + len(names))))
+        words, others = [p for p in new if p.isalpha()], [p for p in new if not p.isalpha()]
+        found = [self._encode_words(words[i: i + 1000]) for i in range(0, len(words), 1000)]
+        found.append(self._encode_apart(others))
+        self.number.update(zip(words + others, range(len(self.number), len(self.number) + len(new))))
+        for sizes, _ in found:
             self.begins = np.concatenate([self.begins, self.begins[-1] + np.cumsum(sizes, dtype=np.int64)])
-        self.ids = np.concatenate([self.ids, *[ids for _, _, ids in found]])
+        self.ids = np.concatenate([self.ids, *[ids for _, ids in found]])
         return np.fromiter(map(self.number.__getitem__, pieces), np.int64, len(pieces))
 
-    def _encode_words(self, new: list[bytes], texts: list[str], which: list[int]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-        """Encode words together, which is faster, unless one of them turns out to be several."""
-        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(texts[i] for i in which)], add_special_tokens=False)[0].ids, np.uint32)
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Number of ids of each word, and the ids. The words go as one text, which is faster, unless one proves to be several."""
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, np.uint32)
         ends = np.flatnonzero(self.ends_word[ids]) + 1
-        if len(ends) != len(which):
-            return self._encode_apart(new, texts, which)
-        return [new[i] for i in which], np.diff(ends, prepend=0), ids
+        return (np.diff(ends, prepend=0), ids) if len(ends) == len(words) else self._encode_apart(words)
 
-    def _encode_apart(self, new: list[bytes], texts: list[str], which: list[int]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast([texts[i] for i in which], add_special_tokens=False)]
-        return [new[i] for i in which], np.array([len(i) for i in ids], np.int64), np.array([i for own in ids for i in own], np.uint32)
+    def _encode_apart(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        return np.array([len(i) for i in ids], np.int64), np.array([i for own in ids for i in own], np.uint32)
 
 
 @lru_cache(maxsize=1)
-def piece_tokens(path: str) -> PieceTokens:
-    """The encoder of a Python worker, whose known pieces serve all tasks that it runs."""
-    return PieceTokens(path)
+def piece_tokens(name: str) -> PieceTokens:
+    """The encoder of a Python worker for a file that Spark sent along; its known pieces serve all tasks."""
+    return PieceTokens(SparkFiles.get(name))
 
 
 def fill_sequence(start: np.ndarray, size: np.ndarray, prompt: np.ndarray, limits: Limits) -> list[tuple[int, int, int]]:
@@ -170,7 +167,7 @@ def pack_examples(examples: DataFrame, tokenizer: str, key: str = "doc_id", text
     """Cut and arrange all examples into sequences; one row for every piece.
 
     An example is the tokens of its ``prompt`` (a column, if any), of its ``text`` and an end
-    token. ``tokenizer`` is a file that every executor can read. Returns ``key``, start and length
+    token. ``tokenizer`` is the path of a tokenizer file. Returns ``key``, start and length
     of the piece in its example, ids (unsigned 32-bit numbers, little-endian), doc_tokens (the
     example's length), sequence_id and offset, the piece's place in the sequence. Sequences have
     ``limits.tokens`` tokens or a power of two, so none needs padding. Null and empty texts are an end
@@ -179,10 +176,12 @@ def pack_examples(examples: DataFrame, tokenizer: str, key: str = "doc_id", text
     """
     rows = examples.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").cast("string").alias("text"),
                            (F.col(f"`{prompt}`").cast("string") if prompt else F.lit("")).alias("prompt"))
+    examples.sparkSession.sparkContext.addFile(tokenizer)
+    name = tokenizer.rsplit("/", 1)[-1]
     fields = ["start long", "length long", "ids binary", "doc_tokens long", "sequence_id long", "offset long"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = piece_tokens(tokenizer)
+        encoder = piece_tokens(name)
         number = TaskContext.get().partitionId() << 40
         keys: list = []
         ids: list[np.ndarray] = []
@@ -208,9 +207,9 @@ def pack_examples(examples: DataFrame, tokenizer: str, key: str = "doc_id", text
         for batch in (part for whole in batches for part in parts(whole, "text", PART_BYTES)):
             kind = batch.schema.field("key").type
             asked, told = encoder.encode(batch["prompt"]) if prompt else None, encoder.encode(batch["text"])
-            for i, (name, answer) in enumerate(zip(batch["key"].to_pylist(), told)):
+            for i, (one, answer) in enumerate(zip(batch["key"].to_pylist(), told)):
                 before = asked[i] if prompt else answer[:0]
-                keys.append(name)
+                keys.append(one)
                 ids.append(np.concatenate([before, answer, np.array([END], np.uint32)]))
                 start, spoken = np.append(start, 0), np.append(spoken, len(before))
             if sum(map(len, ids)) - start.sum() > POOL_TOKENS:
