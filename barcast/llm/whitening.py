@@ -8,6 +8,7 @@ standard deviations along them, are the matrix that projects all rows.
 from __future__ import annotations
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector
 from pyspark.mllib.linalg import DenseMatrix
 from pyspark.mllib.linalg.distributed import BlockMatrix, IndexedRowMatrix
@@ -64,6 +65,7 @@ def whiten(vectors: DataFrame, components: int = 8, key: str = "vec_id", vector:
     names = ["key", "n", "deviation", "whitened", "explained", "identity_error"]
     if n:
         matrix = IndexedRowMatrix(MLUtils.convertVectorColumnsFromML(centred, "vector"), n, d).toBlockMatrix(BLOCK_ROWS, d)
+        matrix.persist(StorageLevel.MEMORY_AND_DISK)  # three products read it
         splits = max(1, min(-(-n // BLOCK_ROWS), int(spark.conf.get("spark.sql.shuffle.partitions"))))
         variance, directions = np.linalg.eigh(scatter_matrix(matrix, splits) / n)
         order = np.argsort(-variance)[:components]
