@@ -63,14 +63,39 @@ def _weigh(owner, at, count, n, idf):
     return owner, at, weight / np.sqrt(np.bincount(owner, weight**2, n))[owner]
 
 
-def _vectors(owner, term, n, terms, idf):
-    """Unit TF-IDF vectors over ``terms`` as (text, term number, weight) of the entries."""
-    if not len(terms):
-        return owner[:0], owner[:0], np.zeros(0)
-    at = np.minimum(np.searchsorted(terms, term), len(terms) - 1)
-    known = terms[at] == term
-    entry, count = np.unique(owner[known] * len(terms) + at[known], return_counts=True)
-    return _weigh(entry // len(terms), entry % len(terms), count, n, idf)
+class TermNumbers:
+    """Finds the places of hashes in a sorted list of them, by their upper bits and a few steps from there."""
+
+    BITS = 19
+
+    def __init__(self, terms: np.ndarray):
+        self.terms = terms
+        edges = np.arange(1 << self.BITS, dtype=np.uint64) << np.uint64(64 - self.BITS)
+        self.begins = np.append(np.searchsorted(terms, edges), len(terms)).astype(np.int32)
+        self.steps = int(np.diff(self.begins).max())
+
+    def find(self, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the hashes are in the list, and the places of these."""
+        left = np.arange(len(asked))
+        at = self.begins[asked >> np.uint64(64 - self.BITS)]
+        places = np.full(len(asked), -1, np.int64)
+        for _ in range(self.steps):
+            inside = at < len(self.terms)
+            left, at = left[inside], at[inside]
+            here = self.terms[at]
+            same, more = here == asked[left], here < asked[left]
+            places[left[same]] = at[same]
+            left, at = left[more], at[more] + 1
+        known = np.flatnonzero(places >= 0)
+        return known, places[known]
+
+
+def _vectors(owner, term, n, numbers: TermNumbers, idf):
+    """Unit TF-IDF vectors over the known terms as (text, term number, weight) of the entries."""
+    known, at = numbers.find(term)
+    terms = max(len(numbers.terms), 1)
+    entry, count = np.unique(owner[known] * terms + at, return_counts=True)
+    return _weigh(entry // terms, entry % terms, count, n, idf)
 
 
 def _similar_together(matrix: np.ndarray) -> np.ndarray:
@@ -171,7 +196,7 @@ class ExampleIndex:
 class ToxicityModel:
     """Labelled examples with their index, and the curve from votes to scores."""
 
-    terms: np.ndarray
+    numbers: TermNumbers
     idf: np.ndarray
     index: ExampleIndex
     ids: np.ndarray
@@ -189,7 +214,7 @@ class ToxicityModel:
         """Score, nearest examples' ids and cosines of every text."""
         scores, ids, cosines = np.full(len(texts), self.without), [[]] * len(texts), [[]] * len(texts)
         if self.index.n:
-            entries = _vectors(*text_terms(texts), len(texts), self.terms, self.idf)
+            entries = _vectors(*text_terms(texts), len(texts), self.numbers, self.idf)
             for i, (share, near, cosine) in enumerate(self.votes(*entries, len(texts))):
                 if len(near):
                     scores[i], ids[i], cosines[i] = np.interp(share, *self.curve), self.ids[near].tolist(), cosine.tolist()
@@ -216,7 +241,7 @@ def fit_toxicity(counts, ids: np.ndarray, toxic: np.ndarray, frequencies=None) -
     owner, at, weight = _weigh(owner, at, count, n, idf)
     empty = np.bincount(owner, minlength=n) == 0
     without = (toxic[empty].sum() + 0.5) / (empty.sum() + 10)
-    model = ToxicityModel(every, idf, ExampleIndex(owner, at, weight, n, len(every)), ids, toxic, without, (np.array([0.0, 1.0]),) * 2)
+    model = ToxicityModel(TermNumbers(every), idf, ExampleIndex(owner, at, weight, n, len(every)), ids, toxic, without, (np.array([0.0, 1.0]),) * 2)
     votes = np.array([share for share, _, _ in model.votes(owner, at, weight, n, but=True)])
     if not empty.all():
         model.curve = _calibrate(votes[~empty], toxic[~empty])
@@ -225,18 +250,18 @@ def fit_toxicity(counts, ids: np.ndarray, toxic: np.ndarray, frequencies=None) -
 
 def document_frequencies(docs: DataFrame, terms: np.ndarray, text: str = "text") -> tuple[np.ndarray, int]:
     """In how many documents each of the sorted ``terms`` stands, and the number of documents."""
-    shared = docs.sparkSession.sparkContext.broadcast(terms)
+    shared = docs.sparkSession.sparkContext.broadcast(TermNumbers(terms))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms = shared.value
-        held = np.zeros(len(terms) + 1, np.int64)  # the last counts documents
+        numbers = shared.value
+        size = len(numbers.terms)
+        held = np.zeros(size + 1, np.int64)  # the last counts documents
         for batch in (part for whole in batches for part in parts(whole, text, PART_BYTES)):
+            owner, term = text_terms(batch[text])
+            known, at = numbers.find(term)
             held[-1] += batch.num_rows
-            if len(terms):
-                owner, term = text_terms(batch[text])
-                at = np.minimum(np.searchsorted(terms, term), len(terms) - 1)
-                known = terms[at] == term
-                held[:-1] += np.bincount(np.unique(owner[known] * len(terms) + at[known]) % len(terms), minlength=len(terms))
+            if size:
+                held[:-1] += np.bincount(np.unique(owner[known] * size + at) % size, minlength=size)
         some = np.flatnonzero(held)
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(held[some])], names=["term", "held"])
 

@@ -209,6 +209,15 @@ def test_nearest_examples_are_exact():
         assert found.tolist() == order and np.allclose(cosine, want[order])
 
 
+def test_term_numbers_match_a_search():
+    rng = np.random.default_rng(3)
+    for size in (0, 1, 5000):
+        terms = np.unique(rng.integers(0, 2**64, size, np.uint64) >> np.uint64(size % 7 * 8))  # also many with equal upper bits
+        asked = np.concatenate([rng.permutation(terms), rng.integers(0, 2**64, 3000, np.uint64), np.array([0, 2**64 - 1], np.uint64)])
+        known, places = toxicity.TermNumbers(terms).find(asked)
+        assert known.tolist() == np.flatnonzero(np.isin(asked, terms)).tolist() and (terms[places] == asked[known]).all()
+
+
 def test_blocks_without_near_examples_are_skipped():
     rng = np.random.default_rng(7)  # three subjects with words of their own
     terms = np.concatenate([np.sort(rng.choice(30, 12, False)) + 30 * (i % 3) for i in range(2000)])
@@ -247,7 +256,7 @@ def test_copy_of_a_toxic_example_with_rare_words_is_found(spark):
     model = toxicity.toxicity_model(docs, docs)
     copy = toxicity.score_toxicity(docs.where("doc_id = 400"), model).first()
     assert copy.example_ids[0] == 400 and copy.example_cosines[0] > 0.999 and copy.toxicity >= 0.3
-    held, total = toxicity.document_frequencies(docs, model.terms)
+    held, total = toxicity.document_frequencies(docs, model.numbers.terms)
     assert total == 401 and held.max() == 80
 
 
