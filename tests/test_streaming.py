@@ -1,11 +1,15 @@
 import os
+from datetime import date, timedelta
 
 import pyarrow.parquet as pq
 import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
+from barcast import schemas
+from barcast.operators import bars, features
 from barcast.plans import defaults, sql
 from barcast.session import new_run_dir
+from barcast.sources.layered import LayeredTable
 from barcast.streaming import bronze_stream, silver_stream
 from tests.conftest import assert_matches_sql, rows_of_spark, sf_dir
 
@@ -70,3 +74,58 @@ def test_stream_ingest_query_matches_batch_filter(spark):
 def test_stream_ingest_matches_expected_sql(spark):
     tables = sf_dir("sf0.01")
     assert_matches_sql(bronze_stream.stream_ingest_bronze(spark, tables), tables, bronze_stream.STREAM_INGEST_BRONZE_SQL)
+
+
+def test_layers_merge_by_number_and_survive_stops(spark):
+    root = new_run_dir(spark, "layers")
+    largest = lambda rows: rows.groupBy("bucket").agg(F.max("value").alias("value"))
+    table = LayeredTable(spark, root, spark.range(0).selectExpr("int(id) bucket", "id value").schema, largest, fan_in=2)
+    for number in range(7):
+        table.write(spark.createDataFrame([(number % 3, number)], table.schema), number)
+    assert table.spans() == [(6, 6), (4, 5), (0, 3)]
+    assert table.spans(before=3) == [(2, 2), (0, 1)]
+    assert {tuple(r) for r in table.read().collect()} == {(0, 6), (1, 4), (2, 5)}
+    assert {tuple(r) for r in table.read([1], before=4).collect()} == {(1, 1)}
+    os.remove(f"{root}/0-3/_SUCCESS".replace("file:", ""))  # as if stopped while merging
+    assert table.spans() == [(6, 6), (4, 5), (2, 3), (0, 1)]
+    table.write(spark.createDataFrame([(0, 3)], table.schema), 3)  # its replay
+    assert table.spans() == [(6, 6), (4, 5), (0, 3)]
+    assert {tuple(r) for r in table.read().collect()} == {(0, 6), (1, 4), (2, 5)}
+
+
+def test_features_follow_late_and_corrected_bars_and_reloads(spark):
+    bronze = spark.read.schema(schemas.BRONZE).parquet(os.path.join(sf_dir("odd"), "bronze_bars.parquet")).cache()
+    batches = sorted(r[0] for r in bronze.select("batch_id").distinct().collect())
+    root = new_run_dir(spark, "live-features")
+    sink = silver_stream.SilverUpsert(spark, f"{root}/state", buckets=8, fan_in=2)
+    live = silver_stream.FeatureRefresh(spark, sink, f"{root}/features")
+    seen = []
+    for number in range(4):  # newest batches first within each part, the last part twice
+        part = batches[::-1][number::4]
+        seen += part
+        for _ in range(1 + number // 3):
+            changes = bronze.filter(F.col("batch_id").isin(part))
+            sink(changes, number)
+            live(changes, number)
+        so_far = bars.silver(bronze.filter(F.col("batch_id").isin(seen)))
+        want = features.feature_rows(bars.trailing_history(bars.valid_bars(so_far)))
+        assert rows_of_spark(live.current()) == rows_of_spark(want)
+
+
+def test_a_small_change_stores_only_the_rows_it_reaches(spark):
+    days = [date(2024, 1, 1) + timedelta(days=n) for n in range(60)]
+    rows = [(d, 1.0, 1.0, 1.0, float(n), 1.0, 5, t, "incremental", 1) for t in "AB" for n, d in enumerate(days)]
+    root = new_run_dir(spark, "small-change")
+    sink = silver_stream.SilverUpsert(spark, f"{root}/state")
+    live = silver_stream.FeatureRefresh(spark, sink, f"{root}/features")
+    for number, changed in enumerate([rows, [(days[30], 1.0, 1.0, 1.0, 99.0, 1.0, 5, "A", "incremental", 2)]]):
+        changes = spark.createDataFrame(changed, schemas.BRONZE)
+        sink(changes, number)
+        live(changes, number)
+    # The bar itself and the nine after it, whose ten-row average holds it.
+    assert {(r.ticker, r.date) for r in live.table.changes(1).collect()} == {("A", d) for d in days[30:40]}
+    assert live.current().count() == 2 * 51
+
+
+def test_live_features_match_expected_sql(spark):
+    assert_matches_sql(silver_stream.stream_features(spark, sf_dir("sf0.01")), sf_dir("sf0.01"), sql.FEATURES_SQL)
