@@ -15,7 +15,7 @@ from barcast.llm.columns import free_name
 from barcast.llm.licenses import ascii_words
 
 # 1: the word must agree. All masks begin with two such words, which are looked up first.
-MASKS = ("110111", "1101011", "11100011")
+MASKS = ("11111", "110111", "1101011", "11100011")
 MIN_WORDS = 10
 SIMILARITY = 0.8
 BLOCK_WORDS = 2_000_000

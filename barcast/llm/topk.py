@@ -29,6 +29,8 @@ def nearest_vectors(
     Every component counts as floor(256 x). Returns query_id, rank (from 1), ``key`` and
     score; ties go to the smaller key. A query's own key is no candidate. Vectors that are
     null, or hold a null or a non-finite component, and rows without a key take no part.
+    Repeated rows count once; of a key's different vectors the greatest one does.
+    Without queries or candidates there are no rows.
     A shorter vector counts as zero beyond its end. Fewer than ``k`` candidates are all
     returned; sums beyond a 64-bit integer stay at its limit.
     """
@@ -36,6 +38,7 @@ def nearest_vectors(
     row = [F.col(f"`{key}`").cast("long").alias("id"), F.col(f"`{vector}`").cast("array<double>").alias("v")]
     vectors, queries = vectors.where(sound).select(*row), queries.where(sound).select(*row)
     down, across = -(-queries.count() // QUERY_CELL) or 1, -(-vectors.count() // VECTOR_CELL) or 1
+    vectors, queries = (rows.groupBy("id").agg(F.max("v").alias("v")) for rows in (vectors, queries))
     query_cell = F.pmod(F.xxhash64("id"), F.lit(down))
     vector_cell = F.pmod(F.xxhash64("id"), F.lit(across))
     spread = vectors.select("id", "v", F.explode(F.sequence(F.lit(0), F.lit(down - 1))).alias("q"), vector_cell.alias("c"))

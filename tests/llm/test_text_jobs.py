@@ -180,13 +180,22 @@ def test_short_benchmark_passages_with_replaced_words_match_brute_force(spark):
     assert {r.doc_id: (r.first_word, r.n_words, r.n_equal) for r in got} == want and all(r.doc_id == r.item_id for r in got)
 
 
+@pytest.mark.parametrize("words, replaced", [(12, 2), (13, 2), (15, 3), (20, 4), (25, 5)])
+def test_seeds_find_every_way_to_replace_a_fifth(words, replaced):
+    stretches = [sum(1 << (at + i) for i, sign in enumerate(mask) if sign == "1")
+                 for mask in contamination.MASKS for at in range(words - len(mask) + 1)]
+    for gone in itertools.combinations(range(words), replaced):
+        changed = sum(1 << i for i in gone)
+        assert any(not stretch & changed for stretch in stretches), gone
+
+
 def test_nearest_vectors_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(topk, "QUERY_CELL", 5)
     monkeypatch.setattr(topk, "VECTOR_CELL", 11)
     rng = random.Random(2)
     rows = [(i, [rng.uniform(-1, 1) for _ in range(6)]) for i in range(60)] + [(60 + i, [0.5] * 6) for i in range(9)]
     rows += [(80, None), (90, [None, 1.0]), (100, [float("nan")]), (110, []), (120, [1.0]), (None, [1.0] * 6)]
-    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    vectors = spark.createDataFrame(rows + rows[:70:3], "vec_id long, embedding array<double>")  # some rows twice
     whole = {i: [int(np.floor(256 * x)) for x in v] for i, v in rows if i is not None and v is not None and all(x is not None and x == x for x in v)}
     want = set()
     for q in (i for i in whole if i % 10 == 0):
