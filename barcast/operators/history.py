@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from bisect import insort
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
 
 from barcast.schemas import FORECAST_HISTORY, names
 
@@ -159,6 +164,57 @@ def forecast_drift_alerts(history: DataFrame, share: float = 0.05) -> DataFrame:
     )
 
 
+RANGES = StructType([
+    StructField("ticker", StringType()), StructField("model", StringType()), StructField("forecast_date", DateType()),
+    StructField("forecast", DoubleType()), StructField("low", DoubleType()), StructField("high", DoubleType()),
+    StructField("tested", LongType()), StructField("held", DoubleType()),
+])
+LEAST_RATIOS = 10
+
+
+def _range_of(ratios: list[float]) -> tuple[float, float] | None:
+    """First and last of the middle four fifths of ascending ratios; None if they are too few."""
+    n = len(ratios)
+    return (ratios[-(-n // 10) - 1], ratios[-(-9 * n // 10) - 1]) if n >= LEAST_RATIOS else None
+
+
+def _ranges(pdf: pd.DataFrame) -> pd.DataFrame:
+    """One ticker and model: every forecast is held against the range of those before it."""
+    earlier: list[float] = []
+    tested = held = 0
+    for row in pdf.sort_values("forecast_date").itertuples():
+        span = _range_of(earlier)
+        if row.newest:
+            now = (row.forecast_date, row.forecast, *(r * row.forecast for r in span or (np.nan, np.nan)))
+        if not np.isnan(row.ratio):
+            if span:
+                tested += 1
+                held += span[0] <= row.ratio <= span[1]
+            insort(earlier, row.ratio)
+    values = [None if isinstance(v, float) and np.isnan(v) else v for v in now]
+    out = pd.DataFrame([(pdf["ticker"].iloc[0], pdf["model"].iloc[0], *values, tested, held / tested if tested else None)], columns=RANGES.fieldNames())
+    return out.astype({c: "float64" for c in ("forecast", "low", "high", "held")})
+
+
+def forecast_ranges(history: DataFrame, valid: DataFrame) -> DataFrame:
+    """A range around each ticker's newest forecasts that should hold the close four times in five.
+
+    It spans the middle four fifths of the ratios of close and forecast on earlier dates; with
+    fewer than ``LEAST_RATIOS`` there is none. ``tested`` past forecasts had a range, and the close lay
+    inside in the share ``held``. Values that are missing, not finite or not above 0 are no forecasts.
+    A ticker has at most one forecast per calendar day, so groups are bounded by the calendar.
+    """
+    latest = latest_forecasts(history)
+    newest = latest.groupBy("ticker").agg(F.max(F.struct("run_id", "run_timestamp", "forecast_date"))["forecast_date"].alias("newest"))
+    actual = valid.filter(~F.isnan("close") & (F.abs("close") < float("inf"))).select("ticker", F.col("date").alias("forecast_date"), "close")
+    values = F.array(*[F.struct(F.lit(model).alias("model"), F.col(column).alias("value")) for model, column in SHEET_MODELS.items()])
+    forecast = F.when((F.col("value") > 0) & (F.col("value") < float("inf")), F.col("value"))
+    rows = latest.join(actual, ["ticker", "forecast_date"], "left").join(newest, "ticker").select(
+        "ticker", "forecast_date", "close", F.col("forecast_date").eqNullSafe(F.col("newest")).alias("newest"), F.inline(values))
+    rows = rows.select("ticker", "model", "forecast_date", "newest", forecast.alias("forecast"), (F.col("close") / forecast).alias("ratio"))
+    return rows.groupBy("ticker", "model").applyInPandas(_ranges, RANGES)
+
+
 SHEET_MODELS = {"fallback": "latest_close_fallback", "prophet": "prophet_forecast", "lstm": "lstm_forecast"}
 TIED = 1e-9  # relative difference below which two errors count as equal
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barcast.functions.dates import is_malformed_mark, lenient_quote_date, strict_iso_date
-from barcast.schemas import BAR_VALUE_COLS, BRONZE, names
+from barcast.schemas import BAR_VALUE_COLS, BRONZE, VERSION_ORDER, names
 from barcast.sources.tables import MissingColumnsError
 
 FULL_LOAD_DAYS = 3650
@@ -132,6 +132,29 @@ def batch_rows(scanned: DataFrame, batch_id: int) -> DataFrame:
     ).select(names(BRONZE))
 
 
+def latest_quotes(quotes: DataFrame) -> DataFrame:
+    """Of each ticker and day the landed row fetched last, ties to the greatest values; NaN ranks as missing."""
+    ranks = [F.nanvl(F.col(c), F.lit(None).cast("double")) if c != "volume" else F.col(c) for c in VERSION_ORDER]
+    order = F.struct("fetched_at", *[rank.alias(f"by_{c}") for c, rank in zip(VERSION_ORDER, ranks)], *BAR_VALUE_COLS)
+    return quotes.groupBy("ticker", "date").agg(F.max(order).alias("w")).select("ticker", "date", *[f"w.{c}" for c in BAR_VALUE_COLS])
+
+
+def late_bars(landed: DataFrame, plan: DataFrame, silver: DataFrame) -> DataFrame:
+    """Landed bars of days already loaded that silver lacks, or holds without a close or with another one.
+
+    Only tickers that the plan loads incrementally, and their days up to the watermark and the
+    plan's end, are considered. The provider's latest row with a close counts.
+    """
+    due = plan.filter("load_mode = 'incremental'").select("ticker", "watermark", "end_date").distinct()
+    dated = landed.filter(F.col("close").isNotNull() & ~F.isnan("close")).withColumn("date", lenient_quote_date("date"))
+    quotes = dated.join(due, "ticker").filter((F.col("date") <= F.col("watermark")) & (F.col("date") < F.col("end_date")))
+    held = silver.select("ticker", "date", F.col("close").alias("held"))
+    return (
+        latest_quotes(quotes).join(held, ["ticker", "date"], "left").filter(~F.col("held").eqNullSafe(F.col("close")))
+        .select("ticker", "date", *BAR_VALUE_COLS, F.lit("incremental").alias("load_mode"))
+    )
+
+
 def next_watermarks(plan: DataFrame, batch: DataFrame) -> DataFrame:
     """Per planned ticker: latest date it just loaded, else its previous watermark."""
     loaded = batch.groupBy("ticker").agg(F.max("date").alias("loaded_through"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from barcast import messages
 from barcast.models import lstm_net
 from barcast.models.holdout import retrained_models
-from barcast.operators import bars, features, history, incremental, loads, store
+from barcast.operators import bars, features, history, incremental, loads, splits, store
 from barcast.operators.forecast_run import RunOutput, forecast_run
 from barcast.schemas import FEATURES, SILVER, names
 from barcast.sources.csv_export import sheet_reader
@@ -59,6 +59,12 @@ def ingest_bronze(lake: Lake, symbols: DataFrame, landed: DataFrame, as_of, batc
         universe, marks, held, as_of, days, ignore_batch=batch_id, overlap_days=overlap_days
     ).checkpoint()
     batch = loads.batch_rows(loads.scan_quotes(loads.quotes_in_range(landed, plan), plan), batch_id).checkpoint()
+    rows = _store_batch(lake, held, batch, batch_id)
+    return IngestResult(plan, batch, loads.next_watermarks(plan, batch), rows)
+
+
+def _store_batch(lake: Lake, held: DataFrame, batch: DataFrame, batch_id: int) -> int:
+    """Write a (checkpointed) batch with its catalogue entries and CSV copy; returns its number of rows."""
     rows, retried = batch.count(), not held.filter(F.col("batch_id") == batch_id).isEmpty()
     if rows or retried:
         lake.write_catalogue(batch_id, None)
@@ -68,7 +74,33 @@ def ingest_bronze(lake: Lake, symbols: DataFrame, landed: DataFrame, as_of, batc
             lake.write_empty_batch(batch_id)
         lake.write_catalogue(batch_id, batch)
         lake.export_bronze(batch_id, batch, retried)
-    return IngestResult(plan, batch, loads.next_watermarks(plan, batch), rows)
+    return rows
+
+
+def backfill_late_bars(lake: Lake, symbols: DataFrame, landed: DataFrame, as_of, batch_id: int) -> DataFrame:
+    """Load, as batch ``batch_id``, bars that came or changed after their day was loaded; returns them.
+
+    The id must be larger than all others. A retry replaces its batch; the watermark stays.
+    """
+    held = lake.catalogue()
+    plan = loads.plan_loads(symbols, lake.watermarks(), held, as_of, ignore_batch=batch_id)
+    silver = bars.silver(lake.bronze().filter(F.col("batch_id") != batch_id))
+    batch = loads.batch_rows(loads.late_bars(landed, plan, silver), batch_id).checkpoint()
+    _store_batch(lake, held, batch, batch_id)
+    return batch
+
+
+def restate_after_splits(lake: Lake, landed: DataFrame, batch_id: int) -> DataFrame:
+    """Bring tickers with a share split to the provider's new scale; returns silver with each bar's ``factor``.
+
+    Their restated bars become a full load under ``batch_id``, which must be larger than all
+    others, so older batches no longer count. A retry replaces it; other tickers' bronze stays.
+    """
+    silver = bars.silver(lake.bronze().filter(F.col("batch_id") != batch_id))
+    rows = splits.restated(silver, splits.split_factors(silver, landed)).checkpoint()
+    batch = loads.batch_rows(rows.filter("factor <> 1").withColumn("load_mode", F.lit("full")), batch_id)
+    _store_batch(lake, lake.catalogue(), batch, batch_id)
+    return rows
 
 
 def ingest_provider_files(lake: Lake, symbols: DataFrame, quotes: list[DataFrame], as_of, batch_id: int) -> IngestResult:

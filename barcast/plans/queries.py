@@ -177,6 +177,12 @@ def forecast_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.forecast_accuracy(t.forecast_history(), valid)
 
 
+def forecast_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A range around each ticker's newest forecasts, and how often such ranges held before."""
+    t = Tables(spark, tables_dir)
+    return history.forecast_ranges(t.forecast_history(), bars.valid_bars(bars.silver(t.bronze_bars())))
+
+
 # --- model inputs and gates ---------------------------------------------------------
 
 

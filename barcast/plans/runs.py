@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from barcast import schemas
 from barcast.functions.dates import next_trading_day
+from barcast.models import pooled
 from barcast.models.additive import fit_additive as fit_additive_params
 from barcast.models.holdout import tuned_settings
 from barcast.models.lstm import predict_lstm
@@ -58,6 +59,13 @@ def full_reload_tickers(spark: SparkSession, tables_dir: str, as_of=defaults.AS_
     return lake.bronze()
 
 
+def backfill_late_bars(spark: SparkSession, tables_dir: str, as_of=defaults.AS_OF,
+                       batch_id: int = defaults.RUN_ID) -> DataFrame:
+    """Bars that came late, lacked a close or were revised after their day was loaded, as loaded now."""
+    lake, t = open_lake(spark, tables_dir, "backfill")
+    return jobs.backfill_late_bars(lake, t.symbols(), t.landed_quotes(), as_of, batch_id)
+
+
 def bronze_catalogue(spark: SparkSession, tables_dir: str, as_of=defaults.AS_OF,
                      batch_id: int = defaults.RUN_ID) -> DataFrame:
     """What every load batch brought per ticker, after loading the landed quotes as batch ``batch_id``."""
@@ -279,6 +287,16 @@ def tune_lstm(spark: SparkSession, tables_dir: str, units=defaults.TUNED_UNITS,
     return tuned_settings(_history_and_features(Tables(spark, tables_dir))[1], list(units), list(epochs))
 
 
+def pooled_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every ticker's next close by one model learned from all tickers and the economic series."""
+    t = Tables(spark, tables_dir)
+    history, feats = _history_and_features(t)
+    wide = t.wide_quotes()
+    series = wide.schema["close"].dataType.fieldNames()
+    rows = features.add_macro(feats, features.published_values(wide), series)
+    return pooled.pooled_forecasts(rows, bars.latest_bars(history), len(series))
+
+
 def walk_forward_backtest(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
     """Both models re-run at each ticker's monthly cut-offs, scored against the next close."""
     from barcast.operators.backtest import walk_forward_backtest as backtest

@@ -620,3 +620,47 @@ SELECT c.ticker, name, currency, forecast_date, model, value AS forecast, error
   CASE WHEN last_close <> 0 THEN value / last_close - 1 END AS change
 FROM chosen c LEFT JOIN symbols s ON c.ticker = s.ticker
 """
+
+BACKFILL_LATE_BARS_SQL = f"""
+WITH {_plan_cte(AS_OF_SQL, ignore_batch=RUN_ID)}, {_silver_ctes()},
+quotes AS (
+  SELECT q.* EXCLUDE (date), q.bar_date AS date
+  FROM (SELECT *, {_QUOTE_DATE} AS bar_date FROM landed_quotes) q JOIN plan p ON q.ticker = p.ticker
+  WHERE p.load_mode = 'incremental' AND q.bar_date <= p.watermark AND q.bar_date <= {AS_OF_SQL}
+    AND close IS NOT NULL AND NOT isnan(close)
+  QUALIFY row_number() OVER (PARTITION BY q.ticker, q.bar_date ORDER BY fetched_at DESC NULLS LAST,
+    {", ".join(f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END DESC NULLS LAST" for c in ("close", "adj_close", "open", "high", "low"))},
+    volume DESC NULLS LAST) = 1)
+SELECT q.date, q.open, q.high, q.low, q.close, q.adj_close, q.volume, q.ticker, 'incremental' AS load_mode, {RUN_ID} AS batch_id
+FROM quotes q LEFT JOIN silver s ON q.ticker = s.ticker AND q.date = s.date
+WHERE s.close IS DISTINCT FROM q.close
+"""
+
+FORECAST_RANGES_SQL = f"""
+WITH latest AS ({LATEST_FORECASTS_SQL}), {_silver_ctes()},
+long AS (
+  SELECT ticker, forecast_date, run_id, run_timestamp, model, CASE WHEN isfinite(value) AND value > 0 THEN value END AS value
+  FROM (
+    SELECT *, 'fallback' AS model, latest_close_fallback AS value FROM latest
+    UNION ALL SELECT *, 'prophet', prophet_forecast FROM latest
+    UNION ALL SELECT *, 'lstm', lstm_forecast FROM latest)),
+scored AS (
+  SELECT l.*, close / value AS ratio
+  FROM long l LEFT JOIN silver s ON l.ticker = s.ticker AND l.forecast_date = s.date AND isfinite(s.close)),
+ranged AS (
+  SELECT a.*, e.ratios, len(e.ratios) AS m
+  FROM scored a, LATERAL (
+    SELECT list_sort(list(b.ratio)) AS ratios FROM scored b
+    WHERE b.ticker = a.ticker AND b.model = a.model AND b.forecast_date < a.forecast_date AND b.ratio IS NOT NULL) e),
+spans AS (
+  SELECT *, CASE WHEN m >= 10 THEN ratios[CAST((m + 9) // 10 AS BIGINT)] END AS lowest,
+    CASE WHEN m >= 10 THEN ratios[CAST((9 * m + 9) // 10 AS BIGINT)] END AS highest FROM ranged),
+tests AS (
+  SELECT ticker, model, count(*) FILTER (ratio IS NOT NULL AND lowest IS NOT NULL) AS tested,
+    avg(CASE WHEN ratio BETWEEN lowest AND highest THEN 1.0 ELSE 0.0 END) FILTER (ratio IS NOT NULL AND lowest IS NOT NULL) AS held
+  FROM spans GROUP BY ALL),
+now AS (
+  SELECT * FROM spans QUALIFY rank() OVER (PARTITION BY ticker ORDER BY run_id DESC, run_timestamp DESC, forecast_date DESC) = 1)
+SELECT n.ticker, n.model, forecast_date, value AS forecast, value * lowest AS low, value * highest AS high, tested, held
+FROM now n JOIN tests t ON n.ticker = t.ticker AND n.model = t.model
+"""
