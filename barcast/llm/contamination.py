@@ -8,7 +8,7 @@ two texts are then compared word by word.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barcast.llm.columns import free_name
@@ -55,26 +55,29 @@ def find_benchmark_overlaps(
     )
 
 
-def _seeds(words: str, at: str, masks: tuple[str, ...]):
+def _seeds(words: str, at: Column, masks: tuple[str, ...]):
     """Hash of the stretch at a word under every mask; null where the text ends before."""
     seeds = []
     for number, mask in enumerate(masks):
-        asked = [F.get(words, F.col(at) + i) for i, sign in enumerate(mask) if sign == "1"]
+        asked = [F.get(words, at + i) for i, sign in enumerate(mask) if sign == "1"]
         seeds.append(F.when(asked[-1].isNotNull(), F.xxhash64(F.lit(number), *asked)))
     return F.array(*seeds)
 
 
 def _overlaps(words: DataFrame, items: DataFrame, masks, min_words: int, similarity: float) -> DataFrame:
     next_word = F.get("item_words", F.col("place") + 1)
+    before = F.when(F.col("place") > 0, _seeds("item_words", F.col("place") - 1, masks))
     places = items.select("item", "item_words", F.posexplode("item_words").alias("place", "word"))
     short = F.size("item_words") < max(map(len, masks))
     seeds = (
         places.where(~short)
-        .select("item", "place", F.explode(_seeds("item_words", "place", masks)).alias("seed"))
+        .withColumns({"length": F.size("item_words"), "before": before})
+        .select("item", "place", F.explode(_seeds("item_words", F.col("place"), masks)).alias("seed"), "length", "before")
         .where("seed is not null")
     )
     # An item shorter than a mask is found by its first two words (or its only one) and compared whole.
-    whole = places.where(short & (F.col("place") == 0)).select("item", "place", F.xxhash64("word", next_word).alias("seed"))
+    whole = places.where(short & (F.col("place") == 0)).select(
+        "item", "place", F.xxhash64("word", next_word).alias("seed"), F.size("item_words").alias("length"), F.lit(None).cast("array<bigint>").alias("before"))
     begins = places.select(F.xxhash64("word", next_word).alias("pair")).union(
         places.where(F.size("item_words") == 1).select(F.xxhash64("word"))).distinct()
 
@@ -82,21 +85,26 @@ def _overlaps(words: DataFrame, items: DataFrame, masks, min_words: int, similar
     near = at.withColumn("pair", F.xxhash64("word", F.get("words", F.col("at") + 1)))
     if not places.where(F.size("item_words") == 1).isEmpty():
         near = near.withColumn("pair", F.explode(F.array("pair", F.xxhash64("word"))))
+    # A long document can have very many hits, so each takes along only the words in line with its item,
+    # and of neighbouring hits in line with each other the first is enough.
+    at_word, shift = F.col("at"), F.col("at") - F.col("place")
+    lead = F.when(F.get("words", F.lit(0)) == "", 1).otherwise(0)
+    trail = F.when((F.size("words") > 1) & (F.get("words", F.size("words") - 1) == ""), 1).otherwise(0)
     hits = (
         near.join(F.broadcast(begins), "pair", "left_semi")
-        .select("key", "words", "at", F.explode(F.array_append(_seeds("words", "at", masks), F.col("pair"))).alias("seed"))
+        .select("key", "words", "at", F.explode(F.array_append(_seeds("words", at_word, masks), F.col("pair"))).alias("seed"))
         .join(F.broadcast(seeds.union(whole)), "seed")
-        .join(F.broadcast(items), "item")
-        .where((F.size("item_words") >= min_words) | (F.size(F.array_remove("words", "")) < F.size("item_words") + min_words))
-        .select("key", "item", "place", "item_words", "at", "words")
+        .where((F.col("length") >= min_words) | (F.size("words") - lead - trail < F.col("length") + min_words))
+        .where(~F.coalesce(F.arrays_overlap("before", _seeds("words", at_word - 1, masks)), F.lit(False)))
+        .select("key", "item", shift.alias("shift"), lead.alias("lead"),
+                F.slice("words", F.greatest(shift, F.lit(0)) + 1, F.col("length") + F.least(shift, F.lit(0))).alias("beside"))
     )
     # Agreement word by word, in line with the hit; of the stretches with the asked share, the one with most equal words is kept.
     return (
-        hits.select("key", "item", (F.col("at") - F.col("place")).alias("shift"), "item_words", "words")
+        hits.join(F.broadcast(items), "item")
         .select(
-            "key", "item", "shift", F.least(F.lit(min_words), F.size("item_words")).alias("least"),
-            F.when(F.get("words", F.lit(0)) == "", 1).otherwise(0).alias("lead"),
-            F.expr("filter(transform(item_words, (w, i) -> if(shift + i >= 0 and get(words, shift + i) = w, i, null)), i -> i is not null)").alias("same"),
+            "key", "item", "shift", F.least(F.lit(min_words), F.size("item_words")).alias("least"), "lead",
+            F.expr("filter(transform(item_words, (w, i) -> if(get(beside, i + least(shift, 0)) = w, i, null)), i -> i is not null)").alias("same"),
         )
         .where(F.size("same") >= F.col("least"))
         .distinct()

@@ -164,6 +164,13 @@ def test_tiny_benchmark_items_do_not_mark_long_documents(spark):
     assert [r.doc_id for r in contamination.drop_contaminated(docs, benchmark).collect()] == [3]
 
 
+def test_a_long_document_full_of_benchmark_passages(spark):
+    item = " ".join(f"w{i}" for i in range(40))
+    docs = spark.createDataFrame([(k, "! " + (item + f" x{k} ") * 1500) for k in range(4)], "doc_id long, text string")
+    got = contamination.find_benchmark_overlaps(docs, spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    assert sorted(tuple(r) for r in got) == [(k, 7, 0, 40, 40) for k in range(4)]
+
+
 def test_short_benchmark_passages_with_replaced_words_match_brute_force(spark):
     rng = random.Random(4)
     items, rows, want = [], [], {}
