@@ -8,17 +8,21 @@ two texts are then compared word by word.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barcast.llm.columns import free_name
 from barcast.llm.licenses import ascii_words
+from barcast.session import work_dir
 
 # 1: the word must agree. All masks begin with two such words, which are looked up first.
 MASKS = ("11111", "110111", "1101011", "11100011")
 MIN_WORDS = 10
 SIMILARITY = 0.8
-BLOCK_WORDS = 2_000_000
+BLOCK_WORDS = 100_000  # of the benchmark, broadcast at once with all that the comparison needs
+SCAN_WORDS = 500_000  # of the benchmark, broadcast at once as bare hashes
 BROADCAST_ROWS = 1_000_000
 
 
@@ -35,19 +39,23 @@ def find_benchmark_overlaps(
     Returns ``key``, ``item``, first_word (of the document, from 0), n_words and n_equal of
     the item's largest overlap. Clean documents, null and empty texts have no row; rows with
     the same key give one row per item. Items with fewer words than a mask are looked up
-    whole. The benchmark is broadcast in blocks of at most BLOCK_WORDS words.
+    whole. A benchmark of over BLOCK_WORDS words is taken in blocks of that size, one after the
+    other, over those documents alone that share a hashed stretch with it.
     """
     items = benchmark.where(f"`{item}` is not null").select(
         F.col(f"`{item}`").alias("item"), F.array_remove(ascii_words(F.col(f"`{item_text}`")), "").alias("item_words")
     ).where("size(item_words) > 0").distinct()
     total = items.agg(F.sum(F.size("item_words"))).first()[0] or 0
     blocks = max(1, -(-total // BLOCK_WORDS))
-    words = docs.select(F.col(f"`{key}`").alias("key"), ascii_words(F.col(f"`{text}`")).alias("words"))
-    found = None
-    for block in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block) if blocks > 1 else items
-        some = _overlaps(words, part, masks, min_words, similarity)
-        found = some if found is None else found.union(some)
+    texts = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"))
+    if blocks > 1:
+        work_dir(docs.sparkSession)
+        texts = _suspects(texts, items, total, masks)
+    words = texts.select("key", ascii_words(F.col("text")).alias("words"))
+    parts = [_overlaps(words, part, masks, min_words, similarity) for part in _blocks(items, blocks)]
+    if blocks > 1:
+        parts = [part.checkpoint() for part in parts]  # so that one block at a time is in memory
+    found = reduce(DataFrame.union, parts)
     best = F.max(F.struct("n_equal", (-F.col("n_words")).alias("less"), (-F.col("first_word")).alias("early"))).alias("best")
     return found.groupBy("key", "item").agg(best).select(
         F.col("key").alias(key), F.col("item").alias(item), (-F.col("best.early")).cast("long").alias("first_word"),
@@ -64,7 +72,14 @@ def _seeds(words: str, at: Column, masks: tuple[str, ...]):
     return F.array(*seeds)
 
 
-def _overlaps(words: DataFrame, items: DataFrame, masks, min_words: int, similarity: float) -> DataFrame:
+def _blocks(items: DataFrame, blocks: int) -> list[DataFrame]:
+    if blocks == 1:
+        return [items]
+    return [items.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block) for block in range(blocks)]
+
+
+def _item_seeds(items: DataFrame, masks) -> tuple[DataFrame, DataFrame, bool]:
+    """Seeds of the items with their places, the word pairs they begin with, and whether an item has one word only."""
     next_word = F.get("item_words", F.col("place") + 1)
     before = F.when(F.col("place") > 0, _seeds("item_words", F.col("place") - 1, masks))
     places = items.select("item", "item_words", F.posexplode("item_words").alias("place", "word"))
@@ -78,22 +93,44 @@ def _overlaps(words: DataFrame, items: DataFrame, masks, min_words: int, similar
     # An item shorter than a mask is found by its first two words (or its only one) and compared whole.
     whole = places.where(short & (F.col("place") == 0)).select(
         "item", "place", F.xxhash64("word", next_word).alias("seed"), F.size("item_words").alias("length"), F.lit(None).cast("array<bigint>").alias("before"))
-    begins = places.select(F.xxhash64("word", next_word).alias("pair")).union(
-        places.where(F.size("item_words") == 1).select(F.xxhash64("word"))).distinct()
+    single = places.where(F.size("item_words") == 1)
+    begins = places.select(F.xxhash64("word", next_word).alias("pair")).union(single.select(F.xxhash64("word"))).distinct()
+    return seeds.union(whole), begins, not single.isEmpty()
+
 
-    at = words.select("key", "words", F.posexplode("words").alias("at", "word"))
-    near = at.withColumn("pair", F.xxhash64("word", F.get("words", F.col("at") + 1)))
-    if not places.where(F.size("item_words") == 1).isEmpty():
+def _text_seeds(words: DataFrame, begins: DataFrame, single: bool, masks) -> DataFrame:
+    """Seeds of the documents' stretches that begin like a stretch of the benchmark."""
+    near = words.select("*", F.posexplode("words").alias("at", "word"))
+    near = near.withColumn("pair", F.xxhash64("word", F.get("words", F.col("at") + 1)))
+    if single:
         near = near.withColumn("pair", F.explode(F.array("pair", F.xxhash64("word"))))
+    seeds = F.array_append(_seeds("words", F.col("at"), masks), F.col("pair"))
+    return near.join(F.broadcast(begins), "pair", "left_semi").select(*words.columns, "at", F.explode(seeds).alias("seed"))
+
+
+def _suspects(texts: DataFrame, items: DataFrame, total: int, masks) -> DataFrame:
+    """The texts with a seed of the benchmark, which is broadcast without its words and places."""
+    texts = texts.withColumn("content", F.xxhash64("text"))
+    words, found = texts.select("content", ascii_words(F.col("text")).alias("words")), []
+    for part in _blocks(items, -(-total // SCAN_WORDS)):
+        seeds, begins, single = _item_seeds(part, masks)
+        asked = _text_seeds(words, begins, single, masks).select("content", "seed")
+        found.append(asked.join(F.broadcast(seeds.select("seed").distinct()), "seed", "left_semi").select("content").distinct().checkpoint())
+    contents = reduce(DataFrame.union, found)
+    contents = F.broadcast(contents) if contents.count() <= BROADCAST_ROWS else contents
+    return texts.join(contents, "content", "left_semi").drop("content").checkpoint()
+
+
+def _overlaps(words: DataFrame, items: DataFrame, masks, min_words: int, similarity: float) -> DataFrame:
+    seeds, begins, single = _item_seeds(items, masks)
     # A long document can have very many hits, so each takes along only the words in line with its item,
     # and of neighbouring hits in line with each other the first is enough.
     at_word, shift = F.col("at"), F.col("at") - F.col("place")
     lead = F.when(F.get("words", F.lit(0)) == "", 1).otherwise(0)
     trail = F.when((F.size("words") > 1) & (F.get("words", F.size("words") - 1) == ""), 1).otherwise(0)
     hits = (
-        near.join(F.broadcast(begins), "pair", "left_semi")
-        .select("key", "words", "at", F.explode(F.array_append(_seeds("words", at_word, masks), F.col("pair"))).alias("seed"))
-        .join(F.broadcast(seeds.union(whole)), "seed")
+        _text_seeds(words, begins, single, masks)
+        .join(F.broadcast(seeds), "seed")
         .where((F.col("length") >= min_words) | (F.size("words") - lead - trail < F.col("length") + min_words))
         .where(~F.coalesce(F.arrays_overlap("before", _seeds("words", at_word - 1, masks)), F.lit(False)))
         .select("key", "item", shift.alias("shift"), lead.alias("lead"),

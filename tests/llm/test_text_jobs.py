@@ -187,6 +187,21 @@ def test_short_benchmark_passages_with_replaced_words_match_brute_force(spark):
     assert {r.doc_id: (r.first_word, r.n_words, r.n_equal) for r in got} == want and all(r.doc_id == r.item_id for r in got)
 
 
+def test_large_benchmark_is_compared_in_blocks_with_suspects_alone(spark, monkeypatch):
+    rng = random.Random(6)
+    items = [(i, " ".join(f"w{rng.randrange(10**6)}" for _ in range(20))) for i in range(12)] + [(12, "Tiny Item"), (13, "word"), (14, None)]
+    rows = [(i, f"in front {text} behind") for i, text in items[:12:2]] + [(None, items[1][1]), (50, "a tiny item"), (51, "a word"), (52, None), (53, "")]
+    rows += [(100 + i, " ".join(f"v{rng.randrange(10**6)}" for _ in range(30))) for i in range(40)]
+    docs, benchmark = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    want = sorted(map(str, contamination.find_benchmark_overlaps(docs, benchmark).collect()))
+    compared, overlaps = [], contamination._overlaps
+    monkeypatch.setattr(contamination, "BLOCK_WORDS", 60)
+    monkeypatch.setattr(contamination, "SCAN_WORDS", 130)
+    monkeypatch.setattr(contamination, "_overlaps", lambda words, *rest: compared.append(words.count()) or overlaps(words, *rest))
+    assert sorted(map(str, contamination.find_benchmark_overlaps(docs, benchmark).collect())) == want and len(want) == 9
+    assert compared == [9] * 5
+
+
 @pytest.mark.parametrize("words, replaced", [(12, 2), (13, 2), (15, 3), (20, 4), (25, 5)])
 def test_seeds_find_every_way_to_replace_a_fifth(words, replaced):
     stretches = [sum(1 << (at + i) for i, sign in enumerate(mask) if sign == "1")
