@@ -134,7 +134,7 @@ def build_silver(lake: Lake) -> DataFrame:
     silver = bars.silver(lake.bronze()).select(names(SILVER)).checkpoint()
     lake.write_snapshot(silver, lake.silver_path)
     written = lake.silver()
-    lake.export_by_ticker(written, "silver")
+    lake.export_copy(written, "silver")
     return written
 
 

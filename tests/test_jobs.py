@@ -1,3 +1,4 @@
+import csv
 import os
 
 import pytest
@@ -114,6 +115,20 @@ def test_export_is_one_sorted_headered_file_per_ticker(spark):
     assert visible(local) == names
 
 
+def test_layer_copies_need_no_file_per_ticker(spark):
+    lake, _ = _lake(spark, sf_dir("sf0.01"), "copy-layout")
+    for layer, table in (("silver", jobs.build_silver(lake)),):
+        local = lake.readable_path(layer).replace("file:", "")
+        written = [os.path.join(at, n) for at, _, found in os.walk(local) for n in found if n.endswith(".csv")]
+        assert 0 < len(written) < table.select("ticker").distinct().count() / 2
+        copy = spark.read.schema(table.schema).option("header", True).option("enforceSchema", False).csv(local)
+        assert rows_of_spark(copy) == rows_of_spark(table)
+        for path in written:
+            with open(path, newline="") as fh:
+                keys = [(r["ticker"], r["date"]) for r in csv.DictReader(fh)]
+            assert keys == sorted(keys)
+
+
 def test_empty_layer_exports_header_only(spark):
     out = new_run_dir(spark, "empty-export")
     from barcast.sources.csv_export import export_csv
