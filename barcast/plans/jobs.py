@@ -153,7 +153,7 @@ def build_features(lake: Lake, days: int = 3650) -> DataFrame:
     feats = features.feature_rows(bars.trailing_history(valid, days)).select(names(FEATURES))
     lake.write_snapshot(feats, lake.features_path)
     written = lake.features()
-    lake.export_by_ticker(written, "features")
+    lake.export_copy(written, "features")
     return written
 
 

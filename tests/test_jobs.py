@@ -117,7 +117,7 @@ def test_export_is_one_sorted_headered_file_per_ticker(spark):
 
 def test_layer_copies_need_no_file_per_ticker(spark):
     lake, _ = _lake(spark, sf_dir("sf0.01"), "copy-layout")
-    for layer, table in (("silver", jobs.build_silver(lake)),):
+    for layer, table in (("silver", jobs.build_silver(lake)), ("features", jobs.build_features(lake))):
         local = lake.readable_path(layer).replace("file:", "")
         written = [os.path.join(at, n) for at, _, found in os.walk(local) for n in found if n.endswith(".csv")]
         assert 0 < len(written) < table.select("ticker").distinct().count() / 2
