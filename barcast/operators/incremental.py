@@ -2,6 +2,7 @@
 
 Stored silver keeps each bar's winning ``batch_id``, so a later batch merges by the same
 rule that deduplicates bronze. Features are redone from each ticker's first changed day.
+What is known per ticker is broadcast, so stored layers are read without a shuffle.
 """
 
 from __future__ import annotations
@@ -24,10 +25,11 @@ def merge_batches(stored: DataFrame, new: DataFrame) -> DataFrame:
     """
     bar = F.struct(*BAR)
     tickers = new.groupBy("ticker").agg(F.max(F.when(F.col("load_mode") == "full", True)).alias("reloaded"))
-    old = stored.join(tickers, "ticker").select(
+    old = stored.join(F.broadcast(tickers), "ticker").select(
         "ticker", "date", bar.alias("was"), F.when(F.col("reloaded").isNull(), bar).alias("now")
     )
-    latest = bars.dedupe_bars(bars.effective_bronze(new), keep_batch=True)
+    # The newest version of a repeated bar wins in the same grouping that merges it with the stored one.
+    latest = bars.nan_to_null(bars.effective_bronze(new, F.broadcast(bars.latest_full_batches(new))))
     added = latest.select("ticker", "date", F.lit(None).cast(old.schema["was"].dataType).alias("was"), bar.alias("now"))
     return old.unionByName(added).groupBy("ticker", "date").agg(F.max("was").alias("was"), F.max("now").alias("now"))
 
@@ -36,7 +38,7 @@ def merged_silver(stored: DataFrame, merged: DataFrame) -> DataFrame:
     """Stored silver with the merged tickers' bars in place of their old ones."""
     columns = [*names(SILVER), "batch_id"]
     current = merged.filter(F.col("now").isNotNull()).select("ticker", "date", "now.*").select(columns)
-    others = stored.join(merged.select("ticker").distinct(), "ticker", "left_anti").select(columns)
+    others = stored.join(F.broadcast(merged.select("ticker").distinct()), "ticker", "left_anti").select(columns)
     return others.unionByName(current)
 
 
@@ -66,7 +68,7 @@ def merged_features(stored: DataFrame, merged: DataFrame, days: int) -> DataFram
     spans = history.groupBy("ticker").agg(
         F.min(F.when(F.col("place") > WARM_UP, F.col("date"))).alias("warm_from"), F.first("redo_from").alias("redo_from"))
     spans = merged.select("ticker", F.lit(True).alias("merged")).distinct().join(spans, "ticker", "left")
-    kept = stored.join(spans, "ticker", "left").filter(
+    kept = stored.join(F.broadcast(spans), "ticker", "left").filter(
         F.col("merged").isNull() | ((F.col("date") >= F.col("warm_from")) & (F.col("date") < F.col("redo_from")))
     )
     redone = (

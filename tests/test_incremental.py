@@ -62,3 +62,19 @@ def test_later_batch_equals_rebuild(spark, case):
     merged = incremental.merge_batches(silver, frame(LATER[case]))
     updated = incremental.merged_features(rebuilt(frame(first)), merged, 30)
     assert rows_of_spark(updated) == rows_of_spark(rebuilt(frame(first + LATER[case])))
+
+
+def test_stored_layers_are_joined_without_a_shuffle(spark):
+    bronze = spark.createDataFrame([tuple(bar("A", d, d, 1).get(f.name) for f in schemas.BRONZE) for d in range(20)], schemas.BRONZE)
+    silver = bars.dedupe_bars(bronze, keep_batch=True).checkpoint()
+    feats = features.feature_rows(bars.trailing_history(bars.valid_bars(silver), 30)).checkpoint()
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for layers too large to be broadcast
+    try:
+        merged = incremental.merge_batches(silver, bronze)
+        for result in (merged, incremental.merged_silver(silver, merged.checkpoint())):
+            plan = result._jdf.queryExecution().executedPlan().toString()
+            assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert "BroadcastHashJoin" in incremental.merged_features(feats, merged, 30)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
