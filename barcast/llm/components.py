@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barcast.session import work_dir
+from barcast.session import new_run_dir, work_dir
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    """``rows`` written to the work folder and read back.
+
+    A checkpoint keeps the size Spark estimated for its plan, a product over all joins. Over many rounds
+    that number gets so long that planning takes minutes; files have their true size.
+    """
+    path = new_run_dir(rows.sparkSession, "components")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -14,11 +25,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     Returns (node, component) for every node that has a link. Each round a node takes
     the smallest label among its neighbours, then its label's own label, so long
     chains halve; it ends when nothing changes. Each round's labels are written to
-    the shared checkpoint folder.
+    the shared work folder.
     """
     work_dir(links.sparkSession)
     both = links.select("a", "b").union(links.select("b", "a")).distinct().checkpoint()
-    labels = both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("component")).checkpoint()
+    labels = _stored(both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("component")))
     while True:
         near = (
             both.join(labels, both.b == labels.node)
@@ -27,10 +38,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
         lower = labels.join(near, "node").select("node", F.least("component", "near").alias("component"), F.col("component").alias("old"))
         of = labels.select(F.col("node").alias("label"), F.col("component").alias("further"))
-        moved = (
+        moved = _stored(
             lower.join(of, lower.component == of.label)
             .select("node", F.least("component", "further").alias("component"), "old")
-            .checkpoint()
         )
         labels = moved.select("node", "component")
         if moved.where("component != old").isEmpty():

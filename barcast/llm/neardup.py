@@ -28,7 +28,7 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 24, 6
 UNSURE = 0.12  # over three standard errors of a signature's estimate
-FEW = 8  # holders of a shingle that are all compared with each other
+SLACK = 1e-6  # for rounding, where weights are compared
 BROADCAST_ROWS = 1_000_000
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -153,32 +153,72 @@ def _jaccard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _holders(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
-    """A row for every distinct shingle of every text; exact copies within a task count once."""
+    """A row for every distinct shingle of every text: how often it occurs there, and the count of all shingles.
+
+    Exact copies within a task count once.
+    """
     seen: set[int] = set()
     for batch in (part for whole in batches for part in parts(whole, "text")):
         batch = batch.filter(pa.array([not (n in seen or seen.add(n)) for n in batch["node"].to_pylist()], pa.bool_()))
-        owner, element, _ = shingle_sets(batch["text"], shingle)
-        yield pa.RecordBatch.from_arrays([batch["node"].take(pa.array(owner)), pa.array(element.view(np.int64))], names=["node", "shingle"])
+        owner, element, weight = shingle_sets(batch["text"], shingle)
+        total = np.bincount(owner, weight, batch.num_rows).astype(np.int64)
+        yield pa.RecordBatch.from_arrays(
+            [batch["node"].take(pa.array(owner)), pa.array(element.view(np.int64)), pa.array(weight.astype(np.int64)), pa.array(total[owner])],
+            names=["node", "shingle", "times", "total"])
 
 
-def _pairs_within_crowds(holders: DataFrame) -> DataFrame:
-    """Pairs (node, other) of texts that share a shingle.
+def _divided_crowds(member: DataFrame, groups: DataFrame) -> DataFrame:
+    """The nodes in buckets that drawn pairs neither compared in full nor joined into one group."""
+    placed = member.join(groups, "node", "left").select("node", "band", F.coalesce("component", "node").alias("component"))
+    buckets = placed.groupBy("band").agg(F.count("node").alias("members"), F.min("component").alias("low"), F.max("component").alias("high"))
+    return placed.join(buckets.where("members > 3 and low != high").select("band"), "band", "left_semi").select("node").distinct()
 
-    ``holders`` has (node, shingle) of the members of buckets too large for two drawn ones
-    to meet all others. Texts more alike than their crowd share shingles that the crowd
-    lacks. The holders of a shingle all meet if they are FEW at most. Of more, each meets
-    the one with the smallest node: they are a crowd themselves, and as that one is the same
-    for all shingles with the same holders, a crowd's common words cost a text one pair.
+
+def _leading_shingles(holders: DataFrame, similarity: float) -> DataFrame:
+    """(shingle, node, rest, total): the shingles by which texts that are ``similarity`` alike can be found.
+
+    Every text's shingles are put in one order, those with the fewest holders first; ``rest`` is how many of
+    the ``total`` stand from the shingle to the end. All that two texts have in common stands there, in both,
+    from the first shingle they share. So that one has a rest heavy enough for the similarity in either text.
     """
     together = Window.partitionBy("shingle")
-    in_order = together.orderBy("node")
-    copy = F.col("node").eqNullSafe(F.lag("node").over(in_order))
+    copy = F.col("node").eqNullSafe(F.lag("node").over(together.orderBy("node")))
     once = holders.withColumn("copy", copy).where("not copy")
-    shared = once.withColumn("members", F.count("node").over(together)).where("members > 1")
-    before = F.collect_list("node").over(in_order.rowsBetween(1 - FEW, -1))
-    first = F.first("node").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    met = shared.select("node", "members", before.alias("before"), first.alias("first"))
-    return met.select("node", F.explode(F.when(F.col("members") <= FEW, F.col("before")).otherwise(F.array("first"))).alias("other")).where("node != other")
+    shared = once.withColumn("holders", F.count("node").over(together)).where("holders > 1")
+    from_the_end = Window.partitionBy("node").orderBy(F.desc("holders"), "shingle").rowsBetween(Window.unboundedPreceding, 0)
+    rest = shared.withColumn("rest", F.sum("times").over(from_the_end))
+    return rest.where(F.col("rest") + SLACK >= similarity * F.col("total")).select("shingle", "node", "rest", "total")
+
+
+def _holders_apart(leading: DataFrame, groups: DataFrame) -> DataFrame:
+    """Rows of the shingles whose holders are in several components, with the one that most of them are in."""
+    together = Window.partitionBy("shingle")
+    placed = leading.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    counted = placed.withColumn("members", F.count("node").over(Window.partitionBy("shingle", "component")))
+    largest = F.max(F.struct("members", "component")).over(together).component
+    return counted.withColumn("holders", F.count("node").over(together)).where("members < holders").withColumn("largest", largest)
+
+
+def _typical_pairs_apart(apart: DataFrame) -> DataFrame:
+    """Pairs (node, other): each holder outside a shingle's largest component with two inside.
+
+    One is drawn by hash; the other has the least that is rarer than the shingle, which makes it the most
+    alike to a crowd whose members differ by changes of their own.
+    """
+    def inside(by):
+        member = F.when(F.col("component") == F.col("largest"), F.struct(by.alias("by"), "node"))
+        return F.max(member).over(Window.partitionBy("shingle")).node
+
+    met = apart.withColumn("typical", inside(F.col("rest") / F.col("total"))).withColumn("drawn", inside(F.xxhash64("node", "shingle")))
+    return met.where("component != largest").select("node", F.explode(F.array("typical", "drawn")).alias("other"))
+
+
+def _all_pairs_apart(apart: DataFrame, similarity: float) -> DataFrame:
+    """All pairs (node, other) of different components that can be ``similarity`` alike."""
+    others = apart.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("node", "component", "rest", "total")])
+    enough = (1 + similarity) * F.least("rest", "other_rest") + SLACK >= similarity * (F.col("total") + F.col("other_total"))
+    pairs = apart.where("component != largest").join(others, "shingle").where((F.col("component") != F.col("other_component")) & enough)
+    return pairs.select("node", F.col("other_node").alias("other"))
 
 
 def _with_sides(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
@@ -195,6 +235,21 @@ def _texts_of(nodes: DataFrame, docs: DataFrame, content: str, body: str) -> Dat
     return docs.select(F.col(content).alias("content"), F.col(body).alias("text")).join(nodes, "content").select("node", "text")
 
 
+def _links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, content: str, body: str, similarity: float, shingle: int) -> DataFrame:
+    """The pairs (node, other) that are ``similarity`` alike, as (a, b).
+
+    Where the signatures leave it open on which side a pair is, its shingles decide.
+    """
+    pairs = pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+    pair_type = "a long, b long, alike double"
+    judged = _with_sides(pairs, nodes, "signature").mapInArrow(_agreement, pair_type).where(F.col("alike") > similarity - UNSURE).checkpoint()
+    unsure = judged.where(F.col("alike") < similarity + UNSURE)
+    asked = unsure.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select("node", "content")
+    sets = _texts_of(asked, docs, content, body).mapInArrow(lambda b: _sets(b, shingle), "node long, shingles binary").groupBy("node").agg(F.first("shingles").alias("shingles"))
+    exact = _with_sides(unsure, sets, "shingles").mapInArrow(_jaccard, pair_type)
+    return judged.where(F.col("alike") >= similarity + UNSURE).union(exact.where(F.col("alike") >= similarity)).select("a", "b").checkpoint()
+
+
 def near_duplicate_groups(
     docs: DataFrame, key: list[str], text: str = "text", similarity: float = SIMILARITY,
     shingle: int = SHINGLE, bands: int = BANDS, rows: int = ROWS,
@@ -205,10 +260,9 @@ def near_duplicate_groups(
     make groups. ``group`` is a long shared by the members (null for texts without a
     word, which are alike to nothing). Repeated rows and exact copies share a signature
     and are followed as one, so a group of copies costs no pairs. In each bucket of
-    a band every signature is compared with two members drawn by hash, anew in each band,
-    and members of larger buckets also with those that share a shingle few others hold, so the
-    comparisons grow with the documents however large a bucket is. Where the
-    signatures leave it open on which side of ``similarity`` a pair is, its shingles decide.
+    a band every signature is compared with two members drawn by hash, anew in each band, which
+    joins most of what is alike. Members of larger buckets that are still in different groups then meet
+    in all pairs that can be alike by the shingles they share, so no link is lost to the size of a bucket.
     """
     work_dir(docs.sparkSession)
     content = free_name(docs, "content")
@@ -225,23 +279,20 @@ def near_duplicate_groups(
     member = nodes.select("node", F.explode("bands").alias("band"))
     drawn = F.struct(F.xxhash64("node", "band").alias("draw"), "node")
     bucket = member.groupBy("band").agg(F.min(drawn).node.alias("low"), F.max(drawn).node.alias("high"), F.count("node").alias("members")).where("low != high")
-    met = member.join(bucket, "band")
-    drawn_pairs = met.select("node", F.explode(F.array("low", "high")).alias("other")).where("node != other")
-    crowded = met.where("members > 3").select("node").distinct().join(nodes, "node").select("node", "content")
-    holders = _texts_of(crowded, plain, content, body).mapInArrow(lambda b: _holders(b, shingle), "node long, shingle long")
-    pairs = (
-        drawn_pairs.union(_pairs_within_crowds(holders))
-        .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
-        .distinct()
-    )
-    pair_type = "a long, b long, alike double"
-    judged = _with_sides(pairs, nodes, "signature").mapInArrow(_agreement, pair_type).where(F.col("alike") > similarity - UNSURE).checkpoint()
-    unsure = judged.where(F.col("alike") < similarity + UNSURE)
-    asked = unsure.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select("node", "content")
-    sets = _texts_of(asked, plain, content, body).mapInArrow(lambda b: _sets(b, shingle), "node long, shingles binary").groupBy("node").agg(F.first("shingles").alias("shingles"))
-    exact = _with_sides(unsure, sets, "shingles").mapInArrow(_jaccard, pair_type)
-    links = judged.where(F.col("alike") >= similarity + UNSURE).union(exact.where(F.col("alike") >= similarity))
+    drawn_pairs = member.join(bucket, "band").select("node", F.explode(F.array("low", "high")).alias("other")).where("node != other")
+    links = _links(drawn_pairs, nodes, plain, content, body, similarity, shingle)
     groups = connected_components(links)
+    asked = _divided_crowds(member, groups).join(nodes, "node").select("node", "content")
+    holders = _texts_of(asked, plain, content, body).mapInArrow(
+        lambda b: _holders(b, shingle), "node long, shingle long, times long, total long")
+    leading = _leading_shingles(holders, similarity).checkpoint()
+    # What typical members join need not meet in all pairs.
+    for pairs_apart in (_typical_pairs_apart, lambda apart: _all_pairs_apart(apart, similarity)):
+        apart = _holders_apart(leading, groups).checkpoint()
+        if apart.isEmpty():
+            break
+        links = links.union(_links(pairs_apart(apart), nodes, plain, content, body, similarity, shingle))
+        groups = connected_components(links)
     return signed.drop("bands", "signature").join(groups, "node", "left").select(
         *[F.col(f"`{c}`") for c in key], F.coalesce("component", "node").alias("group")
     )

@@ -91,6 +91,26 @@ def test_all_near_copies_are_found_in_a_crowd_of_similar_texts(spark):
     assert len({group[i] for i in group if i % 2 == 0}) == 600
 
 
+def test_no_link_is_lost_where_alike_texts_share_only_common_passages(spark):
+    rng = random.Random(8)
+
+    def words(n):
+        return [f"w{rng.randrange(10**6)}" for _ in range(n)]
+
+    # Made-up texts: a form and six of 250 passages, each of which about ten texts hold. Few pairs share enough to be alike.
+    form, passages = words(340), [words(10) for _ in range(250)]
+    texts = [form + [w for p in sorted(rng.sample(range(250), 6)) for w in passages[p]] for _ in range(400)]
+    sets = [{tuple(t[i: i + 5]) for i in range(len(t) - 4)} for t in texts]
+    group = list(range(len(texts)))
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        if group[a] != group[b] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+            group = [group[a] if g == group[b] else g for g in group]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    found = dict(neardup.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), ["doc_id"]).collect())
+    assert len(set(group)) == 182
+    assert len(set(found.values())) == len(set(group)) == len({(found[i], g) for i, g in enumerate(group)})
+
+
 def test_dart_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(3)
     for share, weight in itertools.product((0.3, 0.8), (1.0, 2.5)):
