@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barcast.llm.columns import free_name, without_dots
-from barcast.llm.words import WHITE_SPACE, find_words, mix, rolling_hashes, text_buffer
+from barcast.llm.words import WHITE_SPACE, find_words, mix, release_memory, rolling_hashes, text_buffer
 
 WINDOW = 35
 GROUP_BYTES = 4 << 20
@@ -62,6 +62,7 @@ def remove_repeated_passages(
 
 def _windows(docs: pa.Table, text: str, order: list[str], window: int, buckets: int):
     """A group's documents in a fixed order, its words, and its distinct window hashes by bucket."""
+    release_memory()
     keys = [c for c in order if not pa.types.is_nested(docs.schema.field(c).type)]
     docs = docs.take(pc.sort_indices(docs, [(c, "ascending") for c in keys]))
     words = find_words(*text_buffer(docs[text]), WHITE_SPACE)
@@ -86,6 +87,7 @@ def _send_hashes(docs: pa.Table, group, bucket, text, order, window, buckets) ->
 
 def _find_repeated(sent: pa.Table, group, bucket) -> pa.Table:
     """Per group, one bit for each of its hashes: set if another group sent the same."""
+    release_memory()
     parts = [np.frombuffer(x.as_buffer(), np.uint64) for x in sent["hashes"]]
     every = np.concatenate(parts)
     order = np.argsort(every)

@@ -8,6 +8,7 @@ multi-byte character. All arithmetic wraps at 64 bits.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -77,8 +78,20 @@ def text_buffer(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndar
     return np.frombuffer(data, np.uint8)[at[0]: at[-1]], at - at[0]
 
 
+def release_memory() -> None:
+    """Hand memory that finished work left free back to the system.
+
+    A Python worker lives on from job to job, and its allocators keep the most that any of them needed.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.pythonapi, "malloc_trim", None)  # of the GNU C library
+    if trim:
+        trim(0)
+
+
 def parts(batch: pa.RecordBatch, text: str, most: int = PART_BYTES) -> Iterator[pa.RecordBatch]:
     """The batch in runs of rows with about ``most`` bytes of text, a row at least."""
+    release_memory()
     sizes = pc.binary_length(batch[text]).fill_null(0).to_numpy(zero_copy_only=False)
     number = np.cumsum(sizes + most // PART_ROWS, dtype=np.int64) // most
     cuts = [0, *(np.flatnonzero(np.diff(number)) + 1).tolist(), batch.num_rows]

@@ -1,6 +1,7 @@
 """Corpus jobs against brute force, round trips and held-out rows, on small made-up texts."""
 
 import collections
+import ctypes
 import itertools
 import os
 import random
@@ -12,7 +13,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from barcast.llm import bpe, chat, contamination, html, licenses, neardup, quality, queries, substrings, topk, toxicity
+from barcast.llm import bpe, chat, contamination, html, licenses, neardup, quality, queries, substrings, topk, toxicity, words
 from tests.conftest import sf_dir
 
 # Column names that the jobs use inside, so that they clash with the input's own.
@@ -111,6 +112,18 @@ def test_no_link_is_lost_where_alike_texts_share_only_common_passages(spark):
     assert len(set(found.values())) == len(set(group)) == len({(found[i], g) for i, g in enumerate(group)})
 
 
+def test_a_worker_gives_back_what_earlier_work_left_free():
+    def used():
+        return next(int(line.split()[1]) for line in open("/proc/self/status") if line.startswith("RssAnon")) >> 10
+
+    blocks = [np.ones(12_000) for _ in range(1000)]  # 96 MB in pieces that the allocator keeps
+    last = blocks.pop()
+    del blocks
+    before = used()
+    list(words.parts(pa.record_batch({"text": ["a"]}), "text"))
+    assert before - used() > 60 and len(last)
+
+
 def test_dart_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(3)
     for share, weight in itertools.product((0.3, 0.8), (1.0, 2.5)):
