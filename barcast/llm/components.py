@@ -1,4 +1,4 @@
-"""Connected components of a link table, by smallest-label propagation with shortcuts."""
+"""Connected components of a link table, by contracting it to the smallest nodes."""
 
 from __future__ import annotations
 
@@ -19,29 +19,45 @@ def _stored(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def _roots(links: DataFrame) -> DataFrame:
+    """(root, of): every linked node points to its smallest neighbour, and pointers are followed to their ends."""
+    both = links.select("a", "b").union(links.select("b", "a"))
+    pointers = _stored(both.groupBy(F.col("a").alias("of")).agg(F.least("of", F.min("b")).alias("root")))
+    while True:
+        ends = pointers
+        for column in ("next", "end"):  # two steps at once; all have arrived if the second leads nowhere
+            ahead = pointers.select(F.col("of").alias("via"), F.col("root").alias(column))
+            ends = ends.join(ahead, ends[ends.columns[-1]] == ahead.via).drop("via")
+        moved = _stored(ends.select("of", F.col("end").alias("root"), "next"))
+        pointers = moved.select("of", "root")
+        if moved.where("root != next").isEmpty():
+            return pointers
+
+
+def _contracted(links: DataFrame, roots: DataFrame) -> DataFrame:
+    """The links between different roots, each once; a node without a root is its own."""
+    for side in ("a", "b"):
+        links = links.join(roots, links[side] == roots.of, "left").withColumn(side, F.coalesce("root", side)).select("a", "b")
+    return links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def connected_components(links: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Smallest node of each node's component, from links (a, b) between long ids.
 
-    Returns (node, component) for every node that has a link. Each round a node takes
-    the smallest label among its neighbours, then its label's own label, so long
-    chains halve; it ends when nothing changes. Each round's labels are written to
+    Returns (node, component) for every node that has a link. ``known`` is such a result of
+    earlier links; it is carried on without them. In each round the nodes of a neighbourhood
+    become one, and only links between different ones go on, so at least half of the linked
+    nodes leave and a crowd's many links are read once. Each round's tables are written to
     the shared work folder.
     """
     work_dir(links.sparkSession)
-    both = links.select("a", "b").union(links.select("b", "a")).distinct().checkpoint()
-    labels = _stored(both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("component")))
-    while True:
-        near = (
-            both.join(labels, both.b == labels.node)
-            .groupBy(F.col("a").alias("node"))
-            .agg(F.min("component").alias("near"))
-        )
-        lower = labels.join(near, "node").select("node", F.least("component", "near").alias("component"), F.col("component").alias("old"))
-        of = labels.select(F.col("node").alias("label"), F.col("component").alias("further"))
-        moved = _stored(
-            lower.join(of, lower.component == of.label)
-            .select("node", F.least("component", "further").alias("component"), "old")
-        )
-        labels = moved.select("node", "component")
-        if moved.where("component != old").isEmpty():
-            return labels
+    labels = links.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("component", F.col("node"))
+    if known is not None:
+        labels = known.union(labels.join(known, "node", "left_anti"))
+        links = _contracted(links, known.select(F.col("node").alias("of"), F.col("component").alias("root")))
+    links = _stored(links.where("a != b"))
+    while not links.isEmpty():
+        roots = _roots(links)
+        labels = labels.join(roots, labels.component == roots.of, "left").select("node", F.coalesce("root", "component").alias("component"))
+        links = _stored(_contracted(links, roots))
+    return _stored(labels)

@@ -291,8 +291,8 @@ def near_duplicate_groups(
         apart = _holders_apart(leading, groups).checkpoint()
         if apart.isEmpty():
             break
-        links = links.union(_links(pairs_apart(apart), nodes, plain, content, body, similarity, shingle))
-        groups = connected_components(links)
+        links = _links(pairs_apart(apart), nodes, plain, content, body, similarity, shingle)
+        groups = connected_components(links, groups)
     return signed.drop("bands", "signature").join(groups, "node", "left").select(
         *[F.col(f"`{c}`") for c in key], F.coalesce("component", "node").alias("group")
     )

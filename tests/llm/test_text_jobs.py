@@ -13,7 +13,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from barcast.llm import bpe, chat, contamination, html, licenses, neardup, quality, queries, substrings, topk, toxicity, words
+from barcast.llm import bpe, chat, components, contamination, html, licenses, neardup, quality, queries, substrings, topk, toxicity, words
 from tests.conftest import sf_dir
 
 # Column names that the jobs use inside, so that they clash with the input's own.
@@ -112,6 +112,24 @@ def test_no_link_is_lost_where_alike_texts_share_only_common_passages(spark):
     assert len(set(found.values())) == len(set(group)) == len({(found[i], g) for i, g in enumerate(group)})
 
 
+def test_linked_nodes_get_the_smallest_one_and_later_links_join_groups(spark):
+    def found(links, known=None):
+        return components.connected_components(spark.createDataFrame(links, "a long, b long"), known)
+
+    chain = [(i * 7 % 23, (i + 1) * 7 % 23) for i in range(22)]
+    first = found([*chain, (40, 41), (50, 50)])
+    assert dict(first.collect()) == {**dict.fromkeys(range(23), 0), 40: 40, 41: 40, 50: 50}
+    joined = found([(41, 30), (30, 60), (70, 71)], first)
+    assert sorted(map(tuple, joined.collect())) == sorted(
+        {**dict.fromkeys(range(23), 0), **dict.fromkeys([30, 40, 41, 60], 30), 50: 50, 70: 70, 71: 70}.items())
+
+
+def test_links_within_a_crowd_are_read_once(spark):
+    crowd = [(a, b) for a in range(12) for b in range(a)]
+    links = spark.createDataFrame([*crowd, (20, 21)], "a long, b long")
+    assert components._contracted(links, components._roots(links)).isEmpty()
+
+
 def test_a_worker_gives_back_what_earlier_work_left_free():
     def used():
         return next(int(line.split()[1]) for line in open("/proc/self/status") if line.startswith("RssAnon")) >> 10
