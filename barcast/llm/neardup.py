@@ -274,8 +274,9 @@ def near_duplicate_groups(
     ).schema
     signed = plain.mapInArrow(lambda b: _sign(b, body, shingle, bands, rows), schema).checkpoint()
 
+    # Every step below asks for the nodes; stored, they are put together once.
     nodes = signed.where("node is not null").groupBy("node").agg(
-        F.first("bands").alias("bands"), F.first("signature").alias("signature"), F.first(content).alias("content"))
+        F.first("bands").alias("bands"), F.first("signature").alias("signature"), F.first(content).alias("content")).checkpoint()
     member = nodes.select("node", F.explode("bands").alias("band"))
     drawn = F.struct(F.xxhash64("node", "band").alias("draw"), "node")
     bucket = member.groupBy("band").agg(F.min(drawn).node.alias("low"), F.max(drawn).node.alias("high"), F.count("node").alias("members")).where("low != high")

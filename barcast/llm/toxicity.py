@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from barcast.llm.columns import without_dots
 from barcast.llm.labels import labelled_features
-from barcast.llm.words import NON_LETTERS, Words, find_words, parts, text_buffer
+from barcast.llm.words import NON_LETTERS, Words, find_words, parts, release_memory, text_buffer
 
 EXAMPLES = 5_000
 NEIGHBOURS = 15
@@ -327,4 +327,7 @@ def toxicity_model(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES)
     counts = owner, lists.flatten().to_numpy().view(np.uint64), sample["counts"].combine_chunks().flatten().to_numpy()
     ids, toxic = sample["doc_id"].to_numpy(), sample["label"].to_numpy()
     del sample, lists
-    return fit_toxicity(counts, ids, toxic, lambda terms: document_frequencies(docs, terms))
+    model = fit_toxicity(counts, ids, toxic, lambda terms: document_frequencies(docs, terms))
+    del counts, owner
+    release_memory()  # the session lives on, and fitting needed far more than the model
+    return model

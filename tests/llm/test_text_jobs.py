@@ -74,6 +74,20 @@ def test_near_duplicates_are_grouped_and_one_stays(docs, texts):
     assert sorted(r.doc_id for r in kept.collect()) == [i for i in range(len(texts)) if i not in (3, 6, 7)]
 
 
+def test_signatures_are_put_together_once_for_all_steps(spark, monkeypatch):
+    plans, links = [], neardup._links
+
+    def seen(pairs, nodes, *rest):
+        plans.append(nodes._jdf.queryExecution().optimizedPlan().toString())
+        return links(pairs, nodes, *rest)
+
+    monkeypatch.setattr(neardup, "_links", seen)
+    rows = [(i, " ".join(f"w{j}" for j in range(40)) + " end" * (i % 2)) for i in range(4)]
+    found = neardup.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), ["doc_id"]).collect()
+    assert len({r.group for r in found}) == 1
+    assert plans and not any("Aggregate" in plan for plan in plans)
+
+
 def test_all_near_copies_are_found_in_a_crowd_of_similar_texts(spark):
     rng = random.Random(3)
 
